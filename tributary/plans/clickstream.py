@@ -16,6 +16,7 @@ from tributary.operators import weblog as W
 from tributary.session import scratch_path, use_utc
 from tributary.sources.parquet import read_table, read_table_stream
 from tributary.streaming import clickstream as S
+from tributary.streaming.sinks import run_available
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def clickstream_traffic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     home = scratch_path(spark, "traffic-stats")
     stream = read_table_stream(spark, data_dir, "weblog_raw")
     sink = S.TrafficStatsSink(home)
-    S.run_available(S.traffic_stats_stream(stream, sink, f"{home}/checkpoint"))
+    run_available(S.traffic_stats_stream(stream, sink, f"{home}/checkpoint"))
     return sink.read_stats(spark)
 
 

@@ -29,15 +29,11 @@ from tributary.functions import ticks
 from tributary.operators import clickstream as C
 from tributary.operators import weblog as W
 from tributary.sources import paths
+from tributary.streaming.sinks import overwrite_partitions
 
 HOUR_MS = 3_600_000
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
-
-
 class TrafficStatsSink:
     """``foreachBatch`` target that maintains the stats, bucket and quarantine tables."""
 
@@ -56,7 +52,7 @@ class TrafficStatsSink:
         spark = batch.sparkSession
         classified = W.classify_records(batch).persist()
         try:
-            _overwrite_partitions(W.invalid_records(classified).withColumn("batch_id", F.lit(batch_id)),
+            overwrite_partitions(W.invalid_records(classified).withColumn("batch_id", F.lit(batch_id)),
                                   self.quarantine_path, "batch_id")
             buckets = (C.session_buckets(W.valid_events(classified), self.interval_ms, dedup_keys=W.RECORD_KEY)
                        .withColumn("hour", F.floor(F.col("bucket") / self.partition_ms))
@@ -68,7 +64,7 @@ class TrafficStatsSink:
                     F.floor((F.col("bucket") + self.timeout_ms) / self.partition_ms)))).alias("h")
             ).distinct().collect()]
             if touched:
-                _overwrite_partitions(buckets.repartition("hour"), self.buckets_path, "hour", "batch_id")
+                overwrite_partitions(buckets.repartition("hour"), self.buckets_path, "hour", "batch_id")
                 self._refresh(spark, touched)
             buckets.unpersist()
         finally:
@@ -80,7 +76,7 @@ class TrafficStatsSink:
         stats = C.stats_from_buckets(rows, self.interval_ms, self.timeout_ms)
         stats = (stats.withColumn("hour", F.floor(ticks.epoch_millis(F.col("ts")) / self.partition_ms))
                  .filter(F.col("hour").isin(hours)))
-        _overwrite_partitions(stats.repartition("hour"), self.stats_path, "hour")
+        overwrite_partitions(stats.repartition("hour"), self.stats_path, "hour")
 
     def read_stats(self, spark: SparkSession) -> DataFrame:
         if not paths.exists(spark, self.stats_path):
@@ -102,9 +98,3 @@ def traffic_stats_stream(raw_stream: DataFrame, sink: TrafficStatsSink, checkpoi
     return writer.start()
 
 
-def run_available(query: StreamingQuery) -> None:
-    """Waits for an ``availableNow`` query and re-raises its failure."""
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise error
