@@ -8,19 +8,22 @@ import os
 
 import duckdb
 import pandas as pd
+from decimal import Decimal
 
 TABLES = ["weblog_raw", "movie_titles", "movie_ratings", "employees", "departments", "profile_cells",
           "price_quotes", "text_lines", "customer", "nation"]
 
 
-def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in TABLES:
         path = f"{data_dir}/{name}.parquet"
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _norm(value):
@@ -34,6 +37,8 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
+    if isinstance(value, Decimal):
+        value = float(value) if value != value.to_integral_value() else int(value)
     if isinstance(value, float):
         return round(value, 9)
     if hasattr(value, "item"):
@@ -45,11 +50,11 @@ def _norm(value):
     return value
 
 
-def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in frame[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
+def rows_of(names: list[str], rows: list[tuple], columns: list[str]) -> list[tuple]:
+    missing = [c for c in columns if c not in names]
+    assert not missing, f"reference SQL lacks columns {missing}"
+    idx = [names.index(c) for c in columns]
+    return [tuple(_norm(r[i]) for i in idx) for r in rows]
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -64,7 +69,7 @@ def _key(row):
 
 def assert_same_bag(df, data_dir: str, sql: str, ordered: bool = False) -> int:
     columns, got = spark_rows(df)
-    expected = rows_of(duckdb_frame(data_dir, sql), columns)
+    expected = rows_of(*duckdb_rows(data_dir, sql), columns)
     if not ordered:
         got, expected = sorted(got, key=_key), sorted(expected, key=_key)
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
