@@ -18,7 +18,6 @@ MIN_FIELDS = 7
 # (Z or +hh:mm / -hh:mm) optional. A missing offset means UTC.
 INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
 OFFSET_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
-INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX"
 
 # A base-10 integer with an optional sign.
 INTEGER_SHAPE = r"^[+-]?[0-9]+$"
@@ -35,9 +34,18 @@ def field(fields: Column, position: int) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """ISO-8601 text to a timestamp; null when the shape or calendar is invalid."""
-    with_offset = F.when(text.rlike(OFFSET_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(INSTANT_SHAPE), F.try_to_timestamp(with_offset, F.lit(INSTANT_PATTERN)))
+    """ISO-8601 text to a timestamp; null when the shape or calendar is invalid.
+
+    The strict shape check runs first; the text is then completed with
+    ``:00`` seconds and a ``Z`` offset where they are missing and converted
+    by Spark's native timestamp cast, which honours offsets, rejects
+    impossible dates and keeps microseconds.
+    """
+    seconds_missing = F.substring(text, 17, 1) != ":"
+    with_seconds = F.when(seconds_missing, F.concat(F.substring(text, 1, 16), F.lit(":00"),
+                                                     F.substring(text, 17, 10))).otherwise(text)
+    with_offset = F.when(text.rlike(OFFSET_SUFFIX), with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
+    return F.when(text.rlike(INSTANT_SHAPE), with_offset.try_cast("timestamp"))
 
 
 def parse_int(text: Column) -> Column:

@@ -6,18 +6,25 @@ active-session count at ``T`` is the number of distinct sessions with an event
 in ``[T - timeout, T)``. ``timeout`` must be a positive multiple of
 ``interval``, so an event is seen by exactly ``timeout / interval`` ticks.
 
-Plan shape of :func:`traffic_stats` (one wide shuffle of the events):
-
-1. hash-partition events by ``(session_id, combine group)``, where a combine
-   group is ``combine_span`` consecutive intervals; a hot session is spread
-   over its many groups instead of landing in one task;
-2. in that stage, drop replayed copies and reduce to one row per
-   ``(session, interval)``;
-3. still in that stage, fan each row out to the ticks that see it and
-   pre-aggregate per ``(tick, session, group)``, which collapses the fan-out
-   of busy sessions before anything is shuffled;
-4. shuffle by ``(tick, session)`` for the exact distinct count, then a small
-   shuffle by tick for the final sums.
+Plan shape of :func:`traffic_stats` (one wide shuffle of the events, then a
+small one of per-tick partial sums):
+
+1. Time is cut into groups of ``span`` (several timeouts long). Each tick is
+   owned by the group holding its interval. An event goes to its own group
+   and, when its timeout window reaches into the next group, also to that
+   one, so every group sees every event its ticks depend on.
+2. Events are hash-partitioned by ``(session_id, group)``: a hot session is
+   spread over its many groups instead of landing in one task.
+3. In that stage, replayed copies are dropped and rows reduce to one per
+   ``(session, interval)``; a session's intervals closer than the timeout
+   merge into islands (a window ordered by interval within the partition),
+   and the last interval of each island expands to the ticks the island
+   keeps the session active, clipped to the group's own ticks. Islands of
+   one session do not overlap, so each (tick, session) pair appears exactly
+   once and counting rows per tick is the exact distinct count. Every
+   interval also emits its rates at its own tick, in the same row stream,
+   so the plan is one pipeline with no second pass over the events.
+4. Per-tick partial sums are shuffled by tick and added up.
 """
 
 from __future__ import annotations
@@ -59,78 +66,115 @@ def error_rate(events: DataFrame, interval: str | int = "1 second", min_code: in
     return interval_counts(events, "error_per_second", interval, is_error(F.col("response_code"), min_code))
 
 
-def session_buckets(events: DataFrame, interval_ms: int = 1000, combine_span: int = 60,
-                    dedup_keys: list[str] | None = None, prefix: str = "/ads",
-                    min_code: int = 400) -> DataFrame:
-    """One row per (session, interval): distinct requests, ad requests and errors.
+def group_span_ms(interval_ms: int, timeout_ms: int, combine_span: int = 300) -> int:
+    """Length of a grouping span: at least ``combine_span`` intervals and ten timeouts."""
+    span = max(combine_span * interval_ms, 10 * timeout_ms)
+    return -(-span // interval_ms) * interval_ms
 
-    With ``dedup_keys`` the events may hold replayed copies; they are removed
-    inside the same shuffle stage. Output columns: ``session_id, grp, bucket``
-    (interval start, epoch millis), ``requests, ads, errors``.
+
+def session_buckets(events: DataFrame, interval_ms: int = 1000, dedup_keys: list[str] | None = None,
+                    prefix: str = "/ads", min_code: int = 400) -> DataFrame:
+    """One row per (session, interval): requests, ad requests and errors.
+
+    ``bucket`` is the interval start in epoch millis. With ``dedup_keys``,
+    replayed copies of events are counted once.
     """
-    bucket = ticks.bucket_start(ticks.epoch_millis(F.col("ts")), interval_ms)
-    keyed = events.select(
-        "session_id",
-        bucket.alias("bucket"),
-        F.floor(bucket / (interval_ms * combine_span)).alias("grp"),
-        is_ad_request(F.col("url"), prefix).cast("int").alias("ad"),
-        is_error(F.col("response_code"), min_code).cast("int").alias("err"),
-        *(dedup_keys or []),
-    ).repartition("session_id", "grp")
+    rows = _event_rows(events, interval_ms, prefix, min_code, dedup_keys)
     if dedup_keys:
-        keyed = (keyed.groupBy("session_id", "grp", "bucket", *dedup_keys)
-                 .agg(F.max("ad").alias("ad"), F.max("err").alias("err")))
-    return keyed.groupBy("session_id", "grp", "bucket").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.sum("ad").cast("long").alias("ads"),
-        F.sum("err").cast("long").alias("errors"),
-    )
+        rows = (rows.groupBy("session_id", "bucket", *dedup_keys)
+                .agg(F.max("requests").alias("requests"), F.max("ads").alias("ads"), F.max("errors").alias("errors")))
+    return rows.groupBy("session_id", "bucket").agg(
+        F.sum("requests").cast("long").alias("requests"),
+        F.sum("ads").cast("long").alias("ads"),
+        F.sum("errors").cast("long").alias("errors"))
 
 
-def stats_from_buckets(buckets: DataFrame, interval_ms: int = 1000, timeout_ms: int = 30_000,
-                       spine: DataFrame | None = None) -> DataFrame:
-    """Tick statistics from :func:`session_buckets` rows.
+def _event_rows(events: DataFrame, interval_ms: int, prefix: str, min_code: int,
+                dedup_keys: list[str] | None) -> DataFrame:
+    bucket = ticks.bucket_start(ticks.epoch_millis(F.col("ts")), interval_ms)
+    return events.select(
+        "session_id", bucket.alias("bucket"), F.lit(1).alias("requests"),
+        is_ad_request(F.col("url"), prefix).cast("int").alias("ads"),
+        is_error(F.col("response_code"), min_code).cast("int").alias("errors"),
+        *(dedup_keys or []))
 
-    Rows of one (session, interval) may come several times (for example from
-    several stream batches); their counts add up. ``spine``, a frame of
-    ``_tick`` epoch millis, adds rows of zeros for ticks without events.
+
+def _stats_from_rows(rows: DataFrame, interval_ms: int, timeout_ms: int, span_ms: int,
+                     dedup_keys: list[str] | None = None) -> DataFrame:
+    """Tick statistics from (session_id, bucket, requests, ads, errors[, keys]) rows.
+
+    Rows of one (session, interval) may repeat (replayed copies identified by
+    ``dedup_keys``, or partial counts from several stream batches, which add up).
     """
+    from pyspark.sql import Window
+
     _check(interval_ms, timeout_ms)
-    fan_out = timeout_ms // interval_ms
-    k = F.explode(F.sequence(F.lit(1), F.lit(fan_out)))
-    own = F.col("_k") == 1
-    seen = (buckets.select("session_id", "grp", "bucket", "requests", "ads", "errors", k.alias("_k"))
-            .select(
-                (F.col("bucket") + F.col("_k") * interval_ms).alias("_tick"),
-                "session_id", "grp",
-                F.when(own, F.col("requests")).otherwise(0).alias("requests"),
-                F.when(own, F.col("ads")).otherwise(0).alias("ads"),
-                F.when(own, F.col("errors")).otherwise(0).alias("errors"),
-            )
-            .groupBy("_tick", "session_id", "grp")
-            .agg(F.sum("requests").alias("requests"), F.sum("ads").alias("ads"), F.sum("errors").alias("errors"))
-            .groupBy("_tick", "session_id")
-            .agg(F.sum("requests").alias("requests"), F.sum("ads").alias("ads"), F.sum("errors").alias("errors"))
-            .select("_tick", F.lit(1).alias("active"), "requests", "ads", "errors"))
-    if spine is not None:
-        zeros = spine.select("_tick", *(F.lit(0).cast(t).alias(c) for c, t in
-                                        [("active", "int"), ("requests", "long"), ("ads", "long"), ("errors", "long")]))
-        seen = seen.unionByName(zeros)
-    return (seen.groupBy("_tick").agg(
-        F.sum("active").cast("long").alias("active_session"),
-        F.sum("ads").cast("long").alias("ads_per_second"),
-        F.sum("requests").cast("long").alias("request_per_second"),
-        F.sum("errors").cast("long").alias("error_per_second"),
+    if timeout_ms > span_ms or span_ms % interval_ms:
+        raise ValueError("the grouping span must be a multiple of the interval and cover the timeout")
+    bucket = F.col("bucket")
+    owners = F.array_distinct(F.array(F.floor(bucket / span_ms),
+                                      F.floor((bucket + timeout_ms - interval_ms) / span_ms)))
+    grouped = rows.withColumn("grp", F.explode(owners)).repartition("session_id", "grp")
+    if dedup_keys:
+        grouped = (grouped.groupBy("session_id", "grp", "bucket", *dedup_keys)
+                   .agg(F.max("requests").alias("requests"), F.max("ads").alias("ads"),
+                        F.max("errors").alias("errors")))
+    per_bucket = grouped.groupBy("session_id", "grp", "bucket").agg(
+        F.sum("requests").alias("requests"), F.sum("ads").alias("ads"), F.sum("errors").alias("errors"))
+
+    order = Window.partitionBy("session_id", "grp").orderBy("bucket")
+    before = bucket - F.lag("bucket").over(order)
+    after = F.lead("bucket").over(order) - bucket
+    marked = (per_bucket
+              .withColumn("_starts", before.isNull() | (before > timeout_ms))
+              .withColumn("_ends", after.isNull() | (after > timeout_ms)))
+    marked = marked.withColumn("_island_start", F.last(F.when(F.col("_starts"), bucket), ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, 0)))
+    lo = F.greatest(F.col("_island_start") + interval_ms, F.col("grp") * span_ms + interval_ms)
+    hi = F.least(bucket + timeout_ms, (F.col("grp") + 1) * span_ms)
+
+    def contribution(tick, active, requests, ads, errors):
+        return F.struct(tick.cast("long").alias("_tick"), active.cast("long").alias("active"),
+                        requests.cast("long").alias("requests"), ads.cast("long").alias("ads"),
+                        errors.cast("long").alias("errors"))
+
+    none = F.array().cast("array<struct<_tick:bigint,active:bigint,requests:bigint,ads:bigint,errors:bigint>>")
+    zero = F.lit(0)
+    # The island's ticks are emitted once, at its last interval; every interval adds its own rates.
+    island_ticks = F.when(F.col("_ends") & (lo <= hi), F.transform(
+        F.sequence(lo, hi, F.lit(interval_ms).cast("long")),
+        lambda t: contribution(t, F.lit(1), zero, zero, zero))).otherwise(none)
+    own_rates = F.when(F.floor(bucket / span_ms) == F.col("grp"), F.array(contribution(
+        bucket + interval_ms, zero, F.col("requests"), F.col("ads"), F.col("errors")))).otherwise(none)
+    rows = marked.select(F.explode(F.concat(own_rates, island_ticks)).alias("_c")).select("_c.*")
+    return (rows.groupBy("_tick").agg(
+        F.sum("active").alias("active_session"),
+        F.sum("ads").alias("ads_per_second"),
+        F.sum("requests").alias("request_per_second"),
+        F.sum("errors").alias("error_per_second"),
     ).select(ticks.millis_to_ts(F.col("_tick")).alias("ts"), *METRICS))
 
 
+def stats_from_buckets(buckets: DataFrame, interval_ms: int = 1000, timeout_ms: int = 30_000,
+                       combine_span: int = 300) -> DataFrame:
+    """Tick statistics from :func:`session_buckets` rows (counts of repeated rows add up)."""
+    return _stats_from_rows(buckets.select("session_id", "bucket", "requests", "ads", "errors"),
+                            interval_ms, timeout_ms, group_span_ms(interval_ms, timeout_ms, combine_span))
+
+
 def traffic_stats(events: DataFrame, interval: str | int = "1 second", timeout: str | int = "30 seconds",
-                  dedup_keys: list[str] | None = None, combine_span: int = 60) -> DataFrame:
-    """Flagship statistics: one row per tick whose timeout window holds an event."""
+                  dedup_keys: list[str] | None = None, combine_span: int = 300,
+                  prefix: str = "/ads", min_code: int = 400) -> DataFrame:
+    """Flagship statistics: one row per tick whose timeout window holds an event.
+
+    ``dedup_keys`` names the record key when ``events`` may hold replayed
+    copies; they are then removed inside the single event shuffle.
+    """
     interval_ms, timeout_ms = ticks.parse_duration_ms(interval), ticks.parse_duration_ms(timeout)
     _check(interval_ms, timeout_ms)
-    buckets = session_buckets(events, interval_ms, combine_span, dedup_keys)
-    return stats_from_buckets(buckets, interval_ms, timeout_ms)
+    rows = _event_rows(events, interval_ms, prefix, min_code, dedup_keys)
+    return _stats_from_rows(rows, interval_ms, timeout_ms, group_span_ms(interval_ms, timeout_ms, combine_span),
+                            dedup_keys)
 
 
 def tick_spine(spark: SparkSession, first_tick_ms: int, last_tick_ms: int, interval_ms: int) -> DataFrame:

@@ -36,7 +36,9 @@ def dedup_records(raw: DataFrame, keys: list[str] = RECORD_KEY) -> DataFrame:
 def classify_records(raw: DataFrame) -> DataFrame:
     """Raw records plus the parsed event columns and ``reason`` (null when valid).
 
-    Narrow (no shuffle): every column is a built-in expression over ``line``.
+    Narrow (no shuffle): every column is a built-in expression over ``line``,
+    in one projection, so shared parts (the field split, the time parse) are
+    computed once per line.
     """
     fields = W.split_fields(F.col("line"))
     ts = W.parse_instant(W.field(fields, W.TS_FIELD))
@@ -61,13 +63,24 @@ def classify_records(raw: DataFrame) -> DataFrame:
     )
 
 
+def keep_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows meeting ``condition``, selected by a generator instead of a filter.
+
+    A filter would be pushed below the projection that computes its inputs
+    and evaluate the parsing twice; a one-or-zero element ``inline`` keeps
+    the parse in a single evaluation.
+    """
+    row = F.array(F.struct(*columns))
+    return df.select(F.inline(F.filter(row, lambda _: condition)))
+
+
 def valid_events(classified: DataFrame) -> DataFrame:
-    return classified.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+    return keep_where(classified, F.col("reason").isNull(), EVENT_COLUMNS)
 
 
 def invalid_records(classified: DataFrame) -> DataFrame:
-    return classified.filter(F.col("reason").isNotNull()).select(
-        "log_partition", "log_offset", "arrival_ts", "line", "reason")
+    return keep_where(classified, F.col("reason").isNotNull(),
+                      ["log_partition", "log_offset", "arrival_ts", "line", "reason"])
 
 
 def parse_weblog(raw: DataFrame, on_error: str = "drop", dedup: bool = True) -> DataFrame:

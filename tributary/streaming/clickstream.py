@@ -54,7 +54,7 @@ class TrafficStatsSink:
         try:
             overwrite_partitions(W.invalid_records(classified).withColumn("batch_id", F.lit(batch_id)),
                                   self.quarantine_path, "batch_id")
-            buckets = (C.session_buckets(W.valid_events(classified), self.interval_ms, dedup_keys=W.RECORD_KEY)
+            buckets = (C.session_buckets(W.valid_events(classified), self.interval_ms)
                        .withColumn("hour", F.floor(F.col("bucket") / self.partition_ms))
                        .withColumn("batch_id", F.lit(batch_id))
                        .persist())
