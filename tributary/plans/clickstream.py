@@ -108,13 +108,17 @@ def clickstream_dashboard_series(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _metric_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    events = _events(spark, data_dir)
-    valid = W.valid_events(W.classify_records(_raw(spark, data_dir)))
+    """The four per-second metric tables, cut from one checkpointed statistics pass.
+
+    Each rate table is the statistics rows where that rate is positive: the
+    ticks whose one-second window holds such an event.
+    """
+    stats = traffic_stats_batch(spark, data_dir).checkpoint()
     return {
-        "active_session": C.traffic_stats(valid, dedup_keys=W.RECORD_KEY).select("ts", "active_session"),
-        "ads_per_second": C.ad_rate(events),
-        "request_per_second": C.request_rate(events),
-        "error_per_second": C.error_rate(events),
+        "active_session": stats.select("ts", "active_session"),
+        "ads_per_second": stats.filter(F.col("ads_per_second") > 0).select("ts", "ads_per_second"),
+        "request_per_second": stats.filter(F.col("request_per_second") > 0).select("ts", "request_per_second"),
+        "error_per_second": stats.filter(F.col("error_per_second") > 0).select("ts", "error_per_second"),
     }
 
 

@@ -50,7 +50,9 @@ class TrafficStatsSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = W.classify_records(batch).persist()
+        classified = (W.classify_records(batch)
+                      .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+                      .persist())
         try:
             overwrite_partitions(W.invalid_records(classified).withColumn("batch_id", F.lit(batch_id)),
                                   self.quarantine_path, "batch_id")
