@@ -97,11 +97,11 @@ def parse_weblog(raw: DataFrame, on_error: str = "drop", dedup: bool = True) ->
     if on_error == "keep":
         return classified.select(*EVENT_COLUMNS, "reason")
     if on_error == "fail":
-        checked = F.when(F.col("reason").isNotNull(),
-                         F.raise_error(F.concat(F.lit("invalid log record: "), F.col("reason"),
-                                                F.lit(" at partition "), F.col("log_partition").cast("string"),
-                                                F.lit(" offset "), F.col("log_offset").cast("string"))))
-        return classified.withColumn("_checked", checked).select(*EVENT_COLUMNS)
+        failure = F.raise_error(F.concat(F.lit("invalid log record: "), F.col("reason"),
+                                         F.lit(" at partition "), F.col("log_partition").cast("string"),
+                                         F.lit(" offset "), F.col("log_offset").cast("string")))
+        checked = F.when(F.col("reason").isNotNull(), failure).otherwise(F.col("ts"))
+        return classified.withColumn("ts", checked).select(*EVENT_COLUMNS)
     raise ValueError(f"on_error must be drop, keep or fail, not {on_error!r}")
 
 
