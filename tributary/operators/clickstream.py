@@ -200,7 +200,8 @@ def fill_ticks(stats: DataFrame, interval: str | int = "1 second") -> DataFrame:
 
 
 def arrival_time_stats(events: DataFrame, interval: str | int = "1 second", timeout: str | int = "30 seconds",
-                       bucket: str | int = "1 hour", prefix: str = "/ads", min_code: int = 400) -> DataFrame:
+                       bucket: str | int = "1 hour", prefix: str = "/ads", min_code: int = 400,
+                       dedup_keys: list[str] | None = None) -> DataFrame:
     """Statistics under processing-time rules, with arrival time as the clock.
 
     Ticks run from the first arrival's interval end to ``timeout`` past the
@@ -212,26 +213,38 @@ def arrival_time_stats(events: DataFrame, interval: str | int = "1 second", time
     Each event is active from just after its arrival until the next arrival
     of its session or its timeout, whichever is first; these spans do not
     overlap within a session, so counting spans per tick counts sessions.
-    The next arrival is found by a window over (session, arrival bucket),
-    which bounds the work of a hot session per task, plus a small window
-    over each session's bucket starts for the crossing to the next bucket.
+    Events are partitioned once by (session, arrival bucket): replayed
+    copies (``dedup_keys``) are dropped and the next arrival found by a
+    window inside that stage, which bounds the work of a hot session per
+    task; a small window over each session's bucket starts handles the step
+    into the next bucket. The arrival bounds are observed during the main
+    aggregation, which is checkpointed, so no extra pass finds them.
     """
+    from pyspark.sql import Observation, Window
+
     interval_ms, timeout_ms = ticks.parse_duration_ms(interval), ticks.parse_duration_ms(timeout)
     bucket_ms = ticks.parse_duration_ms(bucket)
     _check(interval_ms, timeout_ms)
-    from pyspark.sql import Window
-
-    ev = events.select(
-        "session_id", "log_partition", "log_offset", "url", "response_code",
-        F.unix_micros("arrival_ts").alias("a_us"), F.unix_micros("ts").alias("t_us"),
-    ).withColumn("_bucket", ticks.floor_div(F.col("a_us"), bucket_ms * 1000))
     interval_us, timeout_us = interval_ms * 1000, timeout_ms * 1000
+    keys = dedup_keys or ["log_partition", "log_offset"]
+    bounds = Observation("arrival_bounds")
+    ev = (events.select(
+        "session_id", *keys,
+        is_ad_request(F.col("url"), prefix).cast("long").alias("ads"),
+        is_error(F.col("response_code"), min_code).cast("long").alias("errors"),
+        F.unix_micros("arrival_ts").alias("a_us"), F.unix_micros("ts").alias("t_us"))
+        .withColumn("_bucket", ticks.floor_div(F.col("a_us"), bucket_ms * 1000))
+        .observe(bounds, F.min("a_us").alias("lo"), F.max("a_us").alias("hi"))
+        .repartition("session_id", "_bucket"))
+    if dedup_keys:
+        ev = (ev.groupBy("session_id", "_bucket", *dedup_keys)
+              .agg(*(F.first(c).alias(c) for c in ["ads", "errors", "a_us", "t_us"])))
 
     firsts = (ev.groupBy("session_id", "_bucket").agg(F.min("a_us").alias("_first_a"))
               .withColumn("_next_bucket_a", F.lead("_first_a").over(
                   Window.partitionBy("session_id").orderBy("_bucket")))
               .select("session_id", "_bucket", "_next_bucket_a"))
-    in_bucket = Window.partitionBy("session_id", "_bucket").orderBy("a_us", "t_us", "log_partition", "log_offset")
+    in_bucket = Window.partitionBy("session_id", "_bucket").orderBy("a_us", "t_us", *keys)
     spans = (ev.withColumn("_next_a", F.lead("a_us").over(in_bucket))
              .join(firsts, ["session_id", "_bucket"], "left")
              .select(
@@ -239,31 +252,30 @@ def arrival_time_stats(events: DataFrame, interval: str | int = "1 second", time
                  ticks.floor_div(F.least(F.coalesce(F.col("_next_a"), F.col("_next_bucket_a"),
                                                     F.col("t_us") + timeout_us),
                                          F.col("t_us") + timeout_us), interval_us).alias("_hi")))
+    zero = F.lit(0).cast("long")
+    active = (spans.filter(F.col("_lo") <= F.col("_hi"))
+              .select(F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_t"))
+              .select("_t", F.lit(1).cast("long").alias("active"), zero.alias("requests"),
+                      zero.alias("ads"), zero.alias("errors")))
+    punctual = (ev.filter(ticks.floor_div(F.col("a_us"), interval_us) == ticks.floor_div(F.col("t_us"), interval_us))
+                .select((ticks.floor_div(F.col("t_us"), interval_us) + 1).alias("_t"), zero.alias("active"),
+                        F.lit(1).cast("long").alias("requests"), "ads", "errors"))
+    per_tick = (active.unionByName(punctual).groupBy("_t").agg(
+        F.sum("active").alias("active_session"), F.sum("ads").alias("ads_per_second"),
+        F.sum("requests").alias("request_per_second"), F.sum("errors").alias("error_per_second"))
+        .checkpoint())
 
-    bounds = ev.agg(F.min("a_us"), F.max("a_us")).first()
     spark = events.sparkSession
-    if bounds[0] is None:
+    lo, hi = bounds.get.get("lo"), bounds.get.get("hi")
+    if lo is None:
         return spark.createDataFrame([], "ts timestamp, active_session bigint, ads_per_second bigint, "
                                          "request_per_second bigint, error_per_second bigint")
-    first_tick = bounds[0] // interval_us + 1
-    last_tick = bounds[1] // interval_us + 1 + timeout_ms // interval_ms
-    active = (spans.filter(F.col("_lo") <= F.least(F.col("_hi"), F.lit(last_tick)))
-              .select(F.explode(F.sequence(F.col("_lo"), F.least(F.col("_hi"), F.lit(last_tick)))).alias("_t"))
-              .select("_t", F.lit(1).alias("active"), F.lit(0).alias("requests"),
-                      F.lit(0).alias("ads"), F.lit(0).alias("errors")))
-    punctual = (ev.filter(ticks.floor_div(F.col("a_us"), interval_us) == ticks.floor_div(F.col("t_us"), interval_us))
-                .select((ticks.floor_div(F.col("t_us"), interval_us) + 1).alias("_t"),
-                        F.lit(0).alias("active"), F.lit(1).alias("requests"),
-                        is_ad_request(F.col("url"), prefix).cast("int").alias("ads"),
-                        is_error(F.col("response_code"), min_code).cast("int").alias("errors")))
-    spine = (spark.range(first_tick, last_tick + 1).select(F.col("id").alias("_t"))
-             .select("_t", *(F.lit(0).alias(c) for c in ["active", "requests", "ads", "errors"])))
-    return (active.unionByName(punctual).unionByName(spine).groupBy("_t").agg(
-        F.sum("active").cast("long").alias("active_session"),
-        F.sum("ads").cast("long").alias("ads_per_second"),
-        F.sum("requests").cast("long").alias("request_per_second"),
-        F.sum("errors").cast("long").alias("error_per_second"),
-    ).select(ticks.millis_to_ts(F.col("_t") * interval_ms).alias("ts"), *METRICS))
+    first_tick = lo // interval_us + 1
+    last_tick = hi // interval_us + 1 + timeout_ms // interval_ms
+    spine = spark.range(first_tick, last_tick + 1).select(F.col("id").alias("_t"))
+    filled = spine.join(per_tick.filter(F.col("_t") <= last_tick), "_t", "left")
+    return filled.select(ticks.millis_to_ts(F.col("_t") * interval_ms).alias("ts"),
+                         *(F.coalesce(F.col(m), zero).alias(m) for m in METRICS))
 
 
 def union_tagged(value_column: str = "value", tag_column: str = "metric", **frames: DataFrame) -> DataFrame:

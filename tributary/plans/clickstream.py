@@ -100,7 +100,9 @@ def clickstream_stats_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clickstream_stats_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.arrival_time_stats(_events(spark, data_dir))
+    """Statistics under arrival-time rules; replays are removed inside the session shuffle."""
+    valid = W.valid_events(W.classify_records(_raw(spark, data_dir)))
+    return C.arrival_time_stats(valid, dedup_keys=W.RECORD_KEY)
 
 
 def clickstream_dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
