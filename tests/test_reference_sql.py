@@ -25,6 +25,7 @@ CASES = [
     (clickstream.active_sessions_per_second, weblog_sql.ACTIVE_SESSIONS_SQL),
     (clickstream.clickstream_stats_filled, weblog_sql.STATS_FILLED_SQL),
     (clickstream.clickstream_stats_arrival_time, weblog_sql.ARRIVAL_TIME_STATS_SQL),
+    (clickstream.clickstream_stats_hourly, weblog_sql.STATS_HOURLY_SQL),
     (clickstream.metrics_union_tagged, weblog_sql.METRICS_UNION_TAGGED_SQL),
     (clickstream.merge_metrics_wide, weblog_sql.MERGE_METRICS_WIDE_SQL),
     (weblog_streams.weblog_archive_by_day, weblog_sql.ARCHIVE_BY_DAY_SQL),

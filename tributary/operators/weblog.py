@@ -28,9 +28,15 @@ REASON_BAD_STATUS = "bad_status"
 REASON_BAD_RESPONSE_TIME = "bad_response_time"
 
 
-def dedup_records(raw: DataFrame, keys: list[str] = RECORD_KEY) -> DataFrame:
-    """One row per topic record: replayed copies collapse into one."""
-    return raw.dropDuplicates(keys)
+def dedup_records(raw: DataFrame) -> DataFrame:
+    """One row per topic record: replayed copies collapse into one.
+
+    Copies share ``(log_partition, log_offset)`` and are identical rows, so a
+    whole-row ``distinct`` removes them; it plans as a hash aggregation,
+    where keeping one row per key with ``first()`` over string columns
+    would need a sort-based one.
+    """
+    return raw.distinct()
 
 
 def classify_records(raw: DataFrame) -> DataFrame:

@@ -20,10 +20,10 @@ def apply_puts(spark: SparkSession, store_path: str, puts: DataFrame) -> DataFra
     """Merges ``puts`` into the cell table at ``store_path`` (created when absent)
     and returns the new current state, written as a fresh snapshot."""
     if paths.exists(spark, store_path):
-        stored = spark.read.parquet(store_path)
+        # the new state reads the table it replaces, so its lineage is cut first
+        state = C.put_cells(spark.read.parquet(store_path), puts).checkpoint()
     else:
-        stored = spark.createDataFrame([], PROFILE_CELLS)
-    state = C.put_cells(stored, puts).checkpoint()
+        state = C.put_cells(spark.createDataFrame([], PROFILE_CELLS), puts)
     state.write.mode("overwrite").parquet(store_path)
     return spark.read.parquet(store_path)
 

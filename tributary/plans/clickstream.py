@@ -77,6 +77,15 @@ def traffic_stats_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.traffic_stats(valid, dedup_keys=W.RECORD_KEY)
 
 
+def clickstream_stats_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship statistics per hour, with a three-hour session timeout.
+
+    Same columns as the per-second table; the rates count events per hour.
+    """
+    valid = W.valid_events(W.classify_records(_raw(spark, data_dir)))
+    return C.traffic_stats(valid, "1 hour", "3 hours", dedup_keys=W.RECORD_KEY)
+
+
 def active_sessions_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_stats_batch(spark, data_dir).select("ts", "active_session")
 

@@ -47,7 +47,7 @@ def write_movies_csv(titles: DataFrame, path: str, single_file: bool = False) ->
     and trailing spaces are kept (Spark trims them on write by default).
     """
     out = titles.select(F.col("movie_id").cast("string").alias("movieId"), "title", "genres")
-    (files._single(out, single_file).write.option("header", True).option("escape", '"')
+    (files.one_file(out, single_file).write.option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
@@ -127,7 +127,7 @@ def export_matching(df: DataFrame, column: str, text: str, order: str, path: str
     numbered and saved as quoted CSV lines in that order."""
     kept = with_position(df.filter(F.col(column).contains(text)), [F.col(order).desc()])
     ordered = kept.select("position", *df.columns).orderBy("position")
-    (files._single(ordered, single_file).write.option("escape", '"')
+    (files.one_file(ordered, single_file).write.option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return kept.select("position", *df.columns)
 

@@ -59,7 +59,7 @@ def employee_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_staff_text(staff: DataFrame, path: str, single_file: bool = False) -> None:
     """Tab-separated lines of the seven columns, nulls written as :data:`NULL_MARKER`."""
-    (files._single(staff, single_file).write.option("sep", "\t").option("escape", '"')
+    (files.one_file(staff, single_file).write.option("sep", "\t").option("escape", '"')
      .option("nullValue", NULL_MARKER)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").csv(path))

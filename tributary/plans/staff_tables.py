@@ -14,7 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.operators import relational as J
 from tributary.session import scratch_path
 from tributary.sources import catalog, files, jdbc, paths, tables
 from tributary.sources.parquet import DEPARTMENTS, EMPLOYEES, read_table

@@ -89,6 +89,19 @@ DASHBOARD_SERIES_SQL = "WITH " + PARSED_RECORDS_CTE + _TICK_ROWS_CTE + """
 SELECT epoch(ts)::BIGINT AS time, active_session, ads_per_second, request_per_second, error_per_second
 FROM stats ORDER BY time"""
 
+# Hourly ticks with a three-hour timeout: each event is seen by the 3 hourly ticks after its hour.
+STATS_HOURLY_SQL = "WITH " + PARSED_RECORDS_CTE + """, seen AS (
+  SELECT epoch_us(ts) // 3600000000 + unnest(range(1, 4)) AS t, epoch_us(ts) // 3600000000 + 1 AS own,
+         session_id, url, response_code
+  FROM events
+)
+SELECT make_timestamp(t * 3600000000)::TIMESTAMPTZ AS ts,
+       count(DISTINCT session_id) AS active_session,
+       count(*) FILTER (WHERE t = own AND starts_with(url, '/ads')) AS ads_per_second,
+       count(*) FILTER (WHERE t = own) AS request_per_second,
+       count(*) FILTER (WHERE t = own AND response_code >= 400) AS error_per_second
+FROM seen GROUP BY t"""
+
 STATS_FILLED_SQL = "WITH " + PARSED_RECORDS_CTE + _TICK_ROWS_CTE + """, spine AS (
   SELECT unnest(range(epoch_us(min(ts)) // 1000000, epoch_us(max(ts)) // 1000000 + 1)) AS s FROM stats
 )

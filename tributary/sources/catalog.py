@@ -58,3 +58,13 @@ def table_location(spark: SparkSession, table: str) -> str:
 
 def drop_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def query(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:
+    """Runs ``sql`` with each keyword frame (batch or streaming) visible under its name.
+
+    Schema-qualified catalog tables (``db.table``) can be used alongside.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)

@@ -48,7 +48,8 @@ def drop_headers(lines: DataFrame, marker: str, column: str = "value", sep: str
     return lines.filter(first != marker)
 
 
-def _single(df: DataFrame, single_file: bool) -> DataFrame:
+def one_file(df: DataFrame, single_file: bool) -> DataFrame:
+    """The frame in one partition (keeping its order) when ``single_file``, else unchanged."""
     return df.coalesce(1) if single_file else df
 
 
@@ -59,7 +60,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", single_file: bool
     Rows keep the frame's order: an ``orderBy`` upstream yields part files in
     key order, and ``single_file`` keeps that order within one file.
     """
-    writer = (_single(df, single_file).write.mode(mode).option("sep", sep).option("header", header)
+    writer = (one_file(df, single_file).write.mode(mode).option("sep", sep).option("header", header)
               .option("escape", '"'))
     if null_value is not None:
         writer = writer.option("nullValue", null_value)
@@ -71,4 +72,4 @@ def write_lines(df: DataFrame, path: str, columns: list[str | Column], sep: str
     """Plain text lines of the columns joined by ``sep`` (no quoting)."""
     line = F.concat_ws(sep, *(F.col(c).cast("string") if isinstance(c, str) else c.cast("string")
                               for c in columns))
-    _single(df.select(line.alias("value")), single_file).write.mode(mode).text(path)
+    one_file(df.select(line.alias("value")), single_file).write.mode(mode).text(path)

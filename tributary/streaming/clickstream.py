@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tributary.functions import ticks
 from tributary.operators import clickstream as C
 from tributary.operators import weblog as W
-from tributary.sources import paths
+from tributary.sources import jdbc, paths
 from tributary.streaming.sinks import overwrite_partitions
 
 HOUR_MS = 3_600_000
@@ -38,7 +38,8 @@ class TrafficStatsSink:
     """``foreachBatch`` target that maintains the stats, bucket and quarantine tables."""
 
     def __init__(self, home: str, interval: str | int = "1 second", timeout: str | int = "30 seconds",
-                 partition_ms: int = HOUR_MS):
+                 partition_ms: int = HOUR_MS, jdbc_url: str | None = None, jdbc_table: str = "stats",
+                 jdbc_properties: dict[str, str] | None = None):
         self.interval_ms = ticks.parse_duration_ms(interval)
         self.timeout_ms = ticks.parse_duration_ms(timeout)
         if self.timeout_ms > partition_ms:
@@ -47,6 +48,7 @@ class TrafficStatsSink:
         self.stats_path = f"{home}/stats"
         self.buckets_path = f"{home}/session_buckets"
         self.quarantine_path = f"{home}/quarantine"
+        self.jdbc = (jdbc_url, jdbc_table, jdbc_properties) if jdbc_url else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -79,6 +81,11 @@ class TrafficStatsSink:
         stats = (stats.withColumn("hour", F.floor(ticks.epoch_millis(F.col("ts")) / self.partition_ms))
                  .filter(F.col("hour").isin(hours)))
         overwrite_partitions(stats.repartition("hour"), self.stats_path, "hour")
+        if self.jdbc:
+            # the refreshed hours replace their rows in the database table, keyed by ts
+            url, table, props = self.jdbc
+            refreshed = spark.read.parquet(self.stats_path).filter(F.col("hour").isin(hours))
+            jdbc.upsert(refreshed.select(*C.STATS_COLUMNS), url, table, ["ts"], props)
 
     def read_stats(self, spark: SparkSession) -> DataFrame:
         if not paths.exists(spark, self.stats_path):
