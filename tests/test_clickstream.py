@@ -147,5 +147,6 @@ def test_plan_has_one_event_shuffle_and_no_python(spark):
     rows = random_rows(1, n=50)
     plan = C.traffic_stats(events_frame(spark, rows), dedup_keys=["log_partition", "log_offset"])
     text = plan._jdf.queryExecution().executedPlan().toString()
-    assert text.count("Exchange") == 2  # events by (session, group); partial sums by tick
+    # events by (session, group); change points by (group, tick); each group's timeline
+    assert text.count("Exchange") == 3
     assert "Python" not in text and "BatchEvalPython" not in text

@@ -17,7 +17,6 @@ MIN_FIELDS = 7
 # ISO-8601 instant: minutes required; seconds, a fraction of 1-9 digits and an offset
 # (Z or +hh:mm / -hh:mm) optional. A missing offset means UTC.
 INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
-OFFSET_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 
 # A base-10 integer with an optional sign.
 INTEGER_SHAPE = r"^[+-]?[0-9]+$"
@@ -44,7 +43,9 @@ def parse_instant(text: Column) -> Column:
     seconds_missing = F.substring(text, 17, 1) != ":"
     with_seconds = F.when(seconds_missing, F.concat(F.substring(text, 1, 16), F.lit(":00"),
                                                      F.substring(text, 17, 10))).otherwise(text)
-    with_offset = F.when(text.rlike(OFFSET_SUFFIX), with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
+    # Once the shape is valid, an offset is a final 'Z' or a sign six characters from the end.
+    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    with_offset = F.when(has_offset, with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
     return F.when(text.rlike(INSTANT_SHAPE), with_offset.try_cast("timestamp"))
 
 

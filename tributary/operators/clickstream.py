@@ -6,8 +6,8 @@ active-session count at ``T`` is the number of distinct sessions with an event
 in ``[T - timeout, T)``. ``timeout`` must be a positive multiple of
 ``interval``, so an event is seen by exactly ``timeout / interval`` ticks.
 
-Plan shape of :func:`traffic_stats` (one wide shuffle of the events, then a
-small one of per-tick partial sums):
+Plan shape of :func:`traffic_stats` (one wide shuffle of the events, then
+two small ones of per-tick change points):
 
 1. Time is cut into groups of ``span`` (several timeouts long). Each tick is
    owned by the group holding its interval. An event goes to its own group
@@ -20,11 +20,16 @@ small one of per-tick partial sums):
    merge into islands (a window ordered by interval within the partition),
    and the last interval of each island expands to the ticks the island
    keeps the session active, clipped to the group's own ticks. Islands of
-   one session do not overlap, so each (tick, session) pair appears exactly
-   once and counting rows per tick is the exact distinct count. Every
-   interval also emits its rates at its own tick, in the same row stream,
-   so the plan is one pipeline with no second pass over the events.
-4. Per-tick partial sums are shuffled by tick and added up.
+   one session do not overlap, so the number of sessions active at a tick
+   is the number of islands covering it. Each island emits two change
+   points (+1 at its first tick, -1 after its last) and each interval its
+   rates at its own tick, in one row stream, so the plan is one pipeline
+   with no second pass over the events.
+4. Change points are summed per (group, tick) with partial aggregation
+   (a hot group is spread by tick before the shuffle), then a running sum
+   per group, over at most ``span / interval`` rows, gives the active count
+   at each change point; it holds until the next one, so only the output
+   ticks are generated.
 """
 
 from __future__ import annotations
@@ -133,26 +138,42 @@ def _stats_from_rows(rows: DataFrame, interval_ms: int, timeout_ms: int, span_ms
     lo = F.greatest(F.col("_island_start") + interval_ms, F.col("grp") * span_ms + interval_ms)
     hi = F.least(bucket + timeout_ms, (F.col("grp") + 1) * span_ms)
 
-    def contribution(tick, active, requests, ads, errors):
-        return F.struct(tick.cast("long").alias("_tick"), active.cast("long").alias("active"),
+    def change(tick, delta, requests, ads, errors):
+        return F.struct(tick.cast("long").alias("_tick"), delta.cast("long").alias("delta"),
                         requests.cast("long").alias("requests"), ads.cast("long").alias("ads"),
                         errors.cast("long").alias("errors"))
 
-    none = F.array().cast("array<struct<_tick:bigint,active:bigint,requests:bigint,ads:bigint,errors:bigint>>")
+    none = F.array().cast("array<struct<_tick:bigint,delta:bigint,requests:bigint,ads:bigint,errors:bigint>>")
     zero = F.lit(0)
-    # The island's ticks are emitted once, at its last interval; every interval adds its own rates.
-    island_ticks = F.when(F.col("_ends") & (lo <= hi), F.transform(
-        F.sequence(lo, hi, F.lit(interval_ms).cast("long")),
-        lambda t: contribution(t, F.lit(1), zero, zero, zero))).otherwise(none)
-    own_rates = F.when(F.floor(bucket / span_ms) == F.col("grp"), F.array(contribution(
+    # An island adds one active session from its first tick and removes it after its last;
+    # every interval adds its rates at its own tick.
+    island = F.when(F.col("_ends") & (lo <= hi), F.array(
+        change(lo, F.lit(1), zero, zero, zero),
+        change(hi + interval_ms, F.lit(-1), zero, zero, zero))).otherwise(none)
+    own_rates = F.when(F.floor(bucket / span_ms) == F.col("grp"), F.array(change(
         bucket + interval_ms, zero, F.col("requests"), F.col("ads"), F.col("errors")))).otherwise(none)
-    rows = marked.select(F.explode(F.concat(own_rates, island_ticks)).alias("_c")).select("_c.*")
-    return (rows.groupBy("_tick").agg(
-        F.sum("active").alias("active_session"),
-        F.sum("ads").alias("ads_per_second"),
-        F.sum("requests").alias("request_per_second"),
-        F.sum("errors").alias("error_per_second"),
-    ).select(ticks.millis_to_ts(F.col("_tick")).alias("ts"), *METRICS))
+    changes = (marked.select("grp", F.explode(F.concat(own_rates, island)).alias("_c")).select("grp", "_c.*")
+               .groupBy("grp", "_tick")
+               .agg(F.sum("delta").alias("delta"), F.sum("requests").alias("requests"),
+                    F.sum("ads").alias("ads"), F.sum("errors").alias("errors")))
+
+    # Within a group (at most span / interval change points) the running sum of the changes is
+    # the active count, constant until the next change point.
+    timeline = Window.partitionBy("grp").orderBy("_tick")
+    levels = (changes
+              .withColumn("active", F.sum("delta").over(timeline.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_next", F.lead("_tick").over(timeline)))
+    last = F.when(F.col("active") > 0, F.col("_next") - interval_ms).otherwise(F.col("_tick"))
+    spread = levels.select(
+        F.explode(F.sequence(F.col("_tick"), last, F.lit(interval_ms).cast("long"))).alias("_t"),
+        "_tick", "active", "requests", "ads", "errors")
+    own = F.col("_t") == F.col("_tick")
+    return (spread.filter((F.col("active") > 0) | (own & (F.col("requests") > 0)))
+            .select(ticks.millis_to_ts(F.col("_t")).alias("ts"),
+                    F.col("active").alias("active_session"),
+                    F.when(own, F.col("ads")).otherwise(0).cast("long").alias("ads_per_second"),
+                    F.when(own, F.col("requests")).otherwise(0).cast("long").alias("request_per_second"),
+                    F.when(own, F.col("errors")).otherwise(0).cast("long").alias("error_per_second")))
 
 
 def stats_from_buckets(buckets: DataFrame, interval_ms: int = 1000, timeout_ms: int = 30_000,
