@@ -43,7 +43,8 @@ def test_query_over_named_views(spark):
 
 
 def test_line_stream_from_files(spark, tmp_path):
-    from tributary.streaming.sinks import BatchPartitionSink, preview, read_line_stream, run_available, start
+    from tributary.sources.files import read_line_stream
+    from tributary.streaming.sinks import BatchPartitionSink, preview, run_available, start
     folder = tmp_path / "logs"
     folder.mkdir()
     (folder / "a.log").write_text("one\ntwo\n")

@@ -106,3 +106,13 @@ def test_parse_is_evaluated_once(spark):
     plan = W.parse_weblog(raw(spark, lines))._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" in plan
     assert "Filter" not in plan
+
+
+def test_drop_late_rules(spark):
+    base = dt.datetime(2026, 3, 2, 0, 0, 0, tzinfo=UTC)
+    rows = [(0, 0, base + dt.timedelta(seconds=1.1), base + dt.timedelta(seconds=0.9)),
+            (1, 0, base + dt.timedelta(seconds=0.95), base + dt.timedelta(seconds=0.9)),
+            (2, 0, base + dt.timedelta(seconds=31), base)]
+    events = spark.createDataFrame(rows, "log_offset long, log_partition int, arrival_ts timestamp, ts timestamp")
+    assert sorted(r.log_offset for r in W.drop_late(events, "rates").collect()) == [1]
+    assert sorted(r.log_offset for r in W.drop_late(events, "sessions").collect()) == [0, 1]

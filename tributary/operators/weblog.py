@@ -134,6 +134,15 @@ def error_requests(events: DataFrame, min_code: int = 400) -> DataFrame:
     return events.filter(is_error(F.col("response_code"), min_code))
 
 
+def _admission_marks(session_timeout_ms: int) -> dict[str, Column]:
+    arrival_ms = ticks.epoch_millis(F.col("arrival_ts"))
+    ts_ms = ticks.epoch_millis(F.col("ts"))
+    lag = arrival_ms - ts_ms
+    same_second = (ticks.floor_div(arrival_ms, ticks.MILLIS_PER_SECOND)
+                   == ticks.floor_div(ts_ms, ticks.MILLIS_PER_SECOND))
+    return {"lag_ms": lag, "rate_admitted": same_second, "session_admitted": lag <= session_timeout_ms}
+
+
 def admission(events: DataFrame, session_timeout_ms: int = 30_000) -> DataFrame:
     """Whether the processing-time rules admit each event.
 
@@ -141,14 +150,16 @@ def admission(events: DataFrame, session_timeout_ms: int = 30_000) -> DataFrame:
     the session count admits it while it is at most ``session_timeout_ms``
     old on arrival (a negative lag, a clock running ahead, is admitted).
     """
-    arrival_ms = ticks.epoch_millis(F.col("arrival_ts"))
-    ts_ms = ticks.epoch_millis(F.col("ts"))
-    lag = arrival_ms - ts_ms
-    same_second = (ticks.floor_div(arrival_ms, ticks.MILLIS_PER_SECOND)
-                   == ticks.floor_div(ts_ms, ticks.MILLIS_PER_SECOND))
-    return events.select(
-        "log_partition", "log_offset", "ts", "arrival_ts",
-        lag.alias("lag_ms"),
-        same_second.alias("rate_admitted"),
-        (lag <= session_timeout_ms).alias("session_admitted"),
-    )
+    marks = _admission_marks(session_timeout_ms)
+    return events.select("log_partition", "log_offset", "ts", "arrival_ts",
+                         *(expr.alias(name) for name, expr in marks.items()))
+
+
+def drop_late(events: DataFrame, rule: str = "rates", session_timeout_ms: int = 30_000) -> DataFrame:
+    """Keeps the events that the processing-time rules admit.
+
+    ``rule="rates"`` keeps events that arrive within their own whole second;
+    ``rule="sessions"`` keeps events at most ``session_timeout_ms`` old on arrival.
+    """
+    column = {"rates": "rate_admitted", "sessions": "session_admitted"}[rule]
+    return events.filter(_admission_marks(session_timeout_ms)[column])

@@ -97,7 +97,7 @@ def topic_consume_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stamp_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records with ``ingest_ts``, the processing time of the micro-batch that took them in."""
     home = scratch_path(spark, "stamp-arrival")
-    stamped = _stream(spark, data_dir).withColumn("ingest_ts", F.current_timestamp())
+    stamped = S.stamp_arrival(_stream(spark, data_dir))
     sink = BatchPartitionSink(f"{home}/stamped")
     run_available(start(stamped, sink, f"{home}/checkpoint"))
     return sink.read(spark, "log_offset long, log_partition int, arrival_ts timestamp, line string, "

@@ -70,22 +70,6 @@ class SnapshotSink:
         return spark.read.parquet(self.path)
 
 
-def read_line_stream(spark: SparkSession, path: str | None = None, host: str | None = None,
-                     port: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Unbounded lines (column ``value``) from new files in a folder, or from a socket.
-
-    The file source reads whole new files, so a growing log must be rolled
-    into new files to be picked up; the socket source is for trials only (it
-    cannot replay after a failure).
-    """
-    if path is not None:
-        reader = spark.readStream.format("text")
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.load(path)
-    return spark.readStream.format("socket").option("host", host).option("port", port).load()
-
-
 def preview(df: DataFrame, rows: int = 20, truncate: bool = False, trigger: dict | None = None):
     """Prints a batch frame, or starts a console sink for a streaming one and returns the query."""
     if not df.isStreaming:

@@ -22,6 +22,15 @@ ROLL_RECORDS = 10_000
 ROLL_INTERVAL = "600 seconds"
 
 
+def stamp_arrival(stream: DataFrame, column: str = "ingest_ts") -> DataFrame:
+    """Adds the processing time at which each record was taken in.
+
+    ``current_timestamp()`` is fixed per micro-batch, so all records of a
+    batch share one stamp.
+    """
+    return stream.withColumn(column, F.current_timestamp())
+
+
 def distinct_records(raw_stream: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
     return (raw_stream.withWatermark("arrival_ts", horizon)
             .dropDuplicatesWithinWatermark(W.RECORD_KEY))
