@@ -34,7 +34,7 @@ two small ones of per-tick change points):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions import ticks
@@ -111,8 +111,6 @@ def _stats_from_rows(rows: DataFrame, interval_ms: int, timeout_ms: int, span_ms
     Rows of one (session, interval) may repeat (replayed copies identified by
     ``dedup_keys``, or partial counts from several stream batches, which add up).
     """
-    from pyspark.sql import Window
-
     _check(interval_ms, timeout_ms)
     if timeout_ms > span_ms or span_ms % interval_ms:
         raise ValueError("the grouping span must be a multiple of the interval and cover the timeout")
@@ -241,8 +239,6 @@ def arrival_time_stats(events: DataFrame, interval: str | int = "1 second", time
     into the next bucket. The arrival bounds are observed during the main
     aggregation, which is checkpointed, so no extra pass finds them.
     """
-    from pyspark.sql import Observation, Window
-
     interval_ms, timeout_ms = ticks.parse_duration_ms(interval), ticks.parse_duration_ms(timeout)
     bucket_ms = ticks.parse_duration_ms(bucket)
     _check(interval_ms, timeout_ms)
