@@ -33,3 +33,10 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
             continue
         found.append(status.getPath().toString())
     return sorted(found)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern (metadata only, no data is read)."""
+    fs, hpath = _fs_path(spark, pattern)
+    statuses = fs.globStatus(hpath)
+    return sorted(status.getPath().toString() for status in (statuses or []))

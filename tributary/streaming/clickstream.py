@@ -8,9 +8,9 @@ micro-batch
 2. quarantines invalid lines into their own table;
 3. reduces its valid events to (session, second) rows and appends them to a
    ``session_buckets`` table partitioned by (hour, batch_id);
-4. recomputes the stats of the tick hours the batch touched from the bucket
-   rows of those hours and the hour before, and overwrites just those stats
-   partitions.
+4. recomputes the stats of the tick hours the batch touched (found from the
+   partition folders it wrote) from the bucket rows of those hours and the
+   hour before, and overwrites just those stats partitions.
 
 Every write replaces whole partitions named by the batch id or by hour, so a
 re-run batch after a failure writes the same files again: the table after
@@ -60,17 +60,14 @@ class TrafficStatsSink:
                                   self.quarantine_path, "batch_id")
             buckets = (C.session_buckets(W.valid_events(classified), self.interval_ms)
                        .withColumn("hour", F.floor(F.col("bucket") / self.partition_ms))
-                       .withColumn("batch_id", F.lit(batch_id))
-                       .persist())
-            touched = [r[0] for r in buckets.select(
-                F.explode(F.array_distinct(F.array(
-                    F.floor((F.col("bucket") + self.interval_ms) / self.partition_ms),
-                    F.floor((F.col("bucket") + self.timeout_ms) / self.partition_ms)))).alias("h")
-            ).distinct().collect()]
+                       .withColumn("batch_id", F.lit(batch_id)))
+            overwrite_partitions(buckets.repartition("hour"), self.buckets_path, "hour", "batch_id")
+            written = paths.glob(spark, f"{self.buckets_path}/hour=*/batch_id={batch_id}")
+            hours = {int(p.rsplit("/hour=", 1)[1].split("/", 1)[0]) for p in written}
+            # ticks of an hour's intervals end in that hour or, within the timeout, the next one
+            touched = sorted(hours | {h + 1 for h in hours})
             if touched:
-                overwrite_partitions(buckets.repartition("hour"), self.buckets_path, "hour", "batch_id")
                 self._refresh(spark, touched)
-            buckets.unpersist()
         finally:
             classified.unpersist()
 
