@@ -174,7 +174,7 @@ WITH t AS (
 ), w AS (
   SELECT us - us % 5000000 - unnest([0, 5000000]) AS s, word FROM t WHERE word <> ''
 )
-SELECT make_timestamp(s)::TIMESTAMPTZ AS window_start, make_timestamp(s + 10000000)::TIMESTAMPTZ AS window_end,
+SELECT to_timestamp(s // 1000000) AS window_start, to_timestamp((s + 10000000) // 1000000) AS window_end,
        word, count(*) AS count
 FROM w GROUP BY s, word"""
 
@@ -187,11 +187,11 @@ WITH t AS (
 )"""
 
 TUMBLING_WORD_COUNT_SQL = _TRIM_END_TOKENS + """
-SELECT make_timestamp(us - us % 5000000)::TIMESTAMPTZ AS window_start,
-       make_timestamp(us - us % 5000000 + 5000000)::TIMESTAMPTZ AS window_end, word, count(*) AS count
+SELECT to_timestamp((us - us % 5000000) // 1000000) AS window_start,
+       to_timestamp((us - us % 5000000 + 5000000) // 1000000) AS window_end, word, count(*) AS count
 FROM t GROUP BY 1, 2, word"""
 
 TUMBLING_WORD_COUNT_10S_SQL = _TRIM_END_TOKENS + """
-SELECT make_timestamp(us - us % 10000000)::TIMESTAMPTZ AS window_start,
-       make_timestamp(us - us % 10000000 + 10000000)::TIMESTAMPTZ AS window_end, word, count(*) AS count
+SELECT to_timestamp((us - us % 10000000) // 1000000) AS window_start,
+       to_timestamp((us - us % 10000000 + 10000000) // 1000000) AS window_end, word, count(*) AS count
 FROM t GROUP BY 1, 2, word"""

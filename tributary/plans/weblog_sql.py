@@ -56,7 +56,7 @@ FROM events"""
 
 # Events per whole second, labelled by the end of the second.
 _SECOND_RATE = """
-SELECT make_timestamp((epoch_us(ts) // 1000000 + 1) * 1000000)::TIMESTAMPTZ AS ts, count(*) AS {name}
+SELECT to_timestamp(epoch_us(ts) // 1000000 + 1) AS ts, count(*) AS {name}
 FROM events WHERE {predicate} GROUP BY 1"""
 
 REQUEST_RATE_SQL = "WITH " + PARSED_RECORDS_CTE + _SECOND_RATE.format(
@@ -72,7 +72,7 @@ _TICK_ROWS_CTE = """, seen AS (
          session_id, url, response_code
   FROM events
 ), stats AS (
-  SELECT make_timestamp(t * 1000000)::TIMESTAMPTZ AS ts,
+  SELECT to_timestamp(t) AS ts,
          count(DISTINCT session_id) AS active_session,
          count(*) FILTER (WHERE t = own AND starts_with(url, '/ads')) AS ads_per_second,
          count(*) FILTER (WHERE t = own) AS request_per_second,
@@ -95,7 +95,7 @@ STATS_HOURLY_SQL = "WITH " + PARSED_RECORDS_CTE + """, seen AS (
          session_id, url, response_code
   FROM events
 )
-SELECT make_timestamp(t * 3600000000)::TIMESTAMPTZ AS ts,
+SELECT to_timestamp(t * 3600) AS ts,
        count(DISTINCT session_id) AS active_session,
        count(*) FILTER (WHERE t = own AND starts_with(url, '/ads')) AS ads_per_second,
        count(*) FILTER (WHERE t = own) AS request_per_second,
@@ -105,7 +105,7 @@ FROM seen GROUP BY t"""
 STATS_FILLED_SQL = "WITH " + PARSED_RECORDS_CTE + _TICK_ROWS_CTE + """, spine AS (
   SELECT unnest(range(epoch_us(min(ts)) // 1000000, epoch_us(max(ts)) // 1000000 + 1)) AS s FROM stats
 )
-SELECT make_timestamp(s * 1000000)::TIMESTAMPTZ AS ts,
+SELECT to_timestamp(s) AS ts,
        coalesce(active_session, 0) AS active_session, coalesce(ads_per_second, 0) AS ads_per_second,
        coalesce(request_per_second, 0) AS request_per_second, coalesce(error_per_second, 0) AS error_per_second
 FROM spine LEFT JOIN stats ON epoch_us(stats.ts) // 1000000 = spine.s"""
@@ -142,7 +142,7 @@ ARRIVAL_TIME_STATS_SQL = "WITH " + PARSED_RECORDS_CTE + """, ev AS (
 ), spine AS (
   SELECT unnest(range(first_t, last_t + 1)) AS t FROM bounds
 )
-SELECT make_timestamp(spine.t * 1000000)::TIMESTAMPTZ AS ts, coalesce(active.n, 0) AS active_session,
+SELECT to_timestamp(spine.t) AS ts, coalesce(active.n, 0) AS active_session,
        coalesce(rates.ads, 0) AS ads_per_second, coalesce(rates.req, 0) AS request_per_second,
        coalesce(rates.err, 0) AS error_per_second
 FROM spine LEFT JOIN active ON active.t = spine.t LEFT JOIN rates ON rates.t = spine.t"""
