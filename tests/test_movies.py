@@ -47,3 +47,15 @@ def test_top_rated_job_from_files(spark, tmp_path):
     assert [(r["rank"], r.movie_id) for r in best.orderBy("rank").collect()] == [(1, 9), (2, 3)]
     saved = [r.value for r in spark.read.text(str(tmp_path / "out")).collect()]
     assert saved == ["Nine, The\t5.0", "Three\t4.0"]
+
+
+def test_export_matching_writes_lines_in_order(spark, tmp_path):
+    titles = spark.createDataFrame([(5, "Five, The", "Romance"), (12, 'Twelve "Q"', "Drama|Romance"),
+                                    (7, "Seven", "Drama"), (30, "Thirty", "romance")],
+                                   "movie_id long, title string, genres string")
+    kept = movies.export_matching(titles, "genres", "Romance", "movie_id", str(tmp_path / "one"), single_file=True)
+    assert [(r.position, r.movie_id) for r in kept.orderBy("position").collect()] == [(1, 12), (2, 5)]
+    parts = [p for p in (tmp_path / "one").iterdir() if p.name.startswith("part-")]
+    assert len(parts) == 1
+    back = spark.read.option("escape", '"').csv(str(tmp_path / "one")).collect()
+    assert [(r[0], r[2]) for r in back] == [("1", 'Twelve "Q"'), ("2", "Five, The")]

@@ -115,7 +115,8 @@ def clickstream_stats_arrival_time(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def clickstream_dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.metric_series(traffic_stats_batch(spark, data_dir))
+    """Epoch seconds and the four metrics in time order, read from the streamed stats table."""
+    return C.metric_series(clickstream_traffic_stats(spark, data_dir))
 
 
 def _metric_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

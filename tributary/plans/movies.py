@@ -133,8 +133,11 @@ def export_matching(df: DataFrame, column: str, text: str, order: str, path: str
 
 
 def movie_romance_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_matching(_titles(spark, data_dir), "genres", "Romance", "movie_id",
-                           scratch_path(spark, "romance-movies"))
+    """Romance movies, highest id first, saved as part files and as one single file."""
+    titles = _titles(spark, data_dir)
+    export_matching(titles, "genres", "Romance", "movie_id", scratch_path(spark, "romance-movies-single"),
+                    single_file=True)
+    return export_matching(titles, "genres", "Romance", "movie_id", scratch_path(spark, "romance-movies"))
 
 
 def movie_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
