@@ -129,3 +129,20 @@ def test_archive_keeps_each_line_once_and_rolls_files(spark):
     assert set(r.day for r in lines.collect()) == {"260302"}
     files = [f for _, _, names in os.walk(f"{home}/archive") for f in names if f.endswith(".txt")]
     assert len(files) >= len(rows) // 7
+
+
+def test_fan_out_sinks_resume_independently(spark):
+    folder = tempfile.mkdtemp(prefix="fan-")
+    home = tempfile.mkdtemp(prefix="fan-home-")
+    first, second = log_rows(20), log_rows(20, start_offset=500)
+    write_part(spark, folder, "weblog_raw", first, WEBLOG_RAW)
+    for query in SW.fan_out(read_table_stream(spark, folder, "weblog_raw"), home).values():
+        run_available(query)
+    write_part(spark, folder, "weblog_raw", second + first[:5], WEBLOG_RAW)
+    for query in SW.fan_out(read_table_stream(spark, folder, "weblog_raw"), home).values():
+        run_available(query)
+    archived = sorted((r.log_partition, r.log_offset) for r in spark.read.parquet(f"{home}/archive").collect())
+    relayed = spark.read.parquet(f"{home}/topics/topic=weblog").collect()
+    expected = sorted({(r[1], r[0]) for r in first + second})
+    assert archived == expected
+    assert sorted(tuple(int(x) for x in r.key.split(":")) for r in relayed) == expected
