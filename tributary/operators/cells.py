@@ -7,7 +7,7 @@ of the greatest version, ties broken by the greatest value (code point).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators.ordering import with_position
@@ -28,14 +28,20 @@ def put_cells(stored: DataFrame, puts: DataFrame) -> DataFrame:
             .select(*CELL_KEY, F.col("_v.value").alias("value"), F.col("_v.version").alias("version")))
 
 
-def get_cells(cells: DataFrame, keys: DataFrame, family: str | None = None,
+def get_cells(cells: DataFrame, keys: DataFrame | Column, family: str | None = None,
               qualifier: str | None = None) -> DataFrame:
     """The current cells of the requested rows, optionally only one column.
 
-    Restricting to a column hides the row's other cells, as a get with a
-    column list does.
+    ``keys`` is either a frame of requested ``row_key`` values (semi-joined)
+    or a predicate on ``row_key``; a predicate on the grouping key is pushed
+    by Catalyst below the version aggregation into the scan, so only the
+    requested rows' puts are read and merged. Restricting to a column hides
+    the row's other cells, as a get with a column list does.
     """
-    found = cells.join(keys.select("row_key").distinct(), "row_key", "left_semi")
+    if isinstance(keys, Column):
+        found = cells.filter(keys)
+    else:
+        found = cells.join(keys.select("row_key").distinct(), "row_key", "left_semi")
     if family is not None:
         found = found.filter(F.col("family") == family)
     if qualifier is not None:

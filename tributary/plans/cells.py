@@ -36,18 +36,16 @@ def cells_put_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_puts(spark, scratch_path(spark, "profile-cells"), read_table(spark, data_dir, "profile_cells"))
 
 
-def _requested_keys(cells: DataFrame) -> DataFrame:
-    return cells.select("row_key").filter(F.col("row_key").endswith(REQUESTED_KEY_SUFFIX))
+def _requested_keys():
+    return F.col("row_key").endswith(REQUESTED_KEY_SUFFIX)
 
 
 def cells_get_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = current_cells(spark, data_dir)
-    return C.get_cells(cells, _requested_keys(cells)).select(*C.CELL_COLUMNS)
+    return C.get_cells(current_cells(spark, data_dir), _requested_keys()).select(*C.CELL_COLUMNS)
 
 
 def cells_get_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = current_cells(spark, data_dir)
-    return (C.get_cells(cells, _requested_keys(cells), REQUESTED_FAMILY, REQUESTED_QUALIFIER)
+    return (C.get_cells(current_cells(spark, data_dir), _requested_keys(), REQUESTED_FAMILY, REQUESTED_QUALIFIER)
             .select("row_key", "value", "version"))
 
 
