@@ -1,5 +1,7 @@
 """Every table job against its reference SQL (DuckDB) on the small and the odd tables."""
 
+import os
+
 import pytest
 
 from tests.oracle import assert_same_bag
@@ -76,6 +78,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{j.__module__.rsplit('.', 1)[-1]}.{j.__name__}" for j, _ in CASES])
 def test_job_matches_reference_sql(spark, data_root, tables, job, sql):
     folder = f"{data_root}/{tables}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {tables} tables under the test data folder")
     assert_same_bag(job(spark, folder), folder, sql) >= 0
 
 
