@@ -146,3 +146,22 @@ def test_fan_out_sinks_resume_independently(spark):
     expected = sorted({(r[1], r[0]) for r in first + second})
     assert archived == expected
     assert sorted(tuple(int(x) for x in r.key.split(":")) for r in relayed) == expected
+
+
+def test_windowed_counts_with_watermark_emit_closed_windows(spark):
+    folder = tempfile.mkdtemp(prefix="wm-")
+    write_part(spark, folder, "text_lines", text_rows(40), TEXT_LINES)
+    write_part(spark, folder, "text_lines", text_rows(40, start=100), TEXT_LINES)
+    lines = read_table(spark, folder, "text_lines")
+    streamed = ST.windowed_counts(read_table_stream(spark, folder, "text_lines", max_files_per_trigger=1),
+                                  tempfile.mkdtemp(prefix="wm-home-"), "received_at", "10 seconds", "5 seconds",
+                                  lateness="0 seconds")
+    batch = X.windowed_word_count(lines, "received_at", "10 seconds", "5 seconds")
+    latest = lines.agg(F.max("received_at")).first()[0]
+    closed = batch.filter(F.col("window_end") <= F.lit(latest))
+    got = sorted(map(tuple, streamed.collect()))
+    assert got and set(got) <= set(map(tuple, batch.collect()))
+    # every window that closed before the last batch began is emitted, once
+    first_part_end = max(r[2] for r in text_rows(40))
+    early = closed.filter(F.col("window_end") <= F.lit(first_part_end))
+    assert set(map(tuple, early.collect())) <= set(got)
