@@ -165,3 +165,20 @@ def test_windowed_counts_with_watermark_emit_closed_windows(spark):
     first_part_end = max(r[2] for r in text_rows(40))
     early = closed.filter(F.col("window_end") <= F.lit(first_part_end))
     assert set(map(tuple, early.collect())) <= set(got)
+
+
+def test_consumer_resumes_where_it_stopped(spark):
+    from tributary.streaming.sinks import BatchPartitionSink, start
+    folder = tempfile.mkdtemp(prefix="consume-")
+    home = tempfile.mkdtemp(prefix="consume-home-")
+    sink = BatchPartitionSink(f"{home}/consumed")
+    first, second = log_rows(15), log_rows(15, start_offset=300)
+    write_part(spark, folder, "weblog_raw", first, WEBLOG_RAW)
+    run_available(start(SW.distinct_records(read_table_stream(spark, folder, "weblog_raw")), sink, f"{home}/cp"))
+    after_first = sink.read(spark, "x int").select("batch_id").distinct().count()
+    write_part(spark, folder, "weblog_raw", second, WEBLOG_RAW)
+    run_available(start(SW.distinct_records(read_table_stream(spark, folder, "weblog_raw")), sink, f"{home}/cp"))
+    consumed = sink.read(spark, "x int")
+    keys = [(r.log_partition, r.log_offset) for r in consumed.collect()]
+    assert len(keys) == len(set(keys)) == len(first) + len(second)
+    assert consumed.select("batch_id").distinct().count() > after_first

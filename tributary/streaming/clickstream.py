@@ -21,7 +21,9 @@ events fall in. Work per batch is proportional to the hours it touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +35,8 @@ from tributary.streaming.sinks import overwrite_partitions
 
 HOUR_MS = 3_600_000
 
+log = logging.getLogger(__name__)
+
 
 class TrafficStatsSink:
     """``foreachBatch`` target that maintains the stats, bucket and quarantine tables."""
@@ -56,8 +60,12 @@ class TrafficStatsSink:
                       .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
                       .persist())
         try:
-            overwrite_partitions(W.invalid_records(classified).withColumn("batch_id", F.lit(batch_id)),
-                                  self.quarantine_path, "batch_id")
+            counts = Observation(f"quarantine-{batch_id}")
+            rejected = W.invalid_records(classified).observe(counts, F.count(F.lit(1)).alias("records"))
+            overwrite_partitions(rejected.withColumn("batch_id", F.lit(batch_id)), self.quarantine_path, "batch_id")
+            if counts.get.get("records"):
+                log.warning("batch %d: %d invalid log records quarantined in %s",
+                            batch_id, counts.get["records"], self.quarantine_path)
             buckets = (C.session_buckets(W.valid_events(classified), self.interval_ms)
                        .withColumn("hour", F.floor(F.col("bucket") / self.partition_ms))
                        .withColumn("batch_id", F.lit(batch_id)))
