@@ -61,10 +61,16 @@ def weblog_relay_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weblog_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct raw line published once, without a key, in arrival order."""
+    """Each distinct raw line published once, without a key, in arrival order.
+
+    A topic keeps order only within a partition, and each task publishes its
+    own slice, so sorting within tasks by arrival is enough; a global sort
+    would move every record once more for no gain.
+    """
     home = scratch_path(spark, "weblog-publish")
     records = W.dedup_records(read_table(spark, data_dir, "weblog_raw"))
-    ordered = records.orderBy("arrival_ts", "log_partition", "log_offset").select(F.col("line").alias("value"))
+    ordered = (records.sortWithinPartitions("arrival_ts", "log_partition", "log_offset")
+               .select(F.col("line").alias("value")))
     topics.publish(ordered, TOPIC, folder=f"{home}/topics")
     return topics.read_topic(spark, TOPIC, folder=f"{home}/topics", stream=False).select("key", "value", "topic")
 
