@@ -29,10 +29,12 @@ def apply_puts(spark: SparkSession, store_path: str, puts: DataFrame) -> DataFra
 
 
 def current_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's current cells: the newest version of each cell over all puts."""
     return C.put_cells(spark.createDataFrame([], PROFILE_CELLS), read_table(spark, data_dir, "profile_cells"))
 
 
 def cells_put_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges all puts into a cell table (created on first use) and returns its current state."""
     return apply_puts(spark, scratch_path(spark, "profile-cells"), read_table(spark, data_dir, "profile_cells"))
 
 
@@ -41,15 +43,18 @@ def _requested_keys():
 
 
 def cells_get_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All current cells of the requested rows (row keys ending in 7)."""
     return C.get_cells(current_cells(spark, data_dir), _requested_keys()).select(*C.CELL_COLUMNS)
 
 
 def cells_get_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested rows restricted to the pref:lang column; other cells stay hidden."""
     return (C.get_cells(current_cells(spark, data_dir), _requested_keys(), REQUESTED_FAMILY, REQUESTED_QUALIFIER)
             .select("row_key", "value", "version"))
 
 
 def cells_scan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row in key order with a map of its current cells and its position."""
     return C.scan_rows(current_cells(spark, data_dir)).select("row_key", "cells", "position")
 
 

@@ -44,26 +44,32 @@ def weblog_dedup_replays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed events whose URL starts with /ads (case-sensitive prefix)."""
     return W.ad_requests(_events(spark, data_dir))
 
 
 def error_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed events with a status of 400 or more."""
     return W.error_requests(_events(spark, data_dir))
 
 
 def late_event_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each event, its arrival lag and whether the arrival rules admit it to rates and sessions."""
     return W.admission(_events(spark, data_dir))
 
 
 def request_rate_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per second, labelled by the end of the second; idle seconds absent."""
     return C.request_rate(_events(spark, data_dir))
 
 
 def ad_rate_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad requests per second, labelled by the end of the second."""
     return C.ad_rate(_events(spark, data_dir))
 
 
 def error_rate_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error responses per second, labelled by the end of the second."""
     return C.error_rate(_events(spark, data_dir))
 
 
@@ -87,6 +93,7 @@ def clickstream_stats_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_sessions_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sessions seen in the trailing 30 seconds, for every second that has any."""
     return traffic_stats_batch(spark, data_dir).select("ts", "active_session")
 
 
@@ -105,6 +112,7 @@ def clickstream_traffic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clickstream_stats_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-second statistics with idle seconds present as zeros, for gap-free dashboards."""
     return C.fill_ticks(traffic_stats_batch(spark, data_dir))
 
 
@@ -135,8 +143,10 @@ def _metric_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def metrics_union_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four per-second metrics as one long table of (ts, metric, value) rows."""
     return C.union_tagged(**_metric_frames(spark, data_dir))
 
 
 def merge_metrics_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tagged metric rows merged into one wide row per second (largest value, 0 when missing)."""
     return C.merge_metrics(metrics_union_tagged(spark, data_dir))

@@ -93,6 +93,7 @@ def top_rated_from_files(spark: SparkSession, movies_path: str, ratings_path: st
 
 
 def movie_top_k_plain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 best movies by mean rating, ties kept as separate rows."""
     scored = R.average_rating(_titles(spark, data_dir), _ratings(spark, data_dir))
     return R.top_scores(scored, "average", "movie_id", TOP_K, ["movie_id", "title", "average"])
 
@@ -109,6 +110,7 @@ def movie_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_ratings_count_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows per movie id (catalogue or not), ranked most rated first."""
     counts = _ratings(spark, data_dir).groupBy("movie_id").agg(F.count(F.lit(1)).alias("count"))
     return with_position(counts, [F.col("count").desc(), F.col("movie_id").asc()], name="rank")
 

@@ -25,26 +25,31 @@ def _departments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staff row with its department name, 'Not Found' when the code is unknown."""
     joined = J.lookup_join(_employees(spark, data_dir), _departments(spark, data_dir), "dept_no", "dept_name")
     return joined.select("emp_no", "first_name", "gender", "dept_name")
 
 
 def employee_dedup_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (department, employee) with the department name, '' when unknown."""
     joined = J.dedup_join(_employees(spark, data_dir), _departments(spark, data_dir), "dept_no", "emp_no",
                           ["first_name", "gender"], "dept_name")
     return joined.select("dept_no", "emp_no", "first_name", "gender", "dept_name")
 
 
 def employee_merge_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff rows paired with every department row of the same code, by sort-merge join."""
     joined = J.merge_join(_employees(spark, data_dir), _departments(spark, data_dir), "dept_no")
     return joined.select("emp_no", "first_name", "gender", "dept_no", "dept_name")
 
 
 def birth_date_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten birth dates shared by the most staff rows, ranked."""
     return J.top_groups(_employees(spark, data_dir), "birth_date", 10)
 
 
 def employee_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, rows with a department code, and distinct employee numbers."""
     return _employees(spark, data_dir).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("dept_no").alias("with_dept"),
@@ -52,6 +57,7 @@ def employee_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten staff rows by employee number, then department code."""
     staff = _employees(spark, data_dir)
     head = J.first_rows(staff, 10, [F.col("emp_no").asc(), F.col("dept_no").asc_nulls_first()])
     return head.select(F.col("position").cast("int"), *staff.columns)
@@ -66,6 +72,7 @@ def write_staff_text(staff: DataFrame, path: str, single_file: bool = False) ->
 
 
 def read_staff_text(spark: SparkSession, path: str) -> DataFrame:
+    """Staff rows from tab-separated files written by :func:`write_staff_text`."""
     return files.read_delimited(spark, path, EMPLOYEES, "\t", null_value=NULL_MARKER)
 
 

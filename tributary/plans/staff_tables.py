@@ -36,6 +36,7 @@ FROM {employees} e JOIN {departments} d ON e.dept_no = d.dept_no
 
 
 def new_database(spark: SparkSession, home: str) -> str:
+    """A fresh catalog database stored under ``home``."""
     name = f"tributary_{uuid.uuid4().hex[:12]}"
     catalog.create_database(spark, name, f"{home}/warehouse")
     return name
@@ -57,16 +58,19 @@ def land_delimited(df: DataFrame, path: str) -> DataFrame:
 
 
 def employee_import_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff table imported into comma-delimited files and read back."""
     source = jdbc.import_table(spark, _as_database_table(spark, data_dir))
     return land_delimited(source, scratch_path(spark, "import-table"))
 
 
 def employee_import_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff projection without department, evaluated at the source, landed as delimited files."""
     sql = IMPORT_QUERY.format(table=_as_database_table(spark, data_dir))
     return land_delimited(jdbc.import_query(spark, sql), scratch_path(spark, "import-query"))
 
 
 def employee_import_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same import split into parallel ranges of employee number."""
     sql = IMPORT_QUERY.format(table=_as_database_table(spark, data_dir))
     imported = jdbc.import_split(spark, sql, "emp_no", SPLIT_TASKS)
     return land_delimited(imported, scratch_path(spark, "import-split"))
@@ -114,6 +118,7 @@ def export_employees(spark: SparkSession, staff: DataFrame, home: str, url: str
 
 
 def employee_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff rows checked against the export table's constraints, rejects quarantined, the rest stored by key."""
     return export_employees(spark, read_table(spark, data_dir, "employees"), scratch_path(spark, "export"))
 
 

@@ -59,6 +59,7 @@ def word_count_with_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of plain and special token occurrences over all lines."""
     return X.token_classes(_lines(spark, data_dir))
 
 
@@ -71,10 +72,12 @@ def _sorted_word_count(spark: SparkSession, data_dir: str, descending: bool) ->
 
 
 def sorted_word_count_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts re-read from their text files, numbered by count ascending, then word."""
     return _sorted_word_count(spark, data_dir, descending=False)
 
 
 def sorted_word_count_descending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts re-read from their text files, numbered by count descending, then word."""
     return _sorted_word_count(spark, data_dir, descending=True)
 
 
@@ -86,6 +89,7 @@ def space_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative single-space word counts over the line stream; the last complete result."""
     use_utc(spark)
     sink = S.running_word_count(read_table_stream(spark, data_dir, "text_lines"),
                                 scratch_path(spark, "running-word-count"))
@@ -93,6 +97,7 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts in 10-second windows sliding every 5 seconds, every line counted however late."""
     use_utc(spark)
     return S.windowed_counts(read_table_stream(spark, data_dir, "text_lines"),
                              scratch_path(spark, "sliding-word-count"), "received_at",
@@ -100,6 +105,7 @@ def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tumbling_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts in 5-second tumbling windows (trailing spaces trimmed), every line counted."""
     use_utc(spark)
     return S.windowed_counts(read_table_stream(spark, data_dir, "text_lines"),
                              scratch_path(spark, "tumbling-word-count"), "received_at",
@@ -134,6 +140,7 @@ def tumbling_word_count_10s(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def micro_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts of each micro-batch of the line stream alone."""
     use_utc(spark)
     return S.micro_batch_word_count(read_table_stream(spark, data_dir, "text_lines"),
                                     scratch_path(spark, "micro-batch-word-count"))

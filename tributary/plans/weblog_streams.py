@@ -28,11 +28,13 @@ def _stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def weblog_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct delivered line archived as text under its arrival day; returns the manifest."""
     sink = S.archive_by_day(_stream(spark, data_dir), scratch_path(spark, "weblog-archive"))
     return sink.read_manifest(spark)
 
 
 def weblog_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct record copied to an archive folder and a relay topic by two independent streams."""
     home = scratch_path(spark, "weblog-fan-out")
     for query in S.fan_out(_stream(spark, data_dir), home).values():
         run_available(query)
