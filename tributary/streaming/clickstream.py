@@ -104,7 +104,12 @@ class TrafficStatsSink:
 
 def traffic_stats_stream(raw_stream: DataFrame, sink: TrafficStatsSink, checkpoint: str,
                          replay_horizon: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
-    """Starts the stats job; ``trigger`` defaults to processing everything available."""
+    """Starts the stats job; ``trigger`` defaults to processing everything available.
+
+    A backlog is best taken in bounded micro-batches (``maxFilesPerTrigger`` on
+    a file source, ``maxOffsetsPerTrigger`` on a topic), so each batch caches
+    and rewrites only a slice of hours.
+    """
     deduped = (raw_stream.withWatermark("arrival_ts", replay_horizon)
                .dropDuplicatesWithinWatermark(W.RECORD_KEY))
     writer = deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
