@@ -59,3 +59,19 @@ def test_export_matching_writes_lines_in_order(spark, tmp_path):
     assert len(parts) == 1
     back = spark.read.option("escape", '"').csv(str(tmp_path / "one")).collect()
     assert [(r[0], r[2]) for r in back] == [("1", 'Twelve "Q"'), ("2", "Five, The")]
+
+
+def test_header_lines_dropped_in_every_file(spark, tmp_path):
+    from tributary.sources import files
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text('movieId,title,genres\n1,"A, The",Drama\n')
+    (folder / "b.csv").write_text('movieId,title,genres\n2,B,Comedy\n')
+    lines = files.read_lines(spark, str(folder))
+    assert sorted(r.value.split(",")[0] for r in files.drop_headers(lines, "movieId").collect()) == ["1", "2"]
+    whole = files.drop_headers(lines, "movieId,title,genres", sep=None)
+    assert whole.count() == 2
+    typed = files.read_csv(spark, str(folder), movies.MOVIES_CSV)
+    assert sorted((r.movieId, r.title) for r in typed.collect()) == [("1", "A, The"), ("2", "B")]
+    inferred = files.read_csv(spark, str(folder))
+    assert dict(inferred.dtypes)["movieId"] == "int"

@@ -47,15 +47,6 @@ def flag_below(df: DataFrame, column: str = "usd_price", threshold: float = THRE
     return df.withColumn(name, F.col(column) < F.lit(threshold))
 
 
-def latest_per_key(prices: DataFrame, key: str | list[str]) -> DataFrame:
-    """One row per key: the fetch with the latest ``fetched_at``, then the greater ``fetch_id``."""
-    keys = [key] if isinstance(key, str) else key
-    others = [c for c in prices.columns if c not in keys]
-    return (prices.groupBy(*keys)
-            .agg(F.max_by(F.struct(*others), F.struct("fetched_at", "fetch_id")).alias("_row"))
-            .select(*keys, "_row.*"))
-
-
 def daily_latest(prices: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per UTC day the greatest quote instant, its price (latest fetch) and the alert flag."""
     dated = prices.withColumn("day", F.to_date(F.col("ts")))

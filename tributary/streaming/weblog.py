@@ -116,8 +116,7 @@ def typed_insert(events_stream: DataFrame, table: str, checkpoint: str,
     makes the job fail before any row is written.
     """
     spark = events_stream.sparkSession
-    if not spark.catalog.tableExists(table):
-        spark.createDataFrame([], events_stream.schema).write.format("parquet").saveAsTable(table)
+    create_like(spark, table, events_stream.schema)
     check_schema(spark.table(table).schema, events_stream.schema, table)
     return (events_stream.writeStream.option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).toTable(table))
