@@ -40,3 +40,8 @@ def parse_duration_ms(duration: str | int) -> int:
     unit = unit.lower().rstrip("s")
     scale = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}[unit]
     return int(float(amount) * scale)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(floor_div(F.unix_seconds(ts), 86_400).cast("int"))

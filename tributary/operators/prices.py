@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.functions import ticks
 from tributary.functions import quotes as Q
 
 THRESHOLD = 18000.0
@@ -49,7 +50,7 @@ def flag_below(df: DataFrame, column: str = "usd_price", threshold: float = THRE
 
 def daily_latest(prices: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per UTC day the greatest quote instant, its price (latest fetch) and the alert flag."""
-    dated = prices.withColumn("day", F.to_date(F.col("ts")))
+    dated = prices.withColumn("day", ticks.utc_date(F.col("ts")))
     best = (dated.groupBy("day")
             .agg(F.max_by(F.struct("ts", "usd_price", "fetched_at", "fetch_id"),
                           F.struct("ts", "fetched_at", "fetch_id")).alias("_q"))

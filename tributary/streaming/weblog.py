@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tributary.functions import ticks
 from tributary.operators import weblog as W
 from tributary.sources import catalog, topics
 from tributary.streaming.sinks import overwrite_partitions, run_available
@@ -38,7 +39,7 @@ def distinct_records(raw_stream: DataFrame, horizon: str = REPLAY_HORIZON) -> Da
 
 def arrival_day(ts_column: str = "arrival_ts"):
     """``yyMMdd`` of the UTC arrival date (for example 260302)."""
-    return F.date_format(F.to_date(F.col(ts_column)), "yyMMdd")
+    return F.date_format(ticks.utc_date(F.col(ts_column)), "yyMMdd")
 
 
 class DayArchive:
