@@ -182,3 +182,18 @@ def test_consumer_resumes_where_it_stopped(spark):
     keys = [(r.log_partition, r.log_offset) for r in consumed.collect()]
     assert len(keys) == len(set(keys)) == len(first) + len(second)
     assert consumed.select("batch_id").distinct().count() > after_first
+
+
+def test_stamp_arrival_is_constant_within_a_batch(spark):
+    from tributary.streaming.sinks import BatchPartitionSink, start
+    folder = tempfile.mkdtemp(prefix="stamp-")
+    home = tempfile.mkdtemp(prefix="stamp-home-")
+    write_part(spark, folder, "weblog_raw", log_rows(10), WEBLOG_RAW)
+    write_part(spark, folder, "weblog_raw", log_rows(10, start_offset=100), WEBLOG_RAW)
+    sink = BatchPartitionSink(f"{home}/stamped")
+    stream = SW.stamp_arrival(read_table_stream(spark, folder, "weblog_raw", max_files_per_trigger=1))
+    run_available(start(stream, sink, f"{home}/cp"))
+    stamped = sink.read(spark, "x int")
+    assert stamped.count() == 22 and stamped.filter(F.col("ingest_ts").isNull()).count() == 0
+    per_batch = stamped.groupBy("batch_id").agg(F.countDistinct("ingest_ts").alias("n")).collect()
+    assert len(per_batch) == 2 and all(r.n == 1 for r in per_batch)
