@@ -109,6 +109,11 @@ def traffic_stats_stream(raw_stream: DataFrame, sink: TrafficStatsSink, checkpoi
     A backlog is best taken in bounded micro-batches (``maxFilesPerTrigger`` on
     a file source, ``maxOffsetsPerTrigger`` on a topic), so each batch caches
     and rewrites only a slice of hours.
+
+    ``replay_horizon`` bounds the deduplication state on arrival time. It must
+    exceed how far the source may deliver records out of arrival order: a
+    record whose arrival time is older than the newest seen minus the horizon
+    is treated as a late copy and dropped. Event-time lateness is not limited.
     """
     deduped = (raw_stream.withWatermark("arrival_ts", replay_horizon)
                .dropDuplicatesWithinWatermark(W.RECORD_KEY))

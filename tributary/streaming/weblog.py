@@ -4,7 +4,8 @@ Every job reads the raw records as a stream and drops replayed copies with
 ``dropDuplicatesWithinWatermark`` on the record key; copies are identical,
 including their arrival time, so a watermark on arrival time bounds the
 deduplication state to the replay horizon. Each sink keeps its own
-checkpoint, so sinks progress and restart independently.
+checkpoint, so sinks progress and restart independently. The horizon must
+exceed how far the source may deliver records out of arrival order.
 """
 
 from __future__ import annotations
