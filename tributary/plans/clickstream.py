@@ -34,8 +34,10 @@ def weblog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weblog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid distinct records with the first rule each breaks."""
-    return W.quarantine(_raw(spark, data_dir))
+    """Invalid distinct records with the first rule each breaks, written to their own table."""
+    path = scratch_path(spark, "weblog-quarantine")
+    W.quarantine(_raw(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def weblog_dedup_replays(spark: SparkSession, data_dir: str) -> DataFrame:
