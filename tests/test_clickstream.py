@@ -4,6 +4,8 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tributary.operators import clickstream as C
@@ -150,3 +152,19 @@ def test_plan_has_one_event_shuffle_and_no_python(spark):
     # events by (session, group); change points by (group, tick); each group's timeline
     assert text.count("Exchange") == 3
     assert "Python" not in text and "BatchEvalPython" not in text
+
+
+EVENTS = st.lists(
+    st.tuples(st.integers(0, 700_000), st.sampled_from(["a", "b", "hot", "hot", "hot"]),
+              st.sampled_from(["/", "/ads", "/adsense/u", "/x/ads"]), st.sampled_from([200, 301, 404, 500])),
+    min_size=1, max_size=60)
+
+
+@settings(max_examples=12, deadline=None)
+@given(EVENTS, st.sampled_from([(1000, 30_000, 60), (1000, 5000, 6), (2000, 8000, 5)]))
+def test_statistics_match_definition_on_generated_events(spark, rows, shape):
+    interval, timeout, span = shape
+    frame = events_frame(spark, rows)
+    replayed = frame.unionByName(frame.limit(3))
+    got = C.traffic_stats(replayed, interval, timeout, dedup_keys=["log_partition", "log_offset"], combine_span=span)
+    assert as_seconds(got) == {t: v for t, v in brute_force(rows, interval, timeout).items()}
