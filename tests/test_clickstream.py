@@ -168,3 +168,17 @@ def test_statistics_match_definition_on_generated_events(spark, rows, shape):
     replayed = frame.unionByName(frame.limit(3))
     got = C.traffic_stats(replayed, interval, timeout, dedup_keys=["log_partition", "log_offset"], combine_span=span)
     assert as_seconds(got) == {t: v for t, v in brute_force(rows, interval, timeout).items()}
+
+
+ARRIVALS = st.lists(
+    st.tuples(st.integers(0, 120_000), st.sampled_from(["a", "b", "c"]), st.sampled_from(["/", "/ads"]),
+              st.sampled_from([200, 404]), st.sampled_from([0, 0, 150, 900, 1500, 31_000, 45_000, -2500])),
+    min_size=1, max_size=40)
+
+
+@settings(max_examples=10, deadline=None)
+@given(ARRIVALS)
+def test_arrival_rules_match_definition_on_generated_events(spark, rows):
+    events = [(ms, s, u, c, max(0, ms + lag)) for ms, s, u, c, lag in rows]
+    got = as_seconds(C.arrival_time_stats(events_frame(spark, events), bucket="20 seconds"))
+    assert got == brute_force_arrival(events)
