@@ -144,8 +144,11 @@ def span_report(found: DataFrame) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
 
-    plain = F.filter("spans", lambda s: s.kind.isin(*KINDS[:3]))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS[:3]]
+    def of(*kinds):
+        return F.filter("spans", lambda s: s.kind.isin(*kinds))
+
+    plain = of(*KINDS[:3])
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]]
     return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 

@@ -213,7 +213,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """Removes every byte covered by a 100-byte string that also starts earlier in the corpus.
 
     Texts are UTF-8 (null: empty) and matches don't cross documents. All strings are judged on the input, not on what is left. Returns doc_id, n_bytes,
-    n_removed, n_spans, kept_sha256 and kept, the remaining bytes, a row per document. Keys are unique and not null.
+    n_removed, n_spans, kept_sha256 (of the remaining bytes) and kept, what remains as text without characters cut in two, a row per document. Keys are unique and not null.
     """
     texts = texts_of(docs, key, text)
     spans = repeated_spans(texts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
@@ -224,11 +224,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             for doc, data, found in zip(*(batch[c].to_pylist() for c in ("doc_id", "data", "spans")), strict=True):
                 removed = merged(found or [])
                 left = cut(data, removed)
-                rows.append((doc, len(data), len(data) - len(left), len(removed), hashlib.sha256(left).hexdigest(), left))
+                rows.append((doc, len(data), len(data) - len(left), len(removed), hashlib.sha256(left).hexdigest(), left.decode(errors="ignore")))
             columns = list(zip(*rows, strict=True)) or [()] * 6
-            kinds = (*[pa.int64()] * 4, pa.string(), pa.binary())
+            kinds = (*[pa.int64()] * 4, pa.string(), pa.string())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     return map_batches(texts.select("doc_id", F.col("text").cast("binary").alias("data")).join(spans, "doc_id", "left"), run,
-                       "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+                       "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
