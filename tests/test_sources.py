@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tributary.sources import jdbc, paths, tables
+from tributary.sources import files, jdbc, paths, tables
 
 
 def test_append_with_ids_keeps_ids_unique_across_runs(spark, tmp_path):
@@ -41,3 +41,14 @@ def test_paths(spark, tmp_path):
     assert paths.is_directory(spark, str(tmp_path / "a"))
     assert [p.rsplit("/", 1)[1] for p in paths.list_files(spark, str(tmp_path / "a"))] == ["part-0.txt"]
     assert [p.rsplit("/", 1)[1] for p in paths.glob(spark, str(tmp_path / "a" / "hour=*"))] == ["hour=1"]
+
+
+def test_delimited_files_keep_every_value(spark, tmp_path):
+    """Spaces, tabs, quotes, line breaks, empty strings, nulls and a text that other tools use for null."""
+    values = [" a ", "a\t", "\ta", 'say "x", y', "two\nlines", "two\r\nlines", "", None, "\\N", "\\", "a,b", "null"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, value string")
+    for sep in (",", "\t"):
+        path = str(tmp_path / f"sep{ord(sep)}")
+        files.write_delimited(df, path, sep, header=sep == ",")
+        back = files.read_delimited(spark, path, df.schema, sep, header=sep == ",")
+        assert [r.value for r in back.orderBy("id").collect()] == values

@@ -197,3 +197,21 @@ def test_stamp_arrival_is_constant_within_a_batch(spark):
     assert stamped.count() == 22 and stamped.filter(F.col("ingest_ts").isNull()).count() == 0
     per_batch = stamped.groupBy("batch_id").agg(F.countDistinct("ingest_ts").alias("n")).collect()
     assert len(per_batch) == 2 and all(r.n == 1 for r in per_batch)
+
+
+def test_records_delivered_out_of_arrival_order_all_count(spark):
+    """Each part holds older and newer records than the last, and the oldest half comes after a restart."""
+    folder, home = tempfile.mkdtemp(prefix="disorder-"), tempfile.mkdtemp(prefix="disorder-home-")
+    rows = [(r[0], r[1], r[2] + dt.timedelta(hours=(i * 7) % 20), r[3]) for i, r in enumerate(log_rows(80))]
+    old, new = sorted(rows, key=lambda r: r[2])[:40], sorted(rows, key=lambda r: r[2])[40:]
+    sink = S.TrafficStatsSink(home)
+    for parts in ((new[::2], new[1::2]), (old[::2], old[1::2] + new[:9])):
+        for part in parts:
+            write_part(spark, folder, "weblog_raw", part, WEBLOG_RAW)
+        stream = read_table_stream(spark, folder, "weblog_raw", max_files_per_trigger=1)
+        run_available(S.traffic_stats_stream(stream, sink, f"{home}/checkpoint"))
+        archive = SW.archive_by_day(read_table_stream(spark, folder, "weblog_raw", max_files_per_trigger=1), f"{home}/days")
+    batch = C.traffic_stats(W.parse_weblog(read_table(spark, folder, "weblog_raw")))
+    assert stats_of(sink.read_stats(spark)) == stats_of(batch)
+    archived = [(r.log_partition, r.log_offset) for r in archive.read_manifest(spark).collect()]
+    assert sorted(archived) == sorted({(r[1], r[0]) for r in rows})

@@ -36,9 +36,13 @@ def test_token_classes(spark):
     df = lines(spark, ["'dog' 'cat' dog cat !!", "café", "dog dog cat"])
     row = X.token_classes(df).first()
     assert (row.plain, row.special) == (5, 4)
-    counts, observation = X.word_count_with_counters(lines(spark, ["'dog' 'cat' dog cat !!"]))
-    assert counts.agg(F.sum("count")).first()[0] == 5
-    assert observation.get == {"plain": 2, "special": 3}
+    assert X.class_totals(X.word_count(df)).first() == row
+    assert tuple(X.class_totals(X.word_count(lines(spark, ["", " "]))).first()) == (0, 0)
+
+
+def test_words_are_lowered_character_by_character(spark):
+    got = {r.word: r["count"] for r in X.word_count(lines(spark, ["ΟΔΟΣ οδοσ İ i"])).collect()}
+    assert got == {"οδοσ": 2, "i": 2}
 
 
 def test_space_counts_law(spark):

@@ -25,10 +25,15 @@ SPECIAL_CHAR = "[^A-Za-z0-9]"
 MODES = ("whitespace", "space", "space_nonempty", "space_trim_end")
 
 
+def lower_each(text: Column) -> Column:
+    """Lower case character by character: a final capital sigma becomes an ordinary one, and a dotted capital i a plain i."""
+    return F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i"))
+
+
 def tokenize(line: Column, mode: str = "whitespace") -> Column:
     """An array of tokens of ``line`` under ``mode``."""
     if mode == "whitespace":
-        return F.filter(F.split(F.lower(line), WHITESPACE, -1), lambda t: t != "")
+        return F.filter(F.split(lower_each(line), WHITESPACE, -1), lambda t: t != "")
     if mode == "space":
         return F.split(line, " ", -1)
     if mode == "space_nonempty":

@@ -34,7 +34,7 @@ two small ones of per-tick change points):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions import ticks
@@ -236,22 +236,27 @@ def arrival_time_stats(events: DataFrame, interval: str | int = "1 second", time
     copies (``dedup_keys``) are dropped and the next arrival found by a
     window inside that stage, which bounds the work of a hot session per
     task; a small window over each session's bucket starts handles the step
-    into the next bucket. The arrival bounds are observed during the main
-    aggregation, which is checkpointed, so no extra pass finds them.
+    into the next bucket. The arrival bounds are found first: no event counts
+    beyond the last tick, however far ahead its own time is.
     """
     interval_ms, timeout_ms = ticks.parse_duration_ms(interval), ticks.parse_duration_ms(timeout)
     bucket_ms = ticks.parse_duration_ms(bucket)
     _check(interval_ms, timeout_ms)
     interval_us, timeout_us = interval_ms * 1000, timeout_ms * 1000
     keys = dedup_keys or ["log_partition", "log_offset"]
-    bounds = Observation("arrival_bounds")
+    spark = events.sparkSession
+    lo, hi = events.agg(F.min(F.unix_micros("arrival_ts")), F.max(F.unix_micros("arrival_ts"))).first()
+    if lo is None:
+        return spark.createDataFrame([], "ts timestamp, active_session bigint, ads_per_second bigint, "
+                                         "request_per_second bigint, error_per_second bigint")
+    first_tick = lo // interval_us + 1
+    last_tick = hi // interval_us + 1 + timeout_ms // interval_ms
     ev = (events.select(
         "session_id", *keys,
         is_ad_request(F.col("url"), prefix).cast("long").alias("ads"),
         is_error(F.col("response_code"), min_code).cast("long").alias("errors"),
         F.unix_micros("arrival_ts").alias("a_us"), F.unix_micros("ts").alias("t_us"))
         .withColumn("_bucket", ticks.floor_div(F.col("a_us"), bucket_ms * 1000))
-        .observe(bounds, F.min("a_us").alias("lo"), F.max("a_us").alias("hi"))
         .repartition("session_id", "_bucket"))
     if dedup_keys:
         ev = (ev.groupBy("session_id", "_bucket", *dedup_keys)
@@ -268,7 +273,8 @@ def arrival_time_stats(events: DataFrame, interval: str | int = "1 second", time
                  (ticks.floor_div(F.col("a_us"), interval_us) + 1).alias("_lo"),
                  ticks.floor_div(F.least(F.coalesce(F.col("_next_a"), F.col("_next_bucket_a"),
                                                     F.col("t_us") + timeout_us),
-                                         F.col("t_us") + timeout_us), interval_us).alias("_hi")))
+                                         F.col("t_us") + timeout_us, F.lit((last_tick + 1) * interval_us - 1)),
+                                 interval_us).alias("_hi")))
     zero = F.lit(0).cast("long")
     active = (spans.filter(F.col("_lo") <= F.col("_hi"))
               .select(F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_t"))
@@ -282,13 +288,6 @@ def arrival_time_stats(events: DataFrame, interval: str | int = "1 second", time
         F.sum("requests").alias("request_per_second"), F.sum("errors").alias("error_per_second"))
         .checkpoint())
 
-    spark = events.sparkSession
-    lo, hi = bounds.get.get("lo"), bounds.get.get("hi")
-    if lo is None:
-        return spark.createDataFrame([], "ts timestamp, active_session bigint, ads_per_second bigint, "
-                                         "request_per_second bigint, error_per_second bigint")
-    first_tick = lo // interval_us + 1
-    last_tick = hi // interval_us + 1 + timeout_ms // interval_ms
     spine = spark.range(first_tick, last_tick + 1).select(F.col("id").alias("_t"))
     filled = spine.join(per_tick.filter(F.col("_t") <= last_tick), "_t", "left")
     return filled.select(ticks.millis_to_ts(F.col("_t") * interval_ms).alias("ts"),

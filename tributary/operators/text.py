@@ -7,7 +7,7 @@ task, not one per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.tokens import is_special, tokenize
@@ -24,27 +24,20 @@ def word_count(lines: DataFrame, column: str = "line", mode: str = "whitespace")
     return tokens(lines, column, mode).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def token_class_totals() -> list[Column]:
-    """Aggregates over a ``word`` column: plain and special occurrences."""
-    special = is_special(F.col("word"))
-    return [F.count_if(~special).alias("plain"), F.count_if(special).alias("special")]
-
-
 def token_classes(lines: DataFrame, column: str = "line") -> DataFrame:
     """One row: occurrences of plain tokens and of special ones."""
-    return tokens(lines, column).agg(*token_class_totals())
+    special = is_special(F.col("word"))
+    return tokens(lines, column).agg(F.count_if(~special).alias("plain"), F.count_if(special).alias("special"))
 
 
-def word_count_with_counters(lines: DataFrame, column: str = "line",
-                             name: str = "token_classes") -> tuple[DataFrame, Observation]:
-    """Word counts plus plain and special totals gathered as job metrics.
+def class_totals(counts: DataFrame) -> DataFrame:
+    """What :func:`token_classes` gives, from word counts; zeros if there are none."""
+    special = is_special(F.col("word"))
 
-    The totals ride along the counting job (``DataFrame.observe``), like
-    counters of a map phase; read them from the observation after an action.
-    """
-    observation = Observation(name)
-    words = tokens(lines, column).observe(observation, *token_class_totals())
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count")), observation
+    def total(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("count"))), F.lit(0)).cast("long")
+
+    return counts.agg(total(~special).alias("plain"), total(special).alias("special"))
 
 
 def sort_counts(counts: DataFrame, descending: bool = False) -> DataFrame:

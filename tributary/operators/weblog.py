@@ -94,27 +94,28 @@ def parse_weblog(raw: DataFrame, on_error: str = "drop", dedup: bool = True) ->
 
     ``on_error``: ``"drop"`` leaves invalid records out, ``"keep"`` keeps them
     with null fields and their ``reason``, ``"fail"`` makes the job fail on the
-    first invalid record.
+    first invalid record. Lines are parsed before copies are removed, so the
+    shuffle moves only the rows and columns that are asked for.
     """
-    records = dedup_records(raw) if dedup else raw
-    classified = classify_records(records)
+    once = dedup_records if dedup else lambda events: events
+    classified = classify_records(raw)
     if on_error == "drop":
-        return valid_events(classified)
+        return once(valid_events(classified))
     if on_error == "keep":
-        return classified.select(*EVENT_COLUMNS, "reason")
+        return once(classified.select(*EVENT_COLUMNS, "reason"))
     if on_error == "fail":
         failure = F.raise_error(F.concat(F.lit("invalid log record: "), F.col("reason"),
                                          F.lit(" at partition "), F.col("log_partition").cast("string"),
                                          F.lit(" offset "), F.col("log_offset").cast("string")))
         checked = F.when(F.col("reason").isNotNull(), failure).otherwise(F.col("ts"))
-        return classified.withColumn("ts", checked).select(*EVENT_COLUMNS)
+        return once(classified.withColumn("ts", checked).select(*EVENT_COLUMNS))
     raise ValueError(f"on_error must be drop, keep or fail, not {on_error!r}")
 
 
 def quarantine(raw: DataFrame, dedup: bool = True) -> DataFrame:
     """Every distinct invalid record with the first rule it breaks."""
-    records = dedup_records(raw) if dedup else raw
-    return invalid_records(classify_records(records))
+    invalid = invalid_records(classify_records(raw))
+    return dedup_records(invalid) if dedup else invalid
 
 
 def is_ad_request(url: Column, prefix: str = "/ads") -> Column:

@@ -47,16 +47,14 @@ def write_movies_csv(titles: DataFrame, path: str, single_file: bool = False) ->
     and trailing spaces are kept (Spark trims them on write by default).
     """
     out = titles.select(F.col("movie_id").cast("string").alias("movieId"), "title", "genres")
-    (files.one_file(out, single_file).write.option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    files.write_delimited(out, path, ",", single_file, header=True)
 
 
 def write_ratings_csv(ratings: DataFrame, path: str) -> None:
     """Ratings as CSV with a ``userId,movieId,rating,timestamp`` header."""
-    (ratings.select(F.col("user_id").alias("userId"), F.col("movie_id").alias("movieId"), "rating",
-                    F.col("rated_at").alias("timestamp"))
-     .write.option("header", True).csv(path))
+    out = ratings.select(F.col("user_id").alias("userId"), F.col("movie_id").alias("movieId"), "rating",
+                         F.col("rated_at").alias("timestamp"))
+    files.write_delimited(out, path, ",", header=True)
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -129,16 +127,13 @@ def export_matching(df: DataFrame, column: str, text: str, order: str, path: str
     numbered and saved as quoted CSV lines in that order."""
     kept = with_position(df.filter(F.col(column).contains(text)), [F.col(order).desc()])
     ordered = kept.select("position", *df.columns).orderBy("position")
-    (files.one_file(ordered, single_file).write.option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    files.write_delimited(ordered, path, ",", single_file)
     return kept.select("position", *df.columns)
 
 
 def movie_romance_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Romance movies, highest id first, saved as part files and as one single file."""
+    """Romance movies, highest id first, saved as text files."""
     titles = _titles(spark, data_dir)
-    export_matching(titles, "genres", "Romance", "movie_id", scratch_path(spark, "romance-movies-single"),
-                    single_file=True)
     return export_matching(titles, "genres", "Romance", "movie_id", scratch_path(spark, "romance-movies"))
 
 

@@ -12,8 +12,6 @@ from tributary.session import scratch_path
 from tributary.sources import files
 from tributary.sources.parquet import EMPLOYEES, read_table
 
-# Written in place of a null field so that it differs from every real value, including "".
-NULL_MARKER = "\\N"
 
 
 def _employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,24 +62,20 @@ def employee_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_staff_text(staff: DataFrame, path: str, single_file: bool = False) -> None:
-    """Tab-separated lines of the seven columns, nulls written as :data:`NULL_MARKER`."""
-    (files.one_file(staff, single_file).write.option("sep", "\t").option("escape", '"')
-     .option("nullValue", NULL_MARKER)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("dateFormat", "yyyy-MM-dd").csv(path))
+    """Tab-separated lines of the seven columns, a null as nothing and an empty string as two quotes."""
+    files.write_delimited(staff, path, "\t", single_file)
 
 
 def read_staff_text(spark: SparkSession, path: str) -> DataFrame:
     """Staff rows from tab-separated files written by :func:`write_staff_text`."""
-    return files.read_delimited(spark, path, EMPLOYEES, "\t", null_value=NULL_MARKER)
+    return files.read_delimited(spark, path, EMPLOYEES, "\t")
 
 
 def employees_delimited_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff file as tab-separated text (and as one single file), read back."""
+    """The staff file as tab-separated text, read back."""
     staff = _employees(spark, data_dir)
     path = scratch_path(spark, "employees-tsv")
     write_staff_text(staff, path)
-    write_staff_text(staff, scratch_path(spark, "employees-tsv-single"), single_file=True)
     return read_staff_text(spark, path)
 
 

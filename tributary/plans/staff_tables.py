@@ -23,9 +23,8 @@ EXPORT_COLUMNS = ["emp_no", "birth_date", "first_name", "last_name", "gender", "
 GENDERS = ("M", "F")
 FIRST_NAME_MAX, LAST_NAME_MAX = 14, 16
 SPLIT_TASKS = 4
-# CSV options of tables over staff files: quoted fields, and names keep their spaces on write.
-STAFF_CSV_OPTIONS = {"sep": ",", "escape": '"', "ignoreLeadingWhiteSpace": "false",
-                     "ignoreTrailingWhiteSpace": "false"}
+# Options of catalog tables over comma-delimited staff files.
+STAFF_CSV_OPTIONS = {"sep": ","} | files.READ_OPTIONS
 
 IMPORT_QUERY = "SELECT emp_no, birth_date, first_name, last_name, gender, hire_date FROM {table}"
 
@@ -52,8 +51,7 @@ def _as_database_table(spark: SparkSession, data_dir: str) -> str:
 def land_delimited(df: DataFrame, path: str) -> DataFrame:
     """Writes comma-delimited files to a new folder and reads them back with the frame's schema."""
     spark = df.sparkSession
-    (df.write.option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+    files.write_delimited(df, path, ",")
     return files.read_delimited(spark, path, df.schema, ",")
 
 

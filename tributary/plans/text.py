@@ -46,14 +46,13 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_with_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts saved as text; plain and special token totals are job metrics.
 
-    The totals are gathered while counting (no second pass), logged, and
-    saved as one JSON record beside the counts, in ``<output>-metrics``.
+    The totals are added up from the saved counts, logged, and saved as one
+    JSON record beside them, in ``<output>-metrics``.
     """
     out = scratch_path(spark, "word-count-counters")
-    counts, observation = X.word_count_with_counters(_lines(spark, data_dir))
-    write_word_counts(counts, out)
-    totals = observation.get
-    log.info("token classes: plain=%s special=%s", totals.get("plain"), totals.get("special"))
+    write_word_counts(X.word_count(_lines(spark, data_dir)), out)
+    totals = X.class_totals(read_word_counts(spark, out)).first()
+    log.info("token classes: plain=%s special=%s", totals.plain, totals.special)
     spark.createDataFrame([totals]).coalesce(1).write.json(f"{out}-metrics")
     return read_word_counts(spark, out)
 

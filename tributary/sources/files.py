@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: How delimited fields are written and read: quoted where needed, so that separators, quotes and line breaks stay; spaces
+#: kept; an empty string quoted, which tells it from a null, of which nothing is written.
+FIELD_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: A line break may stand in a field, so a file is read by one task; writers therefore start a new file after so many rows.
+#: While reading, a field of which nothing is written passes as U+FFFF, which is no character and so differs from any value.
+READ_OPTIONS = FIELD_OPTIONS | {"multiLine": "true", "nullValue": "\uffff"}
+WRITE_OPTIONS = FIELD_OPTIONS | {"maxRecordsPerFile": "1000000"}
+
+
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """One row per text line, column ``value``."""
     return spark.read.text(list(paths))
@@ -21,7 +30,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
                    header: bool = False, null_value: str | None = None) -> DataFrame:
     """Positional delimited records typed by ``schema``; fields are quoted CSV-style."""
     reader = (spark.read.schema(schema).option("sep", sep).option("header", header)
-              .option("escape", '"').option("mode", "FAILFAST"))
+              .options(**READ_OPTIONS).option("mode", "FAILFAST"))
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     return reader.csv(path)
@@ -29,7 +38,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """CSV with a header line; declared types, or inferred ones at the cost of an extra scan."""
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = spark.read.option("header", True).options(**READ_OPTIONS)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -55,13 +64,13 @@ def one_file(df: DataFrame, single_file: bool) -> DataFrame:
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", single_file: bool = False,
                     null_value: str | None = None, header: bool = False, mode: str = "errorifexists") -> None:
-    """Delimited text; fields holding the separator, quotes or newlines are quoted.
+    """Delimited text that :func:`read_delimited` reads back unchanged.
 
     Rows keep the frame's order: an ``orderBy`` upstream yields part files in
     key order, and ``single_file`` keeps that order within one file.
     """
     writer = (one_file(df, single_file).write.mode(mode).option("sep", sep).option("header", header)
-              .option("escape", '"'))
+              .options(**WRITE_OPTIONS))
     if null_value is not None:
         writer = writer.option("nullValue", null_value)
     writer.csv(path)

@@ -3,8 +3,7 @@
 The stats table is keyed by tick and partitioned by epoch hour. Each
 micro-batch
 
-1. drops replayed copies of records (state bounded by a replay horizon on
-   arrival time, since copies are identical rows with the same arrival time);
+1. drops replayed copies of records, whenever they were first delivered;
 2. quarantines invalid lines into their own table;
 3. reduces its valid events to (session, second) rows and appends them to a
    ``session_buckets`` table partitioned by (hour, batch_id);
@@ -32,6 +31,7 @@ from tributary.operators import clickstream as C
 from tributary.operators import weblog as W
 from tributary.sources import jdbc, paths
 from tributary.streaming.sinks import overwrite_partitions
+from tributary.streaming.weblog import distinct_records
 
 HOUR_MS = 3_600_000
 
@@ -69,7 +69,7 @@ class TrafficStatsSink:
             buckets = (C.session_buckets(W.valid_events(classified), self.interval_ms)
                        .withColumn("hour", F.floor(F.col("bucket") / self.partition_ms))
                        .withColumn("batch_id", F.lit(batch_id)))
-            overwrite_partitions(buckets.repartition("hour"), self.buckets_path, "hour", "batch_id")
+            overwrite_partitions(buckets.repartition("hour", F.pmod(F.xxhash64("session_id"), F.lit(8))), self.buckets_path, "hour", "batch_id")
             written = paths.glob(spark, f"{self.buckets_path}/hour=*/batch_id={batch_id}")
             hours = {int(p.rsplit("/hour=", 1)[1].split("/", 1)[0]) for p in written}
             # ticks of an hour's intervals end in that hour or, within the timeout, the next one
@@ -103,21 +103,15 @@ class TrafficStatsSink:
 
 
 def traffic_stats_stream(raw_stream: DataFrame, sink: TrafficStatsSink, checkpoint: str,
-                         replay_horizon: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None) -> StreamingQuery:
     """Starts the stats job; ``trigger`` defaults to processing everything available.
 
     A backlog is best taken in bounded micro-batches (``maxFilesPerTrigger`` on
     a file source, ``maxOffsetsPerTrigger`` on a topic), so each batch caches
-    and rewrites only a slice of hours.
-
-    ``replay_horizon`` bounds the deduplication state on arrival time. It must
-    exceed how far the source may deliver records out of arrival order: a
-    record whose arrival time is older than the newest seen minus the horizon
-    is treated as a late copy and dropped. Event-time lateness is not limited.
+    and rewrites only a slice of hours. Neither the order of delivery nor
+    lateness is limited.
     """
-    deduped = (raw_stream.withWatermark("arrival_ts", replay_horizon)
-               .dropDuplicatesWithinWatermark(W.RECORD_KEY))
-    writer = deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = distinct_records(raw_stream).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 

@@ -1,11 +1,11 @@
 """Streaming jobs over the raw log topic: archiving, fan-out, relays, typed inserts.
 
-Every job reads the raw records as a stream and drops replayed copies with
-``dropDuplicatesWithinWatermark`` on the record key; copies are identical,
-including their arrival time, so a watermark on arrival time bounds the
-deduplication state to the replay horizon. Each sink keeps its own
-checkpoint, so sinks progress and restart independently. The horizon must
-exceed how far the source may deliver records out of arrival order.
+Every job reads the raw records as a stream and drops replayed copies by
+their record key, however late or out of order they are delivered. The state
+that this takes is one key (partition and offset) for each record, kept in
+the checkpoint and, in sessions from :mod:`tributary.session`, on the
+executors' disks instead of in memory. Each sink keeps its own checkpoint,
+so sinks progress and restart independently.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from tributary.operators import weblog as W
 from tributary.sources import catalog, topics
 from tributary.streaming.sinks import overwrite_partitions, run_available
 
-REPLAY_HORIZON = "1 hour"
 ROLL_RECORDS = 10_000
 ROLL_INTERVAL = "600 seconds"
 
@@ -33,9 +32,9 @@ def stamp_arrival(stream: DataFrame, column: str = "ingest_ts") -> DataFrame:
     return stream.withColumn(column, F.current_timestamp())
 
 
-def distinct_records(raw_stream: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
-    return (raw_stream.withWatermark("arrival_ts", horizon)
-            .dropDuplicatesWithinWatermark(W.RECORD_KEY))
+def distinct_records(raw_stream: DataFrame) -> DataFrame:
+    """Each topic record once, over all batches and restarts of a job."""
+    return raw_stream.dropDuplicates(W.RECORD_KEY)
 
 
 def arrival_day(ts_column: str = "arrival_ts"):
