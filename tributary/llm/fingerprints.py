@@ -30,7 +30,8 @@ def _anchors(text: Column, made: Callable[[Column, Column], Column]) -> Column:
         runs = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.when(
             F.get(words, i + 1) >= F.least(F.get(words, i), F.get(words, i + 2)),
             made(i, F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))))
-        return F.when(F.size(words) >= 3, F.array_compact(runs)).otherwise(F.array(made(F.lit(0), F.xxhash64(words))))
+        # of two neighbouring runs one is chosen, so four words always have an anchor
+        return F.when(F.size(words) >= 4, F.array_compact(runs)).otherwise(F.array(made(F.lit(0), F.xxhash64(words))))
 
     return F.get(F.transform(F.array(_words(text)), chosen), 0)
 
