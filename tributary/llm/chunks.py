@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from tributary.llm.batches import plain, ragged, row_slices, utf8
+from tributary.llm.batches import SLICE_BYTES, plain, ragged, row_slices, utf8
 
 #: How byte-level BPE vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,18 +34,25 @@ def pieces(text: str) -> list[str]:
 class ChunkEncoder:
     """Turns texts into token ids with ``encode``, a function from chunks to their ids.
 
-    Ids of at most ``remembered`` chunks are kept between calls; beyond that all are
-    forgotten, which costs time but changes no result.
+    Ids of chunks are kept between calls. Beyond ``remembered`` chunks a new generation begins, and those not met
+    again in it are forgotten, which costs time but changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], remembered: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], remembered: int = 500_000):
         self.encode_new, self.remembered = encode, remembered
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, chunks: list[str]) -> list[bytes]:
         if len(self.known) > self.remembered:
-            self.known.clear()
-        new = list(dict.fromkeys(c for c in chunks if c not in self.known))
+            self.older, self.known = self.known, {}
+        new = []
+        for chunk in dict.fromkeys(c for c in chunks if c not in self.known):
+            ids = self.older.get(chunk)
+            if ids is None:
+                new.append(chunk)
+            else:
+                self.known[chunk] = ids
         self.known.update(zip(new, (np.asarray(x, np.uint32).tobytes() for x in self.encode_new(new)), strict=True))
         return [self.known[c] for c in chunks]
 
@@ -53,12 +60,13 @@ class ChunkEncoder:
         """The ids of each text (without nulls), in order."""
         texts = plain(texts).cast(pa.large_string())
         sizes = np.diff(utf8(texts)[1])
-        for start, stop in row_slices(sizes):
+        for start, stop in row_slices(sizes, 4 * SLICE_BYTES):
             yield from self._encode_slice(texts.slice(start, stop - start))
 
     def _encode_slice(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        odd = np.flatnonzero(pc.match_substring_regex(texts, _IN_RUN).to_numpy(zero_copy_only=False))
-        split = pc.split_pattern(pc.if_else(pc.match_substring_regex(texts, _IN_RUN), "", texts), " ")
+        in_run = pc.match_substring_regex(texts, _IN_RUN)
+        odd = np.flatnonzero(in_run.to_numpy(zero_copy_only=False))
+        split = pc.split_pattern(pc.if_else(in_run, "", texts), " ")
         ends = split.offsets.to_numpy() - split.offsets[0].as_py()
         coded = split.flatten().dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
