@@ -38,7 +38,7 @@ class ChunkEncoder:
     again in it are forgotten, which costs time but changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], remembered: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], remembered: int = 300_000):
         self.encode_new, self.remembered = encode, remembered
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
