@@ -11,7 +11,7 @@ import pandas as pd
 from decimal import Decimal
 
 TABLES = ["weblog_raw", "movie_titles", "movie_ratings", "employees", "departments", "profile_cells",
-          "price_quotes", "text_lines", "customer", "nation"]
+          "price_quotes", "text_lines", "customer", "nation", "supplier", "orders", "lineitem"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

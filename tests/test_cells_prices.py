@@ -4,6 +4,7 @@ import datetime as dt
 
 from tributary.operators import cells as C
 from tributary.operators import prices as P
+from tributary.plans import cells as CP
 from tributary.plans import prices as PP
 from tributary.sources.parquet import PRICE_QUOTES, PROFILE_CELLS
 
@@ -65,3 +66,14 @@ def test_upsert_is_idempotent_and_split_invariant(spark, tmp_path):
     a = sorted((r.ts, r.usd_price) for r in spark.read.parquet(whole).collect())
     b = sorted((r.ts, r.usd_price) for r in spark.read.parquet(split).collect())
     assert a == b and [p for _, p in a] == [19002.0, 20000.0]
+
+
+def test_later_puts_rewrite_only_their_part_of_the_store(spark, tmp_path):
+    store = tmp_path / "cells"
+    CP.apply_puts(spark, str(store), cells(spark, [(f"r{k}", "cf", "a", "old", 1) for k in range(40)]))
+    before = {str(f) for f in store.glob("part=*/*.parquet")}
+    report = CP.merge_report(spark, str(store), cells(spark, [("r3", "cf", "a", "new", 2), ("r3", "cf", "a", "new", 2)]))
+    assert [tuple(r) for r in report.collect()] == [("r3", "cf", "a", "old", 1, "new", 2)]
+    after = {str(f) for f in store.glob("part=*/*.parquet")}
+    assert len(before - after) == len(after - before) == 1
+    assert spark.read.parquet(str(store)).count() == 40

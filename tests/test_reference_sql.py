@@ -6,13 +6,20 @@ import pytest
 
 from tests.oracle import assert_same_bag
 from tributary.plans import cells, clickstream, customers, movies, prices, staff, staff_tables, text, weblog_sql
-from tributary.plans import weblog_streams
+from tributary.plans import clickstream_reports, weblog_archive, weblog_streams
 
 CASES = [
     (cells.cells_put_latest, cells.CELLS_PUT_LATEST_SQL),
     (cells.cells_get_rows, cells.CELLS_GET_ROWS_SQL),
     (cells.cells_get_columns, cells.CELLS_GET_COLUMNS_SQL),
     (cells.cells_scan_rows, cells.CELLS_SCAN_ROWS_SQL),
+    (cells.cells_merge_puts, cells.CELLS_MERGE_PUTS_SQL),
+    (clickstream_reports.clickstream_visits, clickstream_reports.CLICKSTREAM_VISITS_SQL),
+    (clickstream_reports.page_response_report, clickstream_reports.PAGE_RESPONSE_REPORT_SQL),
+    (clickstream_reports.clickstream_late_corrections, clickstream_reports.LATE_CORRECTIONS_SQL),
+    (clickstream_reports.weblog_quarantine_stream, weblog_sql.WEBLOG_QUARANTINE_SQL),
+    (clickstream_reports.clickstream_stats_mysql_load, clickstream_reports.STATS_MYSQL_LOAD_SQL),
+    (weblog_archive.weblog_archive_manifest, weblog_archive.ARCHIVE_MANIFEST_SQL),
     (clickstream.weblog_parse, weblog_sql.WEBLOG_EVENTS_SQL),
     (clickstream.weblog_quarantine, weblog_sql.WEBLOG_QUARANTINE_SQL),
     (clickstream.weblog_dedup_replays, weblog_sql.WEBLOG_DISTINCT_RECORDS_SQL),

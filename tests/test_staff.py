@@ -78,7 +78,8 @@ def test_range_predicates_cover_every_key_once(spark):
 def test_merge_statement_dialects():
     ansi = jdbc.merge_statement("t", "s", ["id"], ["id", "v"])
     assert ansi.startswith("MERGE INTO t t USING s s ON t.id = s.id") and "UPDATE SET v = s.v" in ansi
-    assert "ON DUPLICATE KEY UPDATE v = VALUES(v)" in jdbc.merge_statement("t", "s", ["id"], ["id", "v"], "mysql")
+    assert jdbc.merge_statement("t", "s", ["id"], ["id", "v"], "mysql") == "REPLACE INTO t (id, v) SELECT id, v FROM s"
+    assert [jdbc.dialect_of(f"jdbc:{d}://db/x") for d in ("mysql", "mariadb", "postgresql")] == ["mysql", "mysql", "ansi"]
 
 
 def test_delimited_export_keeps_nulls_and_spaces(spark, tmp_path):

@@ -7,25 +7,33 @@ from pyspark.sql import functions as F
 
 from tributary.operators import cells as C
 from tributary.session import scratch_path
-from tributary.sources import paths
+from tributary.sources import tables
 from tributary.sources.parquet import PROFILE_CELLS, read_table
 
 # The rows a get asks for: row keys ending in this digit.
 REQUESTED_KEY_SUFFIX = "7"
 # The column a restricted get asks for.
 REQUESTED_FAMILY, REQUESTED_QUALIFIER = "pref", "lang"
+# Parts of a stored cell table.
+STORE_PARTS = 64
+# Puts from this version on (2026-02-01 UTC, in milliseconds) are the later batch.
+LATER_VERSION = 1_769_904_000_000
 
 
 def apply_puts(spark: SparkSession, store_path: str, puts: DataFrame) -> DataFrame:
-    """Merges ``puts`` into the cell table at ``store_path`` (created when absent)
-    and returns the new current state, written as a fresh snapshot."""
-    if paths.exists(spark, store_path):
-        # the new state reads the table it replaces, so its lineage is cut first
-        state = C.put_cells(spark.read.parquet(store_path), puts).checkpoint()
-    else:
-        state = C.put_cells(spark.createDataFrame([], PROFILE_CELLS), puts)
-    state.write.mode("overwrite").parquet(store_path)
-    return spark.read.parquet(store_path)
+    """Merges ``puts`` into the cell table at ``store_path`` (created when absent) and returns its cells.
+
+    Cells are stored by a hash of their key; only the parts that hold a put cell are written anew.
+    """
+    part = F.pmod(F.xxhash64(*C.CELL_KEY), F.lit(STORE_PARTS)).cast("int")
+    return tables.upsert(spark, store_path, puts.select(*C.CELL_COLUMNS), C.CELL_KEY, ["version", "value"], "part", part).select(*C.CELL_COLUMNS)
+
+
+def merge_report(spark: SparkSession, store_path: str, puts: DataFrame) -> DataFrame:
+    """Merges ``puts`` into the stored cells and returns every cell put, with its value and version before and after."""
+    stored = spark.read.parquet(store_path).select(*C.CELL_KEY, F.col("value").alias("old_value"), F.col("version").alias("old_version"))
+    before = puts.select(*C.CELL_KEY).distinct().join(stored, C.CELL_KEY, "left").checkpoint()
+    return before.join(apply_puts(spark, store_path, puts), C.CELL_KEY)
 
 
 def current_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +46,13 @@ def cells_put_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_puts(spark, scratch_path(spark, "profile-cells"), read_table(spark, data_dir, "profile_cells"))
 
 
+def cells_merge_puts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the earlier puts, merges the later ones, and returns every cell that these wrote."""
+    puts, path = read_table(spark, data_dir, "profile_cells"), scratch_path(spark, "merged-cells")
+    apply_puts(spark, path, puts.filter(F.col("version") < LATER_VERSION))
+    return merge_report(spark, path, puts.filter(F.col("version") >= LATER_VERSION))
+
+
 def _requested_keys():
     return F.col("row_key").endswith(REQUESTED_KEY_SUFFIX)
 
@@ -79,3 +94,10 @@ CELLS_SCAN_ROWS_SQL = "WITH " + CURRENT_CELLS_CTE + """
 SELECT row_key, map_from_entries(list((family || ':' || qualifier, value))) AS cells,
        row_number() OVER (ORDER BY row_key COLLATE "C") AS position
 FROM current GROUP BY row_key"""
+
+CELLS_MERGE_PUTS_SQL = """
+SELECT row_key, family, qualifier,
+       arg_max(value, (version, value COLLATE "C")) FILTER (version < 1769904000000) AS old_value,
+       max(version) FILTER (version < 1769904000000) AS old_version,
+       arg_max(value, (version, value COLLATE "C")) AS value, max(version) AS version
+FROM profile_cells GROUP BY row_key, family, qualifier HAVING max(version) >= 1769904000000"""

@@ -99,18 +99,19 @@ def active_sessions_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_stats_batch(spark, data_dir).select("ts", "active_session")
 
 
-def clickstream_traffic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship: the log stream upserted into a stats table keyed by second.
-
-    Runs the streaming job over everything available, then returns the stats
-    table it maintains.
-    """
+def live_traffic_stats(spark: SparkSession, data_dir: str) -> S.TrafficStatsSink:
+    """Runs the streaming job over everything available; its sink reads the tables it keeps."""
     use_utc(spark)
     home = scratch_path(spark, "traffic-stats")
     stream = read_table_stream(spark, data_dir, "weblog_raw")
     sink = S.TrafficStatsSink(home)
     run_available(S.traffic_stats_stream(stream, sink, f"{home}/checkpoint"))
-    return sink.read_stats(spark)
+    return sink
+
+
+def clickstream_traffic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagship: the log stream upserted into a stats table keyed by second."""
+    return live_traffic_stats(spark, data_dir).read_stats(spark)
 
 
 def clickstream_stats_filled(spark: SparkSession, data_dir: str) -> DataFrame:

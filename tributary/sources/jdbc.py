@@ -89,12 +89,20 @@ def export_table(df: DataFrame, url: str, table: str, properties: dict[str, str]
     writer.mode(mode).save()
 
 
+def dialect_of(url: str) -> str:
+    """``mysql`` for databases that replace rows by key instead of merging, else ``ansi``."""
+    return "mysql" if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else "ansi"
+
+
+def replace_into(table: str, columns: list[str]) -> str:
+    """The start of MySQL's statement that puts whole rows in place of those with the same key."""
+    return f"REPLACE INTO {table} ({', '.join(columns)})"
+
+
 def merge_statement(table: str, staging: str, keys: list[str], columns: list[str], dialect: str = "ansi") -> str:
     """The statement that replaces rows of ``table`` by key from ``staging``."""
     if dialect == "mysql":
-        cols = ", ".join(columns)
-        updates = ", ".join(f"{c} = VALUES({c})" for c in columns if c not in keys)
-        return f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} ON DUPLICATE KEY UPDATE {updates}"
+        return f"{replace_into(table, columns)} SELECT {', '.join(columns)} FROM {staging}"
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
     sets = ", ".join(f"{c} = s.{c}" for c in columns if c not in keys)
     values = ", ".join(f"s.{c}" for c in columns)
@@ -104,13 +112,14 @@ def merge_statement(table: str, staging: str, keys: list[str], columns: list[str
 
 
 def upsert(df: DataFrame, url: str, table: str, keys: list[str], properties: dict[str, str] | None = None,
-           dialect: str = "ansi", batch_size: int = 200, retries: int = 5) -> None:
+           dialect: str | None = None, batch_size: int = 200, retries: int = 5) -> None:
     """Replaces rows by primary key: executors load a staging table in parallel,
-    then one ``MERGE`` (retried up to ``retries`` times) moves them into place.
+    then one statement (retried up to ``retries`` times) moves them into place, in the
+    database's own dialect unless ``dialect`` names one.
     Replaying the same rows leaves the table unchanged."""
     staging = f"{table}_staging"
     export_table(df, url, staging, properties, batch_size, mode="overwrite")
-    statement = merge_statement(table, staging, keys, df.columns, dialect)
+    statement = merge_statement(table, staging, keys, df.columns, dialect or dialect_of(url))
     jvm = df.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
     for key, value in (properties or {}).items():

@@ -82,6 +82,24 @@ NATION = T.StructType([
     T.StructField("n_regionkey", T.IntegerType()),
 ])
 
+SUPPLIER = T.StructType([
+    T.StructField("s_suppkey", T.LongType()),
+    T.StructField("s_nationkey", T.IntegerType()),
+])
+
+ORDERS = T.StructType([
+    T.StructField("o_orderkey", T.LongType()),
+    T.StructField("o_custkey", T.LongType()),
+])
+
+LINEITEM = T.StructType([
+    T.StructField("l_orderkey", T.LongType()),
+    T.StructField("l_suppkey", T.LongType()),
+    T.StructField("l_extendedprice", T.DoubleType()),
+    T.StructField("l_discount", T.DoubleType()),
+    T.StructField("l_shipdate", T.TimestampNTZType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "weblog_raw": WEBLOG_RAW,
     "movie_titles": MOVIE_TITLES,
@@ -93,6 +111,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "text_lines": TEXT_LINES,
     "customer": CUSTOMER,
     "nation": NATION,
+    "supplier": SUPPLIER,
+    "orders": ORDERS,
+    "lineitem": LINEITEM,
 }
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,12 +60,10 @@ class TrafficStatsSink:
                       .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
                       .persist())
         try:
-            counts = Observation(f"quarantine-{batch_id}")
-            rejected = W.invalid_records(classified).observe(counts, F.count(F.lit(1)).alias("records"))
+            rejected = W.invalid_records(classified)
             overwrite_partitions(rejected.withColumn("batch_id", F.lit(batch_id)), self.quarantine_path, "batch_id")
-            if counts.get.get("records"):
-                log.warning("batch %d: %d invalid log records quarantined in %s",
-                            batch_id, counts.get["records"], self.quarantine_path)
+            if paths.exists(spark, f"{self.quarantine_path}/batch_id={batch_id}"):
+                log.warning("batch %d: invalid log records quarantined in %s", batch_id, self.quarantine_path)
             buckets = (C.session_buckets(W.valid_events(classified), self.interval_ms)
                        .withColumn("hour", F.floor(F.col("bucket") / self.partition_ms))
                        .withColumn("batch_id", F.lit(batch_id)))
@@ -99,7 +97,10 @@ class TrafficStatsSink:
         return spark.read.parquet(self.stats_path).select(*C.STATS_COLUMNS)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.quarantine_path).drop("batch_id")
+        schema = "log_partition int, log_offset long, arrival_ts timestamp, line string, reason string"
+        if not paths.exists(spark, self.quarantine_path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema + ", batch_id int").parquet(self.quarantine_path).drop("batch_id")
 
 
 def traffic_stats_stream(raw_stream: DataFrame, sink: TrafficStatsSink, checkpoint: str,
