@@ -40,7 +40,7 @@ def doc(iso, usd='{"rate_float":17999.99}'):
 
 def test_extraction_reasons_and_offsets(spark):
     # Landed documents made up for the test, several deliberately broken.
-    bodies = [doc("2025-01-01T09:00:00+09:00"), doc("2025-01-01T00:00:00Z", '{"rate_float":18000.0}'),
+    bodies = [doc("2025-01-01T09:00+09:00"), doc("2025-01-01T00:00:00Z", '{"rate_float":18000.0}'),
               '{"time":{"updatedISO":"2025-01-01T00:00:00+00:00"},"bpi":{"USD":{"rate_float":1',
               doc("2025-01-01 00:00"), '{"time":{"updatedISO":"2025-01-01T00:00:00+00:00"},"bpi":{"EUR":{}}}',
               doc("2025-01-01T00:00:00+00:00", '{"rate_float":null}'), doc("2025-01-01T00:00:00+00:00", "{}")]

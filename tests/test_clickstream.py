@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 from hypothesis import given, settings
@@ -145,13 +146,15 @@ def test_union_and_merge(spark):
     assert (merged["request_per_second"], merged["active_session"], merged["ads_per_second"]) == (5, 1, 0)
 
 
-def test_plan_has_one_event_shuffle_and_no_python(spark):
+def test_sessions_come_together_only_as_sums(spark):
     rows = random_rows(1, n=50)
     plan = C.traffic_stats(events_frame(spark, rows), dedup_keys=["log_partition", "log_offset"])
     text = plan._jdf.queryExecution().executedPlan().toString()
-    # events by (session, group); change points by (group, tick); each group's timeline
-    assert text.count("Exchange") == 3
-    assert "Python" not in text and "BatchEvalPython" not in text
+    # events by record; sums by (session, interval), by (session, group); change points by (group, tick); each group's timeline
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", text)
+    keys = [re.sub(r"#\d+L?", "", s) for s in shuffles]
+    assert keys == ["grp", "grp, _tick", "session_id, grp", "session_id, bucket", "session_id, bucket, log_partition, log_offset"]
+    assert "Python" not in text
 
 
 EVENTS = st.lists(

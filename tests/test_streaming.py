@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tributary.operators import clickstream as C
 from tributary.operators import text as X
 from tributary.operators import weblog as W
+from tributary.plans.weblog_streams import topic_consume_resume
 from tributary.sources.parquet import TEXT_LINES, WEBLOG_RAW, read_table, read_table_stream
 from tributary.streaming import clickstream as S
 from tributary.streaming import text as ST
@@ -148,23 +149,28 @@ def test_fan_out_sinks_resume_independently(spark):
     assert sorted(tuple(int(x) for x in r.key.split(":")) for r in relayed) == expected
 
 
-def test_windowed_counts_with_watermark_emit_closed_windows(spark):
-    folder = tempfile.mkdtemp(prefix="wm-")
-    write_part(spark, folder, "text_lines", text_rows(40), TEXT_LINES)
-    write_part(spark, folder, "text_lines", text_rows(40, start=100), TEXT_LINES)
-    lines = read_table(spark, folder, "text_lines")
-    streamed = ST.windowed_counts(read_table_stream(spark, folder, "text_lines", max_files_per_trigger=1),
-                                  tempfile.mkdtemp(prefix="wm-home-"), "received_at", "10 seconds", "5 seconds",
-                                  lateness="0 seconds")
-    batch = X.windowed_word_count(lines, "received_at", "10 seconds", "5 seconds")
-    latest = lines.agg(F.max("received_at")).first()[0]
-    closed = batch.filter(F.col("window_end") <= F.lit(latest))
-    got = sorted(map(tuple, streamed.collect()))
-    assert got and set(got) <= set(map(tuple, batch.collect()))
-    # every window that closed before the last batch began is emitted, once
-    first_part_end = max(r[2] for r in text_rows(40))
-    early = closed.filter(F.col("window_end") <= F.lit(first_part_end))
-    assert set(map(tuple, early.collect())) <= set(got)
+def test_windowed_counts_take_lines_of_any_age(spark):
+    folder = tempfile.mkdtemp(prefix="late-")
+    write_part(spark, folder, "text_lines", text_rows(40, start=5000), TEXT_LINES)
+    home = tempfile.mkdtemp(prefix="late-home-")
+
+    def run():
+        return ST.windowed_counts(read_table_stream(spark, folder, "text_lines"), home, "received_at", "10 seconds", "5 seconds")
+
+    run()
+    write_part(spark, folder, "text_lines", text_rows(40), TEXT_LINES)  # older lines, delivered after a restart
+    expected = X.windowed_word_count(read_table(spark, folder, "text_lines"), "received_at", "10 seconds", "5 seconds")
+    assert sorted(map(tuple, run().collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_topic_is_consumed_once_over_a_stop(spark):
+    folder = tempfile.mkdtemp(prefix="topic-")
+    parts = [log_rows(15, start_offset=100 * k) for k in range(4)]
+    for part in parts:
+        write_part(spark, folder, "weblog_raw", part + parts[0][:3], WEBLOG_RAW)
+    consumed = topic_consume_resume(spark, folder).collect()
+    assert sorted((r.log_offset, r.log_partition) for r in consumed) == sorted(r[:2] for part in parts for r in part)
+    assert len({r.batch_id for r in consumed}) == len(parts)
 
 
 def test_consumer_resumes_where_it_stopped(spark):

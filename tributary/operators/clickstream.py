@@ -6,25 +6,24 @@ active-session count at ``T`` is the number of distinct sessions with an event
 in ``[T - timeout, T)``. ``timeout`` must be a positive multiple of
 ``interval``, so an event is seen by exactly ``timeout / interval`` ticks.
 
-Plan shape of :func:`traffic_stats` (one wide shuffle of the events, then
-two small ones of per-tick change points):
+Plan shape of :func:`traffic_stats`:
 
-1. Time is cut into groups of ``span`` (several timeouts long). Each tick is
+1. Events are spread by their record keys to drop replayed copies, then summed
+   to one row per ``(session, interval)`` with partial aggregation, so no task
+   receives all events of a hot session. The next steps see only these rows.
+2. Time is cut into groups of ``span`` (several timeouts long). Each tick is
    owned by the group holding its interval. An event goes to its own group
    and, when its timeout window reaches into the next group, also to that
    one, so every group sees every event its ticks depend on.
-2. Events are hash-partitioned by ``(session_id, group)``: a hot session is
-   spread over its many groups instead of landing in one task.
-3. In that stage, replayed copies are dropped and rows reduce to one per
-   ``(session, interval)``; a session's intervals closer than the timeout
+3. Rows are hash-partitioned by ``(session_id, group)``. In that stage,
+   a session's intervals closer than the timeout
    merge into islands (a window ordered by interval within the partition),
    and the last interval of each island expands to the ticks the island
    keeps the session active, clipped to the group's own ticks. Islands of
    one session do not overlap, so the number of sessions active at a tick
    is the number of islands covering it. Each island emits two change
    points (+1 at its first tick, -1 after its last) and each interval its
-   rates at its own tick, in one row stream, so the plan is one pipeline
-   with no second pass over the events.
+   rates at its own tick, in one row stream, so there is no second pass.
 4. Change points are summed per (group, tick) with partial aggregation
    (a hot group is spread by tick before the shuffle), then a running sum
    per group, over at most ``span / interval`` rows, gives the active count
@@ -104,12 +103,11 @@ def _event_rows(events: DataFrame, interval_ms: int, prefix: str, min_code: int,
         *(dedup_keys or []))
 
 
-def _stats_from_rows(rows: DataFrame, interval_ms: int, timeout_ms: int, span_ms: int,
-                     dedup_keys: list[str] | None = None) -> DataFrame:
-    """Tick statistics from (session_id, bucket, requests, ads, errors[, keys]) rows.
+def _stats_from_rows(rows: DataFrame, interval_ms: int, timeout_ms: int, span_ms: int) -> DataFrame:
+    """Tick statistics from (session_id, bucket, requests, ads, errors) rows.
 
-    Rows of one (session, interval) may repeat (replayed copies identified by
-    ``dedup_keys``, or partial counts from several stream batches, which add up).
+    Rows of one (session, interval) may repeat: partial counts from several
+    stream batches add up.
     """
     _check(interval_ms, timeout_ms)
     if timeout_ms > span_ms or span_ms % interval_ms:
@@ -118,10 +116,6 @@ def _stats_from_rows(rows: DataFrame, interval_ms: int, timeout_ms: int, span_ms
     owners = F.array_distinct(F.array(F.floor(bucket / span_ms),
                                       F.floor((bucket + timeout_ms - interval_ms) / span_ms)))
     grouped = rows.withColumn("grp", F.explode(owners)).repartition("session_id", "grp")
-    if dedup_keys:
-        grouped = (grouped.groupBy("session_id", "grp", "bucket", *dedup_keys)
-                   .agg(F.max("requests").alias("requests"), F.max("ads").alias("ads"),
-                        F.max("errors").alias("errors")))
     per_bucket = grouped.groupBy("session_id", "grp", "bucket").agg(
         F.sum("requests").alias("requests"), F.sum("ads").alias("ads"), F.sum("errors").alias("errors"))
 
@@ -187,13 +181,12 @@ def traffic_stats(events: DataFrame, interval: str | int = "1 second", timeout:
     """Flagship statistics: one row per tick whose timeout window holds an event.
 
     ``dedup_keys`` names the record key when ``events`` may hold replayed
-    copies; they are then removed inside the single event shuffle.
+    copies, of which one counts.
     """
     interval_ms, timeout_ms = ticks.parse_duration_ms(interval), ticks.parse_duration_ms(timeout)
     _check(interval_ms, timeout_ms)
-    rows = _event_rows(events, interval_ms, prefix, min_code, dedup_keys)
-    return _stats_from_rows(rows, interval_ms, timeout_ms, group_span_ms(interval_ms, timeout_ms, combine_span),
-                            dedup_keys)
+    return stats_from_buckets(session_buckets(events, interval_ms, dedup_keys, prefix, min_code),
+                              interval_ms, timeout_ms, combine_span)
 
 
 def tick_spine(spark: SparkSession, first_tick_ms: int, last_tick_ms: int, interval_ms: int) -> DataFrame:

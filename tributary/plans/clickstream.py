@@ -78,8 +78,8 @@ def error_rate_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_stats_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship statistics as one batch plan.
 
-    Parsing is narrow; replayed copies are removed inside the single wide
-    shuffle that also groups sessions (see :func:`C.traffic_stats`).
+    Replayed copies are removed and events summed by session and second before
+    sessions are brought together (see :func:`C.traffic_stats`).
     """
     valid = W.valid_events(W.classify_records(_raw(spark, data_dir)))
     return C.traffic_stats(valid, dedup_keys=W.RECORD_KEY)

@@ -17,7 +17,7 @@ from tributary.session import scratch_path, use_utc
 from tributary.sources import catalog, topics
 from tributary.sources.parquet import read_table, read_table_stream
 from tributary.streaming import weblog as S
-from tributary.streaming.sinks import BatchPartitionSink, run_available, start
+from tributary.streaming.sinks import BatchPartitionSink, run_available, start, stop_after_batch
 
 TOPIC = "weblog"
 
@@ -89,16 +89,16 @@ def weblog_typed_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_consume_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consumes the topic from its earliest record, stops, and resumes from the checkpoint.
+    """Consumes the topic from its earliest record, stops after a micro-batch, and resumes from the checkpoint.
 
-    Returns each consumed record once with the micro-batch that took it in;
-    the resumed run adds nothing that was already processed.
+    Returns each consumed record once with the micro-batch that took it in.
+    A batch that the stop cut short is run again and replaces what it had written.
     """
     home = scratch_path(spark, "topic-consume")
     sink = BatchPartitionSink(f"{home}/consumed")
-    for _ in range(2):
-        run_available(start(S.distinct_records(_stream(spark, data_dir, max_files_per_trigger=1)), sink,
-                            f"{home}/checkpoint"))
+    records = S.distinct_records(_stream(spark, data_dir, max_files_per_trigger=1))
+    stop_after_batch(start(records, sink, f"{home}/checkpoint", {"processingTime": "0 seconds"}))
+    run_available(start(records, sink, f"{home}/checkpoint"))
     return sink.read(spark, "log_offset long, log_partition int, arrival_ts timestamp, line string")
 
 

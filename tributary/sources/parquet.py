@@ -126,17 +126,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+#: Files that a micro-batch takes at most.
+FILES_PER_BATCH = 200
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The same table as an unbounded stream of its files.
 
+    A micro-batch takes at most ``max_files_per_trigger`` files, so a backlog
+    of any size is worked off in batches that fit the cluster.
+
     A table is either a folder of part files, which the file source watches
     directly, or a single ``<name>.parquet`` file, in which case the source
     watches the containing folder and picks the table's file by name.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(data_dir, name)
     if paths.is_directory(spark, path):
         return reader.parquet(path)

@@ -30,6 +30,13 @@ def run_available(query: StreamingQuery) -> None:
         raise error
 
 
+def stop_after_batch(query: StreamingQuery) -> None:
+    """Stops a continuously running query once it has finished a micro-batch, or found nothing to read."""
+    while query.lastProgress is None and not query.awaitTermination(0.2):
+        pass  # awaitTermination raises the query's own failure
+    query.stop()
+
+
 def start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
           trigger: dict | None = None, output_mode: str = "append", name: str | None = None) -> StreamingQuery:
     """Starts ``stream`` into ``on_batch``; the trigger defaults to everything available now."""

@@ -2,12 +2,10 @@
 
 * :func:`running_word_count` keeps cumulative counts in Spark's state store
   and emits the complete result after each micro-batch.
-* :func:`windowed_counts` counts event-time windows. By default every line
-  counts however late it comes: each micro-batch writes its own partial
+* :func:`windowed_counts` counts event-time windows. Every line counts
+  however late it comes: each micro-batch writes its own partial
   (window, word) counts under its batch id and readers add them up, so no
-  state is held and nothing is dropped as late. With ``lateness`` set, it
-  uses a watermark and Spark's stateful window aggregation instead, which
-  bounds state and emits each window once it closes.
+  state is held and nothing is dropped as late.
 * :func:`micro_batch_word_count` counts each micro-batch alone.
 """
 
@@ -32,18 +30,10 @@ def running_word_count(lines: DataFrame, home: str, column: str = "line", mode:
 
 
 def windowed_counts(lines: DataFrame, home: str, time_column: str, size: str, slide: str | None = None,
-                    column: str = "line", mode: str = "space_nonempty", lateness: str | None = None,
+                    column: str = "line", mode: str = "space_nonempty",
                     trigger: dict | None = None) -> DataFrame:
     """Runs a windowed count over ``lines`` and returns the merged result table."""
     spark = lines.sparkSession
-    if lateness is not None:
-        counts = X.windowed_word_count(lines.withWatermark(time_column, lateness), time_column, size, slide,
-                                       column, mode)
-        query = (counts.writeStream.outputMode("append").format("parquet")
-                 .option("checkpointLocation", f"{home}/checkpoint")
-                 .trigger(**(trigger or {"availableNow": True})).start(f"{home}/windows"))
-        run_available(query)
-        return spark.read.parquet(f"{home}/windows")
     sink = BatchPartitionSink(f"{home}/partials",
                               lambda batch: X.windowed_word_count(batch, time_column, size, slide, column, mode))
     run_available(start(lines, sink, f"{home}/checkpoint", trigger))
