@@ -14,8 +14,14 @@ from tributary.session import scratch_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents that have a language; texts that are null or without a letter go."""
-    found = languages.identify(docs, languages.learn(docs)).filter(F.col("lang_pred") != languages.UNDETERMINED)
+    """Keeps documents that have a language; texts that are null or without a letter go.
+
+    If no document is labelled, no language can be learned, and all texts with a letter stay.
+    """
+    known = languages.learn(docs)
+    if not known.names:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = languages.identify(docs, known).filter(F.col("lang_pred") != languages.UNDETERMINED)
     return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 
