@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, frame
@@ -48,7 +49,9 @@ def test_near_texts_equal_brute_force(spark, monkeypatch):
     assert near_text.near_duplicates(frame(spark, rows).limit(0)).count() == 0
 
 
-def test_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("most", [20_000, 5])  # 5: runs with the same gram are compared in blocks
+def test_repeats_equal_brute_force(spark, monkeypatch, most):
+    monkeypatch.setattr(repeats, "GRAM_RUNS", most)
     rows, seen = documents(), set()
     found = {r.doc_id: r for r in repeats.remove_repeats(frame(spark, rows)).collect()}
     for doc, text in rows:

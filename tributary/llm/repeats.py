@@ -157,9 +157,15 @@ def _run_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of the windows that stand earlier among the runs with the same gram. Rows come by doc_id and start."""
+    """Spans of the windows that stand earlier among the runs with the same gram.
+
+    A run dealt to several pairs of blocks can come more than once. It counts once, as its copy doesn't stand earlier.
+    """
     for table in whole_groups(batches, ["gram", "left", "right"]):
-        table = table.take(pa.array(np.lexsort((table["start"].to_numpy(), table["doc_id"].to_numpy()))))
+        doc, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
+        order = np.lexsort((start, doc))
+        new = np.concatenate([[True], (np.diff(doc[order]) != 0) | (np.diff(start[order]) != 0)])
+        table = table.take(pa.array(order[new]))
         data, offsets = utf8(table["data"])
         base, windows = offsets[:-1] - offsets[0], np.diff(offsets) - WINDOW + 1
         row = np.repeat(np.arange(len(base)), windows)
