@@ -26,8 +26,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates, that with the smallest id."""
-    kept = near_text.near_duplicates(docs, percent=85).filter("kept")
+    """Keeps one document of each group of near-duplicates, alike by 80 % and more: that with the smallest id."""
+    kept = near_text.near_duplicates(docs, percent=80).filter("kept")
     return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 

@@ -11,3 +11,15 @@ def test_without_labels_only_texts_without_letters_go(spark):
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {0, 1, 2}
+
+
+def test_near_copies_from_four_fifths_on_go(spark):
+    texts = []
+    for k in range(5):
+        words = [f"w{k}x{i}" for i in range(100)]  # 96 shingles of five words
+        two, three = list(words), list(words)
+        two[20] = two[60] = "edited"  # 86 of 106 shingles in common
+        three[20] = three[50] = three[80] = "changed"  # 81 of 111
+        texts += [" ".join(w) for w in (words, two, three)]
+    docs = spark.createDataFrame([(k, text, "en", None, None) for k, text in enumerate(texts)], COLUMNS)
+    assert {r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()} == {k for k in range(15) if k % 3 != 1}

@@ -23,7 +23,7 @@ from tributary.llm.hashes import mix, shingle_sets, word_hashes
 from tributary.llm.links import components, forest, in_blocks, roots
 
 #: Half keys in each collection and minhashes in each half key. Texts that are 85 % alike share one of the 100 table
-#: keys with a probability of 99.98 %, texts that are 90 % alike with 99.9996 %.
+#: keys with a probability of 99.98 %, texts that are 90 % alike with 99.9996 %, those that are 80 % alike with 99.85 %.
 HALVES, HASHES = 10, 3
 #: Rows of a bucket and texts of a family that are compared in one task; larger ones are dealt in blocks.
 BUCKET_ROWS, FAMILY_TEXTS = 4_096, 1_024
