@@ -96,6 +96,24 @@ def test_secrets_need_structure(spark):
     assert clean[2] == "[secret] AKIASHORT" and clean[6] == "[secret]" and clean[7] == texts[7] and clean[9] is None
 
 
+def test_keys_are_found_however_their_lines_are_broken():
+    # all keys here are made up
+    def field(data):
+        return len(data).to_bytes(4, "big") + data
+
+    tagged = bytes([0x30, 0x81, 200, 2, 1, 0, 4, 0x81, 194]) + bytes(range(194))
+    fields = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + bytes([0, 0, 0, 1]) + field(b"public" * 9) + field(b"private" * 30)
+    for key in (tagged, fields):
+        letters = base64.b64encode(key).decode().rstrip("=")
+        lines = [letters[k:k + 64] for k in range(0, len(letters), 64)]
+        for line_break in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    ", "\n\t", " \n  "):
+            # a long encoded line right before the key isn't part of it
+            for before in ("-----BEGIN PRIVATE KEY-----", "x" * 50):
+                begin, body = before + line_break, line_break.join(lines)
+                text = begin + body + line_break + "-----END PRIVATE KEY-----"
+                assert credentials.find_spans(text) == [(len(begin), len(begin + body), "key")], (line_break, before)
+
+
 def test_fingerprints_follow_the_text(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "RANGE_DOCUMENTS", 20)
     rows = documents()

@@ -27,11 +27,17 @@ _ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+#: Where an encoded key can begin, by the first letter of a sequence, a short length or a key file's magic; also after an escaped line break or tab.
+_ENCODED = re.compile(r"[MAb](?:(?<![A-Za-z0-9+/_-].)|(?<=\\[nrt].))(?=[A-Za-z0-9+/_-]{39})")
+#: A line of an encoded key, with the break after it, as it is or escaped, and the indentation of the next line.
+_LINE = re.compile(r"([A-Za-z0-9+/_-]+)([\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)(?:[\x20\t]|\\+t)*)?")
 _HEX_PAIRS = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{2}|[0-9A-F]{2}){24,}(?![0-9A-Za-z])")
 #: Texts without a match hold no secret. Matching this takes a small part of the time of the patterns above.
 _ANY = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA|[0-9a-f]{24}|eyJ[a-z0-9_-]+\.|[a-z0-9+/_-]{40}"""
 
+#: What key files of length-prefixed fields begin with, their first fields, and the most bytes that are read of one.
+_MAGIC, _FIRST_FIELDS, _FIELD_BYTES = b"openssh-key-v1\0", (b"ssh-", b"ecdsa-", b"none", b"aes"), 1 << 16
+
 
 def _length(data: bytes, at: int) -> tuple[int, int] | None:
     """Where the contents of the tagged value at ``at`` begin and end, if its length is well formed."""
@@ -63,17 +69,18 @@ def _tagged_key(data: bytes) -> int:
 
 def _field_key(data: bytes) -> int:
     """The bytes that a key file of length-prefixed fields takes; else 0."""
-    magic = b"openssh-key-v1\0"
-    at = len(magic) if data.startswith(magic) else 0
-    fields = []
-    while at + 4 <= len(data) and len(fields) < 3:
+    at = len(_MAGIC) if data.startswith(_MAGIC) else 0
+    fields, most = [], 3
+    while at + 4 <= len(data) and len(fields) < most:
         size = int.from_bytes(data[at:at + 4], "big")
         if at + 4 + size > len(data):
             break
         fields.append(data[at + 4:at + 4 + size])
         at += 4 + size
-    names = (b"ssh-", b"ecdsa-", b"none", b"aes")
-    return at if len(fields) >= 2 and fields[0].startswith(names) else 0
+        if len(fields) == 3 and data.startswith(_MAGIC) and at + 4 <= len(data):  # a count of public keys, these, and the private part
+            most += int.from_bytes(data[at:at + 4], "big") + 1
+            at += 4
+    return at if len(fields) >= 2 and fields[0].startswith(_FIRST_FIELDS) else 0
 
 
 def _decoded(text: str) -> bytes:
@@ -86,6 +93,35 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def _lines(text: str, at: int, size: int) -> list[tuple[int, int]]:
+    """Where the lines of encoded text begin and end, from ``at`` on and as far as they are needed for ``size`` bytes."""
+    lines, letters = [], -(-size * 4 // 3)
+    while letters > 0 and (line := _LINE.match(text, at)):
+        lines.append((at, min(line.end(1), at + letters)))
+        letters -= lines[-1][1] - at
+        if not line[2]:
+            break
+        at = line.end()
+    return lines
+
+
+def _key_end(text: str, at: int) -> int:
+    """Where the encoded key that begins at ``at`` ends; 0 if there is none.
+
+    The first bytes tell how much must be read, so a long encoded file isn't decoded again from each of its lines.
+    """
+    def read(size: int) -> bytes:
+        return _decoded("".join(text[a:b] for a, b in _lines(text, at, size)))
+
+    head = read(27)
+    bounds = _length(head, 0) if head[:1] == b"\x30" else None
+    if bounds:
+        size = _tagged_key(read(bounds[1]))
+    else:
+        size = _field_key(read(_FIELD_BYTES)) if head.startswith(_MAGIC) or head[4:].startswith(_FIRST_FIELDS) else 0
+    return _lines(text, at, size)[-1][1] if size else 0
+
+
 def _confirmed(text: str) -> Iterator[tuple[int, int, str]]:
     """Spans of signed tokens and encoded keys."""
     for found in _SIGNED.finditer(text):
@@ -95,17 +131,11 @@ def _confirmed(text: str) -> Iterator[tuple[int, int, str]]:
             continue
         if isinstance(header, dict) and isinstance(header.get("alg"), str):
             yield found.start(), found.end(), "token"
+    end = 0
     for found in _ENCODED.finditer(text):
-        compact = re.sub(r"[\r\n=]", "", found[0])
-        data = _decoded(compact)
-        size = _tagged_key(data) or _field_key(data)
-        if size:
-            letters, end = -(-size * 4 // 3), found.start()
-            for end in range(found.start(), found.end()):  # line breaks lie between the letters
-                letters -= text[end] not in "\r\n"
-                if not letters:
-                    break
-            yield found.start(), end + 1 if letters <= 0 else found.end(), "key"
+        if found.start() >= end and (stop := _key_end(text, found.start())):
+            end = stop
+            yield found.start(), end, "key"
     for found in _HEX_PAIRS.finditer(text):
         data = bytes.fromhex(found[0])
         size = _tagged_key(data) or _field_key(data)
