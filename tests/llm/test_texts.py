@@ -131,6 +131,29 @@ def test_fingerprints_follow_the_text(spark, monkeypatch):
     assert a and a <= b
 
 
+def test_likeness_counts_all_anchors_with_their_distances(spark):
+    def prose(name, n):
+        return " ".join(f"{name}{k}" for k in range(n))
+
+    passage = prose("shared", 30)
+    rows = [*documents(), (9000, f"{prose('a', 4000)} {passage} {prose('b', 90)}"), (9001, f"{prose('c', 50)} {passage} {prose('d', 4000)}")]
+    after = [text or "" for _, text in rows[1:] + rows[:1]]
+    edited = [t[:len(t) - len(t) // 2] + a[:len(t) // 2] for t, a in zip([text or "" for _, text in rows], after, strict=True)]
+    texts = [(doc, text or "", a, e) for (doc, text), a, e in zip(rows, after, edited, strict=True)]
+    anchors = spark.createDataFrame(texts, "doc_id long, own string, after string, edited string").select(
+        "doc_id", *(fingerprints.syncmers(F.col(c)).alias(c) for c in ("own", "after", "edited"))).collect()
+
+    def steps(found):
+        return {(a.hash, b and b.hash, b and b.position - a.position) for a, b in zip(found, [*found[1:], None], strict=True)}
+
+    found = {r.doc_id: r for r in fingerprints.compare_with_edits(frame(spark, rows)).collect()}
+    for r in anchors:
+        own, after, edited = steps(r.own), steps(r.after), steps(r.edited)
+        assert found[r.doc_id].near_next == len(own & after) / len(own | after)
+        assert found[r.doc_id].near_edited == len(own & edited) / len(own | edited)
+    assert found[9000].near_next > 0
+
+
 def test_languages_are_told_apart_on_unseen_text(spark):
     rng = random.Random(3)
     stems = {"one": ["lor", "em", "ip", "sum"], "two": ["kra", "vož", "ný", "ček"], "three": ["ta", "mi", "no", "ke"]}

@@ -2,13 +2,12 @@
 
 A run of three words is chosen if the smallest of their hashes is the first or the last. That
 depends on the run alone, so the same passage gives the same anchors in any document, whatever stands around it.
-A document's fingerprint is the smallest anchor hashes, which estimate how much two documents share.
+Two documents are compared by all their anchors, each with the next one and the distance to it, so that also a short passage
+that long documents share is found. A document's printed fingerprint is its smallest anchor hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +23,14 @@ def _words(text: Column) -> Column:
     return F.transform(F.split(text, "[ \t-\r]+"), lambda word: F.xxhash64(word))
 
 
-def _anchors(text: Column, made: Callable[[Column, Column], Column]) -> Column:
-    """``made`` from the position and the hash of each closed syncmer, in order. A text of fewer words is one anchor."""
+def syncmers(text: Column) -> Column:
+    """The anchors of a text, its closed syncmers, as array<struct<position, hash>>, by the number of their first word.
+
+    Words are counted from 0, white space at the start of a text as one. A text of fewer than four words is one anchor.
+    """
+    def made(position: Column, value: Column) -> Column:
+        return F.struct(position.alias("position"), value.alias("hash"))
+
     def chosen(words: Column) -> Column:
         runs = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.when(
             F.get(words, i + 1) >= F.least(F.get(words, i), F.get(words, i + 2)),
@@ -36,23 +41,23 @@ def _anchors(text: Column, made: Callable[[Column, Column], Column]) -> Column:
     return F.get(F.transform(F.array(_words(text)), chosen), 0)
 
 
-def syncmers(text: Column) -> Column:
-    """The anchors of a text as array<struct<position, hash>>, by the number of their first word.
+def fingerprint(anchors: Column) -> Column:
+    """The smallest anchor hashes of a text, ascending; equal texts have equal ones."""
+    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors, lambda a: a.hash))), 1, FINGERPRINT_SIZE)
 
-    Words are counted from 0, white space at the start of a text as one.
-    """
-    return _anchors(text, lambda i, value: F.struct(i.alias("position"), value.alias("hash")))
 
+def steps(anchors: Column) -> Column:
+    """A hash of each anchor with the next one and the words between their positions; of the last one alone."""
+    def step(anchor: Column, i: Column) -> Column:
+        after = F.get(anchors, i + 1)
+        return F.xxhash64(anchor.hash, after.hash, after.position - anchor.position)
 
-def fingerprint(text: Column) -> Column:
-    """The smallest anchor hashes of a text, ascending; equal texts have equal ones. Null if the text is."""
-    return F.slice(F.sort_array(F.array_distinct(_anchors(text, lambda i, value: value))), 1, FINGERPRINT_SIZE)
+    return F.transform(anchors, step)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The estimated share of anchors that two fingerprints' documents have in common, from 0 to 1."""
-    together = F.slice(F.sort_array(F.array_union(a, b)), 1, FINGERPRINT_SIZE)
-    return F.size(F.array_intersect(F.array_intersect(together, a), b)) / F.size(together)
+    """The share of different steps that two texts have in common, from 0 to 1."""
+    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
 def hexadecimal(hashes: Column) -> Column:
@@ -91,13 +96,13 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next, a row per row of
     ``docs``. A null text is empty. A single document is its own successor. Keys are not null.
     """
-    rows = texts_of(docs, key, text).withColumn("hashes", fingerprint(F.col("text")))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next.text", F.lit(1), half))
-    both = _with_next(rows).select("doc_id", F.length("text").cast("long").alias("n_chars"), "hashes",
-                                   F.col("next.hashes").alias("next_hashes"), edited.alias("edited"))
-    both = both.withColumn("edited_hashes", fingerprint(F.col("edited")))
+    both = _with_next(texts_of(docs, key, text)).select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"),
+                                                        syncmers(F.col("text")).alias("own"), syncmers(F.col("next.text")).alias("after"))
+    both = both.withColumn("changed", syncmers(F.col("edited")))
+    both = both.withColumns({f"{name}_steps": steps(F.col(name)) for name in ("own", "after", "changed")})
     return both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                       hexadecimal(F.col("hashes")).alias("fingerprint"), hexadecimal(F.col("edited_hashes")).alias("edited_fingerprint"),
-                       likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
-                       likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"))
+                       hexadecimal(fingerprint(F.col("own"))).alias("fingerprint"), hexadecimal(fingerprint(F.col("changed"))).alias("edited_fingerprint"),
+                       likeness(F.col("own_steps"), F.col("changed_steps")).alias("near_edited"),
+                       likeness(F.col("own_steps"), F.col("after_steps")).alias("near_next"))
