@@ -14,12 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tributary.llm.batches import kept, map_batches, texts_of, whole_groups
-from tributary.llm.chunks import ChunkEncoder
+from tributary.llm.chunks import SPLIT
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Pieces that are packed together; more gain nothing, as a group leaves about one sequence partly filled.
@@ -119,16 +121,39 @@ def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return packer.bin, offsets
 
 
-_encoders: dict[str, ChunkEncoder] = {}
+class TextEncoder:
+    """Token ids of texts under a byte-level BPE tokenizer file whose ids follow the order of its merges.
+
+    The tokenizer's vocabulary is handed to tiktoken, which gives the same ids in half the time and remembers nothing.
+    Only texts with a huge run of white space, which its split pattern can't take, are left to the tokenizer itself.
+    """
+
+    HUGE = 100_000
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        # such vocabularies write a byte as its Latin-1 letter if that is printable, and as the next letter from 256 on if not
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        letters = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in printable)}
+        special = {str(token) for token in self.tokenizer.get_added_tokens_decoder().values()}
+        ranks = {bytes(letters[c] for c in token): number for token, number in self.tokenizer.get_vocab().items() if token not in special}
+        self.fast = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.white = regex.compile(rf"\s{{{self.HUGE}}}")
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(text) >= self.HUGE and self.white.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self.fast.encode_ordinary(text), np.uint32)
+
+
+_encoders: dict[str, TextEncoder] = {}
 
 
-def _encoder(path: str) -> ChunkEncoder:
-    """Encodes with a tokenizer file, loaded once in each process."""
+def _encoder(path: str) -> TextEncoder:
+    """The encoder of a tokenizer file, loaded once in each process."""
     if path not in _encoders:
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        _encoders[path] = ChunkEncoder(
-            lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+        _encoders[path] = TextEncoder(path)
     return _encoders[path]
 
 
@@ -141,11 +166,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        end = np.array([end_id], "<u4")
+        encoder, end = _encoder(tokenizer), np.array([end_id], np.uint32)
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
-            for doc, ids in zip(batch["doc_id"].to_pylist(), _encoder(tokenizer).encode(batch["text"]), strict=True):
-                ids = np.concatenate([ids, end])
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                ids = np.concatenate([encoder.encode(text.as_py()), end])
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows += [(doc, k, a, b - a, zlib.crc32(ids[a:b].astype("<u4").tobytes()))
                          for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
