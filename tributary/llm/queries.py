@@ -8,9 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import (credentials, fingerprints, languages, near_text, near_vectors, packing, prefix_bpe, repeats, scores, warc)
+from tributary.llm import (credentials, fingerprints, infilling, languages, near_text, near_vectors, packing, periods, prefix_bpe, repeats,
+                           reputation, scores, warc)
 from tributary.session import scratch_path
 
+#: Pages of these hosts and their subdomains are blocked or allowed whatever their reputation.
+URL_RULES = [
+    reputation.Rule("block", "net"),
+    reputation.Rule("allow", "example.net", "/en/"),
+    reputation.Rule("block", "example.com", "/de/"),
+    reputation.Rule("allow", "org", "/fr/"),
+]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -73,3 +82,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     known = languages.learn(docs.filter(_fold(3) != 1))
     return languages.identify(docs, known).withColumn("held_out", _fold(3) == 1).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as fill-in-the-middle texts: form, cuts, and digests of the texts and of what they are restored to."""
+    texts = infilling.fill_in_middle(_table(spark, folder, "documents"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infilling.restored(), 256).alias("restored_sha256"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by the rules above and by the reputation of its host."""
+    return reputation.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, its longest one, and digests of all runs and of the text without repetitions."""
+    found = periods.periodic_runs(docs)
+    longest = F.get(F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], b["length"] - a["length"])
+                                 .when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"]).cast("int")), 0)
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+                    F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+                    F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
