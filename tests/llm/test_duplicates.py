@@ -101,7 +101,7 @@ def test_components_of_long_paths_and_stars(spark):
 
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>é</p>\r\n\r\n" * 20
-    rows = [(5, "http://b", page), (-3, "http://a", page), (9, None, page), (6, "u", "short"), (7, "u", "short"), (8, "n", None)]
+    rows = [(5, "http://b", page), (-3, "http://a", page), (9, None, page), (6, "u", "short"), (7, "u", "short"), (8, "n", None), (10, "http://d/\r\n\r\nx: %0A\t", "a")]
     rows += [(100 + k, f"http://c/{k}", f"<html>{k}" + "text " * k) for k in range(60)]
     path = str(tmp_path / "archives")
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
@@ -115,6 +115,15 @@ def test_archives_round_trip(spark, tmp_path):
         assert r.payload is None if first else bytes(r.payload) == data
 
 
+def test_archives_are_bounded_and_may_be_empty(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 10_000)
+    pages = spark.range(400).selectExpr("id AS page_id", "'u' AS url", "repeat(sha1(string(id)), 5) AS html")
+    for name, rows in (("full", pages), ("none", pages.limit(0))):
+        warc.write_archives(rows, str(tmp_path / name))
+        assert warc.read_archives(spark, str(tmp_path / name)).count() == rows.count()
+    assert len(list((tmp_path / "full").glob("part-*"))) == 9
+
+
 def test_scores_by_counts_and_by_network(spark, monkeypatch):
     monkeypatch.setattr(scores, "FREQUENT", 60)
     rows = documents(240)

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import re
 import zlib
 
 import numpy as np
@@ -114,6 +115,43 @@ def test_keys_are_found_however_their_lines_are_broken():
                 assert credentials.find_spans(text) == [(len(begin), len(begin + body), "key")], (line_break, before)
 
 
+def test_public_keys_and_certificates_are_no_secrets():
+    # all keys and certificates here are made up
+    def part(tag, *data):
+        data = b"".join(data)
+        return bytes([tag, 0x81, len(data)]) + data if len(data) > 127 else bytes([tag, len(data)]) + data
+
+    method, number = part(0x30, part(6, b"\x2a\x86\x48"), part(5)), part(2, b"\x00" + b"n" * 60)
+    public = [part(0x30, method, part(3, b"\0" + b"k" * 90)), part(0x30, number, part(2, b"\1\0\1")),
+              part(0x30, part(0x30, part(0xA0, part(2, b"\2")), number, method), method, part(3, b"s" * 40))]
+    private = [part(0x30, method, part(4, b"e" * 80)), part(0x30, part(2, b"\0"), method, part(4, b"k" * 60)), part(0x30, part(2, b"\1"), part(4, b"k" * 32))]
+    for keys, found in ((public, []), (private, ["key"])):
+        for key in keys:
+            text = f"-- {base64.b64encode(key).decode()} --"
+            assert [kind for _, _, kind in credentials.find_spans(text)] == found
+            assert [kind for _, _, kind in credentials.find_spans(key.hex())] == ["hex", *found]
+    assert credentials.find_spans("ssh-rsa AAAAB3NzaC1yc2EAAAADAQABAAABgQ" + "C7" * 100 + " me@here") == []
+
+
+def test_plain_secrets_equal_the_plain_patterns(spark):
+    kinds = {"assign": (r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+             "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+    rng = random.Random(4)
+    parts = ["Password", "toKen", "api_key", "APIKEY", "secret", "ſecret", ":", "=", " ", "'", '"', "\n", "\t", "é", "AKIA", "AKIAAKIA", "Z9" * 8, "0af" * 8,
+             "abc", "a.b-c_", "AbCdEf", "passwd=", "f" * 23, "😀"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 25))) for _ in range(1500)]
+    found = {r.doc_id: r for r in credentials.span_report(credentials.secret_spans(frame(spark, list(enumerate(texts))))).collect()}
+    for doc, text in enumerate(texts):
+        spans = []
+        for order, (kind, (pattern, group, least)) in enumerate(kinds.items()):
+            # only the name may be in either case
+            pattern = re.compile(pattern.replace("(pass", "(?i:pass", 1) if kind == "assign" else pattern, re.ASCII)
+            spans += [(m.start(), order, f"{kind}:{m.start()}:{m.end()}") for m in pattern.finditer(text)
+                      if len(m[group and pattern.groups]) >= least]
+        listed = ",".join(s for _, _, s in sorted(spans))
+        assert found[doc].base_sha256 == sha(listed.encode()), (text, listed, found[doc].spans)
+
+
 def test_fingerprints_follow_the_text(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "RANGE_DOCUMENTS", 20)
     rows = documents()

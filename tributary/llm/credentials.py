@@ -1,8 +1,9 @@
 """Finding credentials in text, with structural confirmation of encoded keys and signed tokens.
 
 Plain patterns find assignments, access key ids and long hexadecimal runs. Encoded candidates are reported only if
-their decoded bytes have the structure of a secret: a key encoding whose nested lengths
-add up, a key file's length-prefixed fields, or a signed token whose header names an algorithm.
+their decoded bytes have the structure of a secret: a private key's encoding whose nested lengths
+add up, a private key file's length-prefixed fields, or a signed token whose header names an algorithm.
+Public keys, certificates and signatures are encoded alike but are no secrets, and aren't reported.
 """
 
 from __future__ import annotations
@@ -27,16 +28,16 @@ _ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
-#: Where an encoded key can begin, by the first letter of a sequence, a short length or a key file's magic; also after an escaped line break or tab.
-_ENCODED = re.compile(r"[MAb](?:(?<![A-Za-z0-9+/_-].)|(?<=\\[nrt].))(?=[A-Za-z0-9+/_-]{39})")
+#: Where an encoded key can begin, by the first letter of a sequence or of a key file's magic; also after an escaped line break or tab.
+_ENCODED = re.compile(r"[Mb](?:(?<![A-Za-z0-9+/_-].)|(?<=\\[nrt].))(?=[A-Za-z0-9+/_-]{39})")
 #: A line of an encoded key, with the break after it, as it is or escaped, and the indentation of the next line.
 _LINE = re.compile(r"([A-Za-z0-9+/_-]+)([\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)(?:[\x20\t]|\\+t)*)?")
 _HEX_PAIRS = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{2}|[0-9A-F]{2}){24,}(?![0-9A-Za-z])")
 #: Texts without a match hold no secret. Matching this takes a small part of the time of the patterns above.
 _ANY = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA|[0-9a-f]{24}|eyJ[a-z0-9_-]+\.|[a-z0-9+/_-]{40}"""
 
-#: What key files of length-prefixed fields begin with, their first fields, and the most bytes that are read of one.
-_MAGIC, _FIRST_FIELDS, _FIELD_BYTES = b"openssh-key-v1\0", (b"ssh-", b"ecdsa-", b"none", b"aes"), 1 << 16
+#: What private key files of length-prefixed fields begin with.
+_MAGIC = b"openssh-key-v1\0"
 
 
 def _length(data: bytes, at: int) -> tuple[int, int] | None:
@@ -53,34 +54,40 @@ def _length(data: bytes, at: int) -> tuple[int, int] | None:
 
 
 def _tagged_key(data: bytes) -> int:
-    """The bytes that a key encoding takes: a sequence that starts with a number and whose parts fill it; else 0."""
+    """The bytes that a private key's encoding takes: a sequence whose parts fill it; else 0.
+
+    It starts with a version number of one byte or, if the key is encrypted, with the method and then the encrypted bytes.
+    """
     bounds = _length(data, 0) if data[:1] == b"\x30" else None
-    if not bounds or bounds[1] > len(data) or data[bounds[0]:bounds[0] + 1] not in (b"\x02", b"\x30"):
+    if not bounds or bounds[1] > len(data):
         return 0
     at, end = bounds
-    parts = 0
+    tags, version = b"", data[at + 1:at + 2] == b"\1" and data[at + 2:at + 3] <= b"\3"
     while at < end:
         inner = _length(data, at)
         if not inner or inner[1] > end:
             return 0
-        at, parts = inner[1], parts + 1
-    return end if parts >= 2 and end >= 24 else 0
+        tags += data[at:at + 1]
+        at = inner[1]
+    private = (tags[:1] == b"\x02" and version and len(tags) >= 2) or tags == b"\x30\x04"
+    return end if private and end >= 24 else 0
 
 
 def _field_key(data: bytes) -> int:
-    """The bytes that a key file of length-prefixed fields takes; else 0."""
-    at = len(_MAGIC) if data.startswith(_MAGIC) else 0
-    fields, most = [], 3
-    while at + 4 <= len(data) and len(fields) < most:
+    """The bytes that a private key file of length-prefixed fields takes; else 0."""
+    if not data.startswith(_MAGIC):
+        return 0
+    at, fields, most = len(_MAGIC), 0, 3
+    while at + 4 <= len(data) and fields < most:
         size = int.from_bytes(data[at:at + 4], "big")
         if at + 4 + size > len(data):
             break
-        fields.append(data[at + 4:at + 4 + size])
+        fields += 1
         at += 4 + size
-        if len(fields) == 3 and data.startswith(_MAGIC) and at + 4 <= len(data):  # a count of public keys, these, and the private part
+        if fields == 3 and at + 4 <= len(data):  # a count of public keys, these, and the private part
             most += int.from_bytes(data[at:at + 4], "big") + 1
             at += 4
-    return at if len(fields) >= 2 and fields[0].startswith(_FIRST_FIELDS) else 0
+    return at if fields >= 2 else 0
 
 
 def _decoded(text: str) -> bytes:
@@ -115,10 +122,12 @@ def _key_end(text: str, at: int) -> int:
 
     head = read(27)
     bounds = _length(head, 0) if head[:1] == b"\x30" else None
-    if bounds:
-        size = _tagged_key(read(bounds[1]))
-    else:
-        size = _field_key(read(_FIELD_BYTES)) if head.startswith(_MAGIC) or head[4:].startswith(_FIRST_FIELDS) else 0
+    size = _tagged_key(read(bounds[1])) if bounds else 0
+    if head.startswith(_MAGIC):
+        most = 1 << 12
+        while len(data := read(most)) >= most:  # the file's length stands nowhere
+            most *= 4
+        size = _field_key(data)
     return _lines(text, at, size)[-1][1] if size else 0
 
 

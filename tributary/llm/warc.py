@@ -8,11 +8,13 @@ Archives are written by Spark's own file writer, so tasks can be run again and a
 from __future__ import annotations
 
 import hashlib
+import json
+import re
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
-import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +31,10 @@ FRAME_MAGIC = 0xFD2FB528
 #: Payloads from this size on are stored once; equal later ones refer to the first.
 LEAST_SHARED = 100
 DICTIONARY_BYTES, SAMPLE_BYTES = 32_768, 2_000_000
+#: Bytes of payloads that an archive holds, about.
+ARCHIVE_BYTES = 64_000_000
 
+_CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 
 
 def _record(page: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
@@ -38,9 +43,12 @@ def _record(page: int, url: str, payload: bytes, digest: str, refers_to: int | N
     kind = "response" if refers_to is None else "revisit"
     answer = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = answer + (payload if refers_to is None else b"")
+    escaped = _CONTROL.sub(lambda c: f"%{ord(c[0]):02X}", url)  # a header is one line
     lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name(uuid.UUID(int=page % 2**128))}",
-             "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Target-URI: {url}", f"WARC-Payload-Digest: sha256:{digest}",
+             "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Target-URI: {escaped}", f"WARC-Payload-Digest: sha256:{digest}",
              f"Content-Type: application/http; msgtype=response\r\nContent-Length: {len(block)}"]
+    if escaped != url:
+        lines.append(f"Original-URL: {json.dumps(url)}")
     if refers_to is not None:
         lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
                   f"WARC-Refers-To: {name(uuid.UUID(int=refers_to % 2**128))}"]
@@ -68,10 +76,11 @@ def _dictionary(records: list[bytes]) -> bytes:
 
 
 def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", payload: str = "html") -> None:
-    """Writes a record per page to archives, one for each task, in the folder ``path``.
+    """Writes a record per page to archives of about ``ARCHIVE_BYTES`` in the folder ``path``.
 
     The payload is the text in UTF-8 (null: empty). Of equal payloads of at least 100 bytes the one with the smallest
     key is stored as a response and the others refer to it. Keys are whole numbers and not null; a null URL is empty.
+    Control characters of a URL are escaped, and the URL as it was stands in a header of its own.
     """
     data = F.coalesce(pages[payload].cast("binary"), F.lit(b""))
     rows = pages.select(pages[key].cast("long").alias("page_id"), F.coalesce(pages[url].cast("string"), F.lit("")).alias("url"),
@@ -81,7 +90,8 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
               .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").select("digest", "first"))
     again = (rows.filter(F.length("payload") >= LEAST_SHARED).select("page_id", "digest").join(shared, "digest")
              .filter("page_id > first").select("page_id", "first"))
-    marked = rows.join(again, "page_id", "left")
+    size = rows.agg(F.sum(F.length("payload"))).first()[0] or 0
+    marked = rows.repartition(size // ARCHIVE_BYTES + 1, "page_id").join(again, "page_id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = None
@@ -145,27 +155,28 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch["content"]:
-                rows = []
-                for headers, block in parse_archive(archive.as_py()):
-                    answer, _, payload = block.partition(b"\r\n\r\n")
-                    size = int(answer.rpartition(b"Content-Length: ")[2])
-                    digest = headers["WARC-Payload-Digest"].removeprefix("sha256:")
-                    whole = headers["WARC-Type"] == "response"
-                    if whole and hashlib.sha256(payload).hexdigest() != digest:
-                        raise ValueError(f"damaged record {headers['WARC-Record-ID']}")
-                    other = headers.get("WARC-Refers-To")
-                    rows.append((_page(headers["WARC-Record-ID"]), headers["WARC-Target-URI"], headers["WARC-Type"],
-                                 other and _page(other), payload if whole else None, size, digest))
-                yield from _batches(rows)
+                yield from _batches(map(_row, parse_archive(archive.as_py())))
 
     files = spark.read.format("binaryFile").load(path).select("content")
     return map_batches(files, run, "page_id long, url string, record_type string, refers_to long, payload binary, "
                                    "payload_bytes long, payload_digest string")
 
 
-def _batches(rows: list[tuple], most: int = 1000) -> Iterator[pa.RecordBatch]:
+def _row(record: tuple[dict[str, str], bytes]) -> tuple:
+    headers, block = record
+    answer, _, payload = block.partition(b"\r\n\r\n")
+    size = int(answer.rpartition(b"Content-Length: ")[2])
+    digest = headers["WARC-Payload-Digest"].removeprefix("sha256:")
+    whole = headers["WARC-Type"] == "response"
+    if whole and hashlib.sha256(payload).hexdigest() != digest:
+        raise ValueError(f"damaged record {headers['WARC-Record-ID']}")
+    url = json.loads(headers["Original-URL"]) if "Original-URL" in headers else headers["WARC-Target-URI"]
+    other = headers.get("WARC-Refers-To")
+    return (_page(headers["WARC-Record-ID"]), url, headers["WARC-Type"], other and _page(other), payload if whole else None, size, digest)
+
+
+def _batches(rows: Iterator[tuple], most: int = 500) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                         ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
-    for start in np.arange(0, len(rows), most).tolist():
-        columns = zip(*rows[start:start + most], strict=True)
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+    while part := list(islice(rows, most)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part, strict=True), schema, strict=True)], schema=schema)
