@@ -36,10 +36,11 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Documents of which nothing is left go.
     """
-    left = repeats.remove_repeats(docs).select("doc_id", F.col("kept").alias("left"), "n_removed")
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("left"))
-    cut = docs.join(left, "doc_id").withColumn("text", text).filter("n_removed = 0 OR length(trim(text)) > 0")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cut = repeats.remove_repeats(docs).select("doc_id", F.struct("kept", "n_removed").alias("_left"))
+    whole = F.col("_left.n_removed") == 0
+    text = F.when(whole, F.col("text")).otherwise(F.col("_left.kept"))
+    left = docs.join(cut, "doc_id").withColumn("text", text).filter(whole | (F.length(F.trim("text")) > 0))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
