@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def build_session(app: str = "tributary", master: str | None = None, **conf: str) -> SparkSession:
@@ -28,9 +29,6 @@ def build_session(app: str = "tributary", master: str | None = None, **conf: str
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
-        # keys of removed replays outgrow an executor's memory
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     defaults.update(conf)
     for key, value in defaults.items():
@@ -43,6 +41,15 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Streams started from now on keep their state on the executors' disks, unless the session names another store.
+
+    Streams that remember every record would outgrow the executors' memory.
+    """
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up if it is missing."""
     root = spark.conf.get("spark.checkpoint.dir", None)

@@ -3,8 +3,7 @@
 Every job reads the raw records as a stream and drops replayed copies by
 their record key, however late or out of order they are delivered. The state
 that this takes is one key (partition and offset) for each record, kept in
-the checkpoint and, in sessions from :mod:`tributary.session`, on the
-executors' disks instead of in memory. Each sink keeps its own checkpoint,
+the checkpoint and on the executors' disks. Each sink keeps its own checkpoint,
 so sinks progress and restart independently.
 """
 
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tributary import session
 from tributary.functions import ticks
 from tributary.operators import weblog as W
 from tributary.sources import catalog, topics
@@ -33,7 +33,8 @@ def stamp_arrival(stream: DataFrame, column: str = "ingest_ts") -> DataFrame:
 
 
 def distinct_records(raw_stream: DataFrame) -> DataFrame:
-    """Each topic record once, over all batches and restarts of a job."""
+    """Each topic record once, over all batches and restarts of a job. The keys of past records lie on disk."""
+    session.keep_state_on_disk(raw_stream.sparkSession)
     return raw_stream.dropDuplicates(W.RECORD_KEY)
 
 
