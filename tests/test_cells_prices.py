@@ -1,11 +1,14 @@
 """Cell-store puts, gets and scans; price documents, alerts and the price tables."""
 
 import datetime as dt
+import random
 
 from tributary.operators import cells as C
 from tributary.operators import prices as P
+from tributary.operators.history import as_of
 from tributary.plans import cells as CP
 from tributary.plans import prices as PP
+from tributary.sources.cell_store import CellStore
 from tributary.sources.parquet import PRICE_QUOTES, PROFILE_CELLS
 
 
@@ -69,11 +72,48 @@ def test_upsert_is_idempotent_and_split_invariant(spark, tmp_path):
 
 
 def test_later_puts_rewrite_only_their_part_of_the_store(spark, tmp_path):
-    store = tmp_path / "cells"
-    CP.apply_puts(spark, str(store), cells(spark, [(f"r{k}", "cf", "a", "old", 1) for k in range(40)]))
-    before = {str(f) for f in store.glob("part=*/*.parquet")}
-    report = CP.merge_report(spark, str(store), cells(spark, [("r3", "cf", "a", "new", 2), ("r3", "cf", "a", "new", 2)]))
+    store = CellStore(spark, str(tmp_path))
+    store.put(cells(spark, [(f"r{k}", "cf", "a", "old", 1) for k in range(40)]))
+    before = set(tmp_path.glob("of=16/part=*/*.parquet"))
+    report = CP.merge_report(store, cells(spark, [("r3", "cf", "a", "new", 2), ("r3", "cf", "a", "new", 2)]))
     assert [tuple(r) for r in report.collect()] == [("r3", "cf", "a", "old", 1, "new", 2)]
-    after = {str(f) for f in store.glob("part=*/*.parquet")}
+    after = set(tmp_path.glob("of=16/part=*/*.parquet"))
     assert len(before - after) == len(after - before) == 1
-    assert spark.read.parquet(str(store)).count() == 40
+    assert store.read().count() == 40
+
+
+def test_a_get_opens_only_the_parts_of_its_rows(spark, tmp_path, monkeypatch):
+    store = CellStore(spark, str(tmp_path))
+    store.put(cells(spark, [(f"r{k}", "cf", q, f"{k}", 1) for k in range(60) for q in "ab"]))
+    asked = cells(spark, [("r7", "", "", "", 0), ("r7", "", "", "", 0), ("none", "", "", "", 0)])
+    parts = {r.part for r in asked.select(CellStore._part(16).alias("part")).collect()}
+    for file in tmp_path.glob("of=16/part=*/*.parquet"):
+        if int(file.parent.name[5:]) not in parts:
+            file.write_bytes(b"not readable")
+            (file.parent / f".{file.name}.crc").unlink()
+    assert sorted(tuple(r) for r in store.get(asked).collect()) == [("r7", "cf", "a", "7", 1), ("r7", "cf", "b", "7", 1)]
+    assert [tuple(r) for r in store.get(asked, "cf", "b").collect()] == [("r7", "cf", "b", "7", 1)]
+
+
+def test_many_keys_are_joined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tributary.sources.cell_store.FEW_KEYS", 3)
+    store = CellStore(spark, str(tmp_path))
+    rows = [(f"r{k}", "cf", "a", f"{k}", 1) for k in range(30)]
+    store.put(cells(spark, rows))
+    assert sorted(tuple(r) for r in store.get(cells(spark, rows[:9])).collect()) == sorted(rows[:9])
+
+
+def test_values_as_they_were(spark):
+    rng = random.Random(5)
+    keys = ["hot"] * 8 + ["a", "b", None]
+    rows = [(rng.choice(keys), rng.randrange(-50, 300), k) for k in range(400)]
+    values = [(rng.choice(keys), rng.randrange(-50, 300), rng.choice(["", "x", "y", "é"])) for _ in range(60)]
+    found = as_of(spark.createDataFrame(rows, "key string, at long, n int"), spark.createDataFrame(values, "key string, at long, value string"),
+                  "key", "at", "value", width=20)
+    got = {r.n: (r.value, r.value_at) for r in found.collect()}
+    for key, at, n in rows:
+        if key is None:
+            assert n not in got  # like any join, it leaves rows without a key out
+            continue
+        known = [(t, v) for k, t, v in values if k == key and t <= at]
+        assert got[n] == (max(known)[::-1] if known else (None, None))

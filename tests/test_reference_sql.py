@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from tests.oracle import assert_same_bag
+from tests.oracle import assert_same_bag, duckdb_rows, rows_of, spark_rows
 from tributary.plans import cells, clickstream, customers, movies, prices, staff, staff_tables, text, weblog_sql
-from tributary.plans import clickstream_reports, weblog_archive, weblog_streams
+from tributary.plans import clickstream_reports, recommendations, weblog_archive, weblog_streams
 
 CASES = [
     (cells.cells_put_latest, cells.CELLS_PUT_LATEST_SQL),
@@ -14,7 +14,12 @@ CASES = [
     (cells.cells_get_columns, cells.CELLS_GET_COLUMNS_SQL),
     (cells.cells_scan_rows, cells.CELLS_SCAN_ROWS_SQL),
     (cells.cells_merge_puts, cells.CELLS_MERGE_PUTS_SQL),
+    (cells.cells_recent_rows, cells.CELLS_RECENT_ROWS_SQL),
+    (cells.stat_history_by_language, cells.STAT_HISTORY_BY_LANGUAGE_SQL),
     (clickstream_reports.clickstream_visits, clickstream_reports.CLICKSTREAM_VISITS_SQL),
+    (clickstream_reports.page_flow, clickstream_reports.PAGE_FLOW_SQL),
+    (recommendations.movie_similar, recommendations.MOVIE_SIMILAR_SQL),
+    (prices.price_document_fields, prices.PRICE_DOCUMENT_FIELDS_SQL),
     (clickstream_reports.page_response_report, clickstream_reports.PAGE_RESPONSE_REPORT_SQL),
     (clickstream_reports.clickstream_late_corrections, clickstream_reports.LATE_CORRECTIONS_SQL),
     (clickstream_reports.weblog_quarantine_stream, weblog_sql.WEBLOG_QUARANTINE_SQL),
@@ -102,3 +107,12 @@ def test_tagged_rows_add_up(spark, sf001):
                                                   clickstream.request_rate_per_second,
                                                   clickstream.error_rate_per_second))
     assert tagged == parts
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_page_visitors_are_within_two_percent(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    names, exact = duckdb_rows(folder, clickstream_reports.PAGE_VISITORS_SQL)
+    expected = {row[:3]: row[3] for row in rows_of(names, exact, ["span", "starts_at", "page", "sessions"])}
+    found = {row[:3]: row[3] for row in spark_rows(clickstream_reports.page_visitors(spark, folder).select("span", "starts_at", "page", "sessions"))[1]}
+    assert found.keys() == expected.keys() and all(abs(found[k] - n) <= 0.02 * n for k, n in expected.items())

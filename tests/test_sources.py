@@ -26,9 +26,9 @@ def test_upsert_keeps_untouched_partitions(spark, tmp_path):
 
 def test_range_predicates_on_narrow_ranges(spark):
     df = spark.createDataFrame([(k,) for k in [5, 6, 6, 7, None]], "k long")
-    for lo, hi, n in [(5, 7, 4), (5, 5, 3), (None, None, 3)]:
-        preds = jdbc.range_predicates("k", lo, hi, n)
-        assert 1 <= len(preds) <= n
+    for starts in ([], [5], [6, 7], [5, 6, 7, 9]):
+        preds = jdbc.range_predicates("k", starts)
+        assert len(preds) == len(starts) + 1
         total = sum(df.filter(p).count() for p in preds)
         assert total == df.count()
 

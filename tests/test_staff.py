@@ -1,10 +1,12 @@
 """Department lookups by three join strategies, export constraints and range-split imports."""
 
 import datetime as dt
+import random
 
 from tributary.operators import relational as J
+from tributary.operators import snapshots
 from tributary.plans import staff, staff_tables
-from tributary.sources import jdbc
+from tributary.sources import jdbc, versions
 from tributary.sources.parquet import EMPLOYEES
 
 
@@ -69,12 +71,42 @@ def test_range_predicates_cover_every_key_once(spark):
     df = spark.createDataFrame([(k,) for k in keys], "k long")
     df.createOrReplaceTempView("split_source")
     for n in (1, 3, 4, 7):
-        preds = jdbc.range_predicates("k", -5, 1000, n)
-        assert len(preds) == n
         got = jdbc.import_split(spark, "SELECT k FROM split_source", "k", n)
         assert sorted((r.k is None, r.k or 0) for r in got.collect()) == sorted((k is None, k or 0) for k in keys)
 
 
+def test_ranges_are_even_where_keys_cluster(spark):
+    # most keys lie close together, a few far away
+    spark.range(4000).selectExpr("if(id % 100 = 0, id * 1000000, id) AS k").createOrReplaceTempView("clustered_source")
+    starts = jdbc.range_starts(spark, "SELECT k FROM clustered_source", "k", 8)
+    sizes = [spark.table("clustered_source").filter(p).count() for p in jdbc.range_predicates("k", starts)]
+    assert len(sizes) == 8 and sum(sizes) == 4000 and max(sizes) <= 1.5 * 4000 / 8
+
+
+def staff_file(spark, seed):
+    """A made-up staff file: copies, missing departments and values, other people and values for every seed."""
+    rng = random.Random(seed)
+    rows = [(n, dt.date(1960, 1, 1), "Ann", f"L{rng.randrange(3)}", rng.choice(["M", "F", None]), rng.choice([None, dt.date(1990, 1, 1)]), dept)
+            for n in range(60) for dept in ("d1", None) if rng.random() < 0.6]
+    return spark.createDataFrame(rows + rng.sample(rows, 9), EMPLOYEES)
+
+
+def test_sending_changes_brings_a_copy_in_step(spark, tmp_path):
+    path = str(tmp_path)
+    for seed in (1, 2, 2, 3):
+        staff_now = staff_file(spark, seed)
+        before = versions.newest(spark, path)
+        changed = staff_tables.sync_staff(staff_now, path)
+        now = versions.newest(spark, path)
+        copy = spark.read.parquet(now)
+        expected = set(map(tuple, staff_now.collect()))
+        assert set(map(tuple, copy.collect())) == expected and copy.count() == len(expected)
+        assert set(map(tuple, snapshots.apply_changes(copy, changed, staff_tables.STAFF_KEY).collect())) == expected
+        assert (changed.count() == 0) == (before == now) == (before is not None and expected == last)
+        last = expected
+    assert staff_tables.sync_staff(staff_now.limit(0), path).filter("change = 'delete'").count() == len(expected)
+
+
 def test_merge_statement_dialects():
     ansi = jdbc.merge_statement("t", "s", ["id"], ["id", "v"])
     assert ansi.startswith("MERGE INTO t t USING s s ON t.id = s.id") and "UPDATE SET v = s.v" in ansi

@@ -3,7 +3,11 @@
 import datetime as dt
 import glob
 
-from tributary.plans.weblog_archive import archive
+import pytest
+
+from tests.oracle import assert_same_bag
+from tributary.plans import weblog_archive
+from tributary.plans.weblog_archive import archive, compact, read_archive
 from tributary.sources.parquet import WEBLOG_RAW
 
 
@@ -27,3 +31,32 @@ def test_files_roll_and_keep_order(spark, tmp_path):
 
 def test_empty_log(spark, tmp_path):
     assert archive(spark, spark.createDataFrame([], WEBLOG_RAW), str(tmp_path)).count() == 0
+
+
+def test_merging_keeps_every_line_in_order(spark, tmp_path, monkeypatch):
+    start = dt.datetime(2026, 3, 2, 22, 0, tzinfo=dt.timezone.utc)
+    # lines made up for the test, some with breaks
+    rows = [(k, 0, start + dt.timedelta(seconds=97 * k), f"line {k}" + "\nrest" * (k % 7 == 0)) for k in range(120)]
+    home = str(tmp_path)
+    archive(spark, spark.createDataFrame(rows, WEBLOG_RAW), home, most=4)
+    lines = sorted(map(tuple, read_archive(spark, home).collect()))
+    with monkeypatch.context() as patch:  # a run that stops before it turns readers to the new files
+        patch.setattr(weblog_archive.versions, "write_next", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            compact(spark, home)
+    reader = read_archive(spark, home)
+    for _ in range(2):
+        days = compact(spark, home, most=1000).collect()
+        assert {r.day: r.records for r in days} == {"260302": 75, "260303": 45}
+        assert all(r.files_after == 1 < r.files_before for r in days)
+        assert sorted(map(tuple, read_archive(spark, home).collect())) == sorted(map(tuple, reader.collect())) == lines
+    files = [p for p in (tmp_path / "merged").glob("*/day=260302/*.txt")]
+    assert files[-1].read_text() == "".join(f"{line}\n" for _, _, at, line in rows if at.day == 2)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_merged_days_match_reference_sql(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    days = weblog_archive.weblog_archive_compact(spark, folder)
+    assert days.filter("files_after < 1 OR files_after >= files_before AND files_before > 1").count() == 0
+    assert_same_bag(days.drop("files_after"), folder, weblog_archive.ARCHIVE_COMPACT_SQL)

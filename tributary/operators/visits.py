@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions import ticks
+from tributary.operators.pages import page_of
 from tributary.operators.weblog import is_ad_request, is_error
 
 
@@ -50,8 +51,7 @@ def response_report(events: DataFrame, interval: str | int = "1 hour") -> DataFr
     counted before they are put in order, so a page that holds much of the log costs a row per distinct time.
     """
     start = ticks.bucket_start(ticks.epoch_millis(F.col("ts")), ticks.parse_duration_ms(interval))
-    page = F.substring_index(F.substring_index("url", "?", 1), "#", 1)
-    times = events.groupBy(ticks.millis_to_ts(start).alias("hour"), page.alias("page"), "response_time").agg(
+    times = events.groupBy(ticks.millis_to_ts(start).alias("hour"), page_of(F.col("url")).alias("page"), "response_time").agg(
         F.count("*").alias("n"), F.sum(is_error(F.col("response_code")).cast("long")).alias("errors"))
     group = Window.partitionBy("hour", "page")
     upto = F.sum("n").over(group.orderBy("response_time").rowsBetween(Window.unboundedPreceding, 0))

@@ -1,4 +1,4 @@
-"""Cell-store jobs over ``profile_cells`` puts: current state, gets and scans."""
+"""Cell-store jobs over ``profile_cells`` puts: current state, gets, scans and history."""
 
 from __future__ import annotations
 
@@ -6,34 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import cells as C
+from tributary.operators.history import as_of
 from tributary.session import scratch_path
-from tributary.sources import tables
+from tributary.sources.cell_store import CellStore
 from tributary.sources.parquet import PROFILE_CELLS, read_table
 
 # The rows a get asks for: row keys ending in this digit.
 REQUESTED_KEY_SUFFIX = "7"
 # The column a restricted get asks for.
 REQUESTED_FAMILY, REQUESTED_QUALIFIER = "pref", "lang"
-# Parts of a stored cell table.
-STORE_PARTS = 64
+# Rows that are looked up in the stored table: those written to last.
+RECENT_ROWS = 20
+# A day in milliseconds, the slice in which a row's history is put in order.
+DAY_MS = 86_400_000
 # Puts from this version on (2026-02-01 UTC, in milliseconds) are the later batch.
 LATER_VERSION = 1_769_904_000_000
 
 
-def apply_puts(spark: SparkSession, store_path: str, puts: DataFrame) -> DataFrame:
-    """Merges ``puts`` into the cell table at ``store_path`` (created when absent) and returns its cells.
-
-    Cells are stored by a hash of their key; only the parts that hold a put cell are written anew.
-    """
-    part = F.pmod(F.xxhash64(*C.CELL_KEY), F.lit(STORE_PARTS)).cast("int")
-    return tables.upsert(spark, store_path, puts.select(*C.CELL_COLUMNS), C.CELL_KEY, ["version", "value"], "part", part).select(*C.CELL_COLUMNS)
-
-
-def merge_report(spark: SparkSession, store_path: str, puts: DataFrame) -> DataFrame:
+def merge_report(store: CellStore, puts: DataFrame) -> DataFrame:
     """Merges ``puts`` into the stored cells and returns every cell put, with its value and version before and after."""
-    stored = spark.read.parquet(store_path).select(*C.CELL_KEY, F.col("value").alias("old_value"), F.col("version").alias("old_version"))
+    stored = store.get(puts).select(*C.CELL_KEY, F.col("value").alias("old_value"), F.col("version").alias("old_version"))
     before = puts.select(*C.CELL_KEY).distinct().join(stored, C.CELL_KEY, "left").checkpoint()
-    return before.join(apply_puts(spark, store_path, puts), C.CELL_KEY)
+    return before.join(store.put(puts), C.CELL_KEY)
 
 
 def current_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +37,30 @@ def current_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_put_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges all puts into a cell table (created on first use) and returns its current state."""
-    return apply_puts(spark, scratch_path(spark, "profile-cells"), read_table(spark, data_dir, "profile_cells"))
+    return CellStore(spark, scratch_path(spark, "profile-cells")).put(read_table(spark, data_dir, "profile_cells"))
 
 
 def cells_merge_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the earlier puts, merges the later ones, and returns every cell that these wrote."""
-    puts, path = read_table(spark, data_dir, "profile_cells"), scratch_path(spark, "merged-cells")
-    apply_puts(spark, path, puts.filter(F.col("version") < LATER_VERSION))
-    return merge_report(spark, path, puts.filter(F.col("version") >= LATER_VERSION))
+    puts, store = read_table(spark, data_dir, "profile_cells"), CellStore(spark, scratch_path(spark, "merged-cells"))
+    store.put(puts.filter(F.col("version") < LATER_VERSION))
+    return merge_report(store, puts.filter(F.col("version") >= LATER_VERSION))
+
+
+def cells_recent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cells of the rows written to last, read by key from the cell table."""
+    puts, store = read_table(spark, data_dir, "profile_cells"), CellStore(spark, scratch_path(spark, "recent-cells"))
+    store.put(puts)
+    recent = puts.groupBy("row_key").agg(F.max("version").alias("written")).orderBy(F.desc("written"), "row_key").limit(RECENT_ROWS)
+    return store.get(recent)
+
+
+def stat_history_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every statistic ever stored with the language that the user had set at that time."""
+    puts = read_table(spark, data_dir, "profile_cells")
+    stats = puts.filter(F.col("family") == "stat").select("row_key", "qualifier", "version", "value").distinct()
+    languages = C.get_cells(puts, F.lit(True), "pref", "lang").select("row_key", "version", F.col("value").alias("language"))
+    return as_of(stats, languages, "row_key", "version", "language", DAY_MS).withColumnRenamed("language_at", "language_version")
 
 
 def _requested_keys():
@@ -101,3 +111,17 @@ SELECT row_key, family, qualifier,
        max(version) FILTER (version < 1769904000000) AS old_version,
        arg_max(value, (version, value COLLATE "C")) AS value, max(version) AS version
 FROM profile_cells GROUP BY row_key, family, qualifier HAVING max(version) >= 1769904000000"""
+
+CELLS_RECENT_ROWS_SQL = "WITH " + CURRENT_CELLS_CTE + """
+SELECT * FROM current WHERE row_key IN (
+  SELECT row_key FROM profile_cells GROUP BY row_key ORDER BY max(version) DESC, row_key COLLATE "C" LIMIT 20)"""
+
+STAT_HISTORY_BY_LANGUAGE_SQL = """
+WITH stats AS (
+  SELECT DISTINCT row_key, qualifier, version, value FROM profile_cells WHERE family = 'stat'
+), languages AS (
+  SELECT row_key, version, max(value COLLATE "C") AS language FROM profile_cells
+  WHERE family = 'pref' AND qualifier = 'lang' GROUP BY row_key, version
+)
+SELECT s.*, l.language, l.version AS language_version
+FROM stats s ASOF LEFT JOIN languages l ON s.row_key = l.row_key AND s.version >= l.version"""

@@ -14,10 +14,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.operators import snapshots
 from tributary.session import scratch_path
-from tributary.sources import catalog, files, jdbc, paths, tables
+from tributary.sources import catalog, files, jdbc, paths, tables, versions
 from tributary.sources.parquet import DEPARTMENTS, EMPLOYEES, read_table
 
+STAFF_KEY = ["emp_no", "dept_no"]
 EXPORT_COLUMNS = ["emp_no", "birth_date", "first_name", "last_name", "gender", "hire_date"]
 # Constraints of the export target table: allowed genders and maximum name lengths.
 GENDERS = ("M", "F")
@@ -120,6 +122,20 @@ def employee_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_employees(spark, read_table(spark, data_dir, "employees"), scratch_path(spark, "export"))
 
 
+def sync_staff(staff: DataFrame, path: str) -> DataFrame:
+    """Brings the staff table at ``path`` in step with ``staff`` and returns what had to change: inserts, updates and deletions.
+
+    Only differing rows are sent. The table, created when absent, is replaced as a whole, so readers never see half of the changes.
+    """
+    spark = staff.sparkSession
+    stored = versions.newest(spark, path)
+    target = spark.read.schema(EMPLOYEES).parquet(stored) if stored else spark.createDataFrame([], EMPLOYEES)
+    changed = snapshots.changes(target, staff, STAFF_KEY).checkpoint()
+    if not stored or not changed.isEmpty():
+        versions.write_next(spark, path, snapshots.apply_changes(target, changed, STAFF_KEY))
+    return changed
+
+
 def department_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends the departments twice to a table created by the first append."""
     database = new_database(spark, scratch_path(spark, "department-append"))

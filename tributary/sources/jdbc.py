@@ -38,38 +38,37 @@ def import_query(spark: SparkSession, sql: str, url: str | None = None,
     return _reader(spark, url, properties).option("query", sql).load()
 
 
-def key_bounds(spark: SparkSession, sql: str, column: str, url: str | None = None,
-               properties: dict[str, str] | None = None) -> tuple:
-    """Minimum and maximum of ``column`` over the query, computed where the data lives."""
-    bounds = f"SELECT min({column}) AS lo, max({column}) AS hi FROM ({sql}) q"
-    row = import_query(spark, bounds, url, properties).first()
-    return row["lo"], row["hi"]
+def range_starts(spark: SparkSession, sql: str, column: str, n: int, url: str | None = None,
+                 properties: dict[str, str] | None = None) -> list:
+    """Values of ``column`` that cut the query's rows into ``n`` ranges of about equal size, found where the data lives."""
+    if url is None:
+        shares = ", ".join(str(k / n) for k in range(1, n)) or "0.5"
+        row = spark.sql(f"SELECT percentile_approx({column}, array({shares}), 100000) AS starts FROM ({sql}) q").first()
+        return sorted(set(row["starts"] or []))
+    tiles = (f"SELECT min({column}) AS first FROM (SELECT {column}, ntile({n}) OVER (ORDER BY {column}) AS tile "
+             f"FROM ({sql}) q WHERE {column} IS NOT NULL) t WHERE tile > 1 GROUP BY tile")
+    return sorted({row[0] for row in import_query(spark, tiles, url, properties).collect()})
 
 
-def range_predicates(column: str, lo: int, hi: int, n: int) -> list[str]:
-    """``n`` disjoint predicates covering every value of ``column`` (and null) exactly once."""
-    if n < 1:
-        raise ValueError("need at least one range")
-    if lo is None or hi is None or n == 1 or hi <= lo:
+def range_predicates(column: str, starts: list) -> list[str]:
+    """Disjoint predicates, one more than ``starts``, that cover every value of ``column`` (and null) exactly once."""
+    if not starts:
         return [f"{column} IS NOT NULL OR {column} IS NULL"]
-    step = (hi - lo) / n
-    cuts = sorted({int(lo + step * i) for i in range(1, n)})
-    preds = [f"{column} < {cuts[0]} OR {column} IS NULL"]
-    preds += [f"{column} >= {a} AND {column} < {b}" for a, b in zip(cuts, cuts[1:])]
-    preds.append(f"{column} >= {cuts[-1]}")
-    return preds
+    return [f"{column} < {starts[0]} OR {column} IS NULL",
+            *(f"{column} >= {a} AND {column} < {b}" for a, b in zip(starts, starts[1:])), f"{column} >= {starts[-1]}"]
 
 
 def import_split(spark: SparkSession, sql: str, split_by: str, n: int, url: str | None = None,
                  properties: dict[str, str] | None = None) -> DataFrame:
-    """Parallel import of ``sql`` split into ``n`` ranges of ``split_by``.
+    """Parallel import of ``sql`` split into ``n`` ranges of the number ``split_by``, about equal in rows however its values lie.
 
     With a database, each range is one partition of the JDBC read (the
     database evaluates each range query). Without one, each range is a
     filtered read of the catalog query, pushed down to its files.
     """
-    lo, hi = key_bounds(spark, sql, split_by, url, properties)
-    predicates = range_predicates(split_by, lo, hi, n)
+    if n < 1:
+        raise ValueError("need at least one range")
+    predicates = range_predicates(split_by, range_starts(spark, sql, split_by, n, url, properties) if n > 1 else [])
     if url is not None:
         props = dict(properties or {})
         return spark.read.jdbc(url, f"({sql}) q", predicates=predicates, properties=props)

@@ -16,24 +16,30 @@ from tributary.sources import paths
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, key: list[str], order: list[str],
-           partition_by: str, partition_expr: Column) -> DataFrame:
+           partition_by: str, partition_expr: Column, lookup: str | None = None) -> DataFrame:
     """Merges ``updates`` into the table at ``path`` (created when absent).
 
     For each key the row with the greatest ``order`` values survives, whether
     it is stored or new. The table is partitioned by ``partition_by``
-    (computed as ``partition_expr``); only touched partitions are rewritten.
+    (computed as ``partition_expr``); only touched partitions are rewritten,
+    a large one by several tasks. Files are sorted by the column ``lookup``
+    and have a Bloom filter of it, if one is named.
     """
     incoming = updates.withColumn(partition_by, partition_expr)
     if paths.exists(spark, path):
-        touched = incoming.select(partition_by).distinct()
-        stored = spark.read.parquet(path).join(touched, partition_by, "left_semi")
+        touched = [row[0] for row in incoming.select(partition_by).distinct().collect()]
+        stored = spark.read.parquet(path).filter(F.col(partition_by).isin(touched))
         incoming = stored.unionByName(incoming.select(*stored.columns))
     others = [c for c in incoming.columns if c not in key]
     merged = (incoming.groupBy(*key)
               .agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"))
               .select(*key, "_row.*")
               .checkpoint())
-    (merged.repartition(partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    dealt = merged.hint("rebalance", partition_by)
+    if lookup:
+        dealt = dealt.sortWithinPartitions(partition_by, lookup)
+    (dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .options(**({f"parquet.bloom.filter.enabled#{lookup}": "true"} if lookup else {}))
      .partitionBy(partition_by).parquet(path))
     return spark.read.parquet(path)
 
