@@ -91,7 +91,9 @@ class FinalResults:
 
     @staticmethod
     def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(path) if paths.exists(spark, path) else spark.createDataFrame([], schema)
+        if not paths.exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(f"{schema}, batch_id int").parquet(path).drop("batch_id")
 
 
 def closed_visits(home: str, timeout: str | int = "30 seconds", lateness: str | int = "30 seconds",
