@@ -114,6 +114,15 @@ def test_merge_statement_dialects():
     assert [jdbc.dialect_of(f"jdbc:{d}://db/x") for d in ("mysql", "mariadb", "postgresql")] == ["mysql", "mysql", "ansi"]
 
 
+def test_statistics_reach_mysql_by_the_statement_of_the_script(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(jdbc, "_retried", lambda spark, url, properties, statements, retries: sent.append(statements))
+    stats = spark.range(5).selectExpr("timestamp_seconds(id) AS ts", "id AS a", "2 * id AS b")
+    jdbc.run_statements(stats.select(jdbc.replace_statement("stats", "ts", ["a", "b"])), "jdbc:mysql://db/x", batch_size=2)
+    assert [len(batch) - 1 for batch in sent] == [2, 2, 1] and {batch[0] for batch in sent} == {"SET time_zone = '+00:00'"}
+    assert sorted(s for batch in sent for s in batch[1:])[3] == "REPLACE INTO stats (ts, a, b) values ('1970-01-01 00:00:03', 3, 6)"
+
+
 def test_delimited_export_keeps_nulls_and_spaces(spark, tmp_path):
     d = dt.date(1960, 1, 1)
     rows = [(1, d, " Ann", "Lee ", None, None, None), (2, d, "", "Ng", "M", d, "d1")]

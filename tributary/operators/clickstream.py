@@ -40,6 +40,8 @@ from tributary.functions import ticks
 from tributary.operators.weblog import is_ad_request, is_error
 
 STATS_COLUMNS = ["ts", "active_session", "ads_per_second", "request_per_second", "error_per_second"]
+#: Ticks that one task adds up in order.
+GROUP_TICKS = 3600
 METRICS = ["active_session", "ads_per_second", "request_per_second", "error_per_second"]
 
 
@@ -269,10 +271,11 @@ def arrival_time_stats(events: DataFrame, interval: str | int = "1 second", time
                                          F.col("t_us") + timeout_us, F.lit((last_tick + 1) * interval_us - 1)),
                                  interval_us).alias("_hi")))
     zero = F.lit(0).cast("long")
-    active = (spans.filter(F.col("_lo") <= F.col("_hi"))
-              .select(F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_t"))
-              .select("_t", F.lit(1).cast("long").alias("active"), zero.alias("requests"),
-                      zero.alias("ads"), zero.alias("errors")))
+    # a span adds one active session at its first tick and takes it away after its last
+    changes = F.array(F.struct(F.col("_lo").alias("_t"), F.lit(1).cast("long").alias("active")),
+                      F.struct((F.col("_hi") + 1).alias("_t"), F.lit(-1).cast("long").alias("active")))
+    active = (spans.filter(F.col("_lo") <= F.col("_hi")).select(F.inline(changes))
+              .select("_t", "active", zero.alias("requests"), zero.alias("ads"), zero.alias("errors")))
     punctual = (ev.filter(ticks.floor_div(F.col("a_us"), interval_us) == ticks.floor_div(F.col("t_us"), interval_us))
                 .select((ticks.floor_div(F.col("t_us"), interval_us) + 1).alias("_t"), zero.alias("active"),
                         F.lit(1).cast("long").alias("requests"), "ads", "errors"))
@@ -282,9 +285,16 @@ def arrival_time_stats(events: DataFrame, interval: str | int = "1 second", time
         .checkpoint())
 
     spine = spark.range(first_tick, last_tick + 1).select(F.col("id").alias("_t"))
-    filled = spine.join(per_tick.filter(F.col("_t") <= last_tick), "_t", "left")
-    return filled.select(ticks.millis_to_ts(F.col("_t") * interval_ms).alias("ts"),
-                         *(F.coalesce(F.col(m), zero).alias(m) for m in METRICS))
+    filled = (spine.join(per_tick, "_t", "left").withColumn("_group", ticks.floor_div(F.col("_t"), GROUP_TICKS))
+              .select("_t", "_group", *(F.coalesce(F.col(m), zero).alias(m) for m in METRICS)))
+    # ticks are added up within groups, and whole groups once more
+    earlier = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (filled.groupBy("_group").agg(F.sum("active_session").alias("_change"))
+               .select("_group", F.coalesce(F.sum("_change").over(earlier), zero).alias("_carried")))
+    so_far = F.sum("active_session").over(Window.partitionBy("_group").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0))
+    return (filled.withColumn("active_session", so_far).join(carried, "_group")
+            .withColumn("active_session", F.col("active_session") + F.col("_carried"))
+            .select(ticks.millis_to_ts(F.col("_t") * interval_ms).alias("ts"), *METRICS))
 
 
 def union_tagged(value_column: str = "value", tag_column: str = "metric", **frames: DataFrame) -> DataFrame:

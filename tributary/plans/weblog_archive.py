@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,13 +43,14 @@ def archive(spark: SparkSession, raw: DataFrame, home: str, interval: str | int
 
     Files lie at ``home/archive/day=<yyMMdd>/slot=<epoch seconds>/file_no=<n>``. Fails if they don't hold what the list says.
     """
-    placed = in_files(W.dedup_records(raw), interval, most)
+    placed = in_files(W.dedup_records(raw), interval, most).persist(StorageLevel.DISK_ONLY)  # for the files and for the list
     (placed.repartition("slot", "file_no").sortWithinPartitions(*FILE, *ORDER).select("line", *FILE)
      .write.partitionBy(*FILE).text(f"{home}/archive"))
     breaks = F.length("line") - F.length(F.replace("line", F.lit("\n"), F.lit("")))
     placed.groupBy(*FILE).agg(
         F.count("*").alias("records"), F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"),
         F.sum(breaks).alias("breaks")).write.parquet(f"{home}/manifest")
+    placed.unpersist()
 
     manifest = spark.read.parquet(f"{home}/manifest")
     lines = spark.read.schema("value string").option("lineSep", "\n").text(f"{home}/archive").select(F.input_file_name().alias("file"))

@@ -12,7 +12,10 @@ where ``sql`` runs on Spark over registered tables or views.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _reader(spark: SparkSession, url: str, properties: dict[str, str] | None):
@@ -98,6 +101,45 @@ def replace_into(table: str, columns: list[str]) -> str:
     return f"REPLACE INTO {table} ({', '.join(columns)})"
 
 
+def replace_statement(table: str, time: str, numbers: list[str]) -> Column:
+    """MySQL's statement that puts a row, keyed by its ``time`` in whole seconds of UTC, in place of an older one."""
+    values = [F.concat(F.lit("'"), F.date_format(time, "yyyy-MM-dd HH:mm:ss"), F.lit("'")), *map(F.col, numbers)]
+    return F.concat(F.lit(replace_into(table, [time, *numbers]) + " values ("), F.concat_ws(", ", *values), F.lit(")"))
+
+
+def run_statements(statements: DataFrame, url: str, properties: dict[str, str] | None = None, batch_size: int = 200, retries: int = 5) -> None:
+    """Runs the statements of the first column in the database, ``batch_size`` at a time, each batch up to ``retries`` times.
+
+    They pass through the calling process one batch after the other: for tables whose size follows time, like
+    statistics per second, not the traffic. Statements must bear being run again.
+    """
+    rows = (row[0] for row in statements.toLocalIterator())
+    while batch := list(islice(rows, batch_size)):
+        _retried(statements.sparkSession, url, properties, ["SET time_zone = '+00:00'", *batch], retries)
+
+
+def _retried(spark: SparkSession, url: str, properties: dict[str, str] | None, statements: list[str], retries: int) -> None:
+    """Runs statements over one connection, and all of them anew over another if one fails."""
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for key, value in (properties or {}).items():
+        props.setProperty(key, value)
+    last = None
+    for _ in range(retries):
+        connection = jvm.java.sql.DriverManager.getConnection(url, props)
+        try:
+            batch = connection.createStatement()
+            for statement in statements:
+                batch.addBatch(statement)
+            batch.executeBatch()
+            return
+        except Exception as error:
+            last = error
+        finally:
+            connection.close()
+    raise last
+
+
 def merge_statement(table: str, staging: str, keys: list[str], columns: list[str], dialect: str = "ansi") -> str:
     """The statement that replaces rows of ``table`` by key from ``staging``."""
     if dialect == "mysql":
@@ -119,18 +161,4 @@ def upsert(df: DataFrame, url: str, table: str, keys: list[str], properties: dic
     staging = f"{table}_staging"
     export_table(df, url, staging, properties, batch_size, mode="overwrite")
     statement = merge_statement(table, staging, keys, df.columns, dialect or dialect_of(url))
-    jvm = df.sparkSession.sparkContext._jvm
-    props = jvm.java.util.Properties()
-    for key, value in (properties or {}).items():
-        props.setProperty(key, value)
-    last = None
-    for _ in range(retries):
-        connection = jvm.java.sql.DriverManager.getConnection(url, props)
-        try:
-            connection.createStatement().executeUpdate(statement)
-            return
-        except Exception as error:
-            last = error
-        finally:
-            connection.close()
-    raise last
+    _retried(df.sparkSession, url, properties, [statement], retries)

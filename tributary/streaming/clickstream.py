@@ -88,7 +88,10 @@ class TrafficStatsSink:
             # the refreshed hours replace their rows in the database table, keyed by ts
             url, table, props = self.jdbc
             refreshed = spark.read.parquet(self.stats_path).filter(F.col("hour").isin(hours))
-            jdbc.upsert(refreshed.select(*C.STATS_COLUMNS), url, table, ["ts"], props)
+            if jdbc.dialect_of(url) == "mysql":
+                jdbc.run_statements(refreshed.select(jdbc.replace_statement(table, "ts", C.METRICS)), url, props)
+            else:
+                jdbc.upsert(refreshed.select(*C.STATS_COLUMNS), url, table, ["ts"], props)
 
     def read_stats(self, spark: SparkSession) -> DataFrame:
         if not paths.exists(spark, self.stats_path):
