@@ -3,9 +3,10 @@
 import datetime as dt
 import random
 
-from tributary.sources.parquet import WEBLOG_RAW
+from tributary.operators.text import windowed_word_count
+from tributary.sources.parquet import TEXT_LINES, WEBLOG_RAW
 from tributary.session import STATE_STORE
-from tributary.streaming.final import closed_visits, hourly_statement
+from tributary.streaming.final import closed_visits, final_windows, hourly_statement
 from tributary.streaming.sinks import run_available, start
 from tributary.streaming.weblog import distinct_records
 
@@ -118,6 +119,26 @@ def test_hourly_statement_carries_late_requests_over(spark, tmp_path):
     assert read() == [(9, "/ads/page", 2, 0), (10, "/ads/page", 1, 2), (11, "/ads/page", 0, 1)]
 
 
+def test_windows_are_given_out_once_and_late_lines_kept_apart(spark, tmp_path):
+    rng = random.Random(1)
+    # made-up lines, some received much earlier than those before them
+    lines = [(k, "f", START + dt.timedelta(seconds=2 * k - rng.choice([0, 0, 0, 4, 300])), rng.choice(["a b", "b  a ", "", "b"])) for k in range(300)]
+    windows, seen = final_windows(str(tmp_path), lateness="20 seconds"), set()
+    for number in range(5):
+        windows(spark.createDataFrame(lines[60 * number:60 * number + 60], TEXT_LINES), number)
+        published = set(map(tuple, windows.read(spark).collect()))
+        assert seen <= published and len(published) == len({row[:3] for row in published})
+        seen = published
+    assert seen
+    windows.finish(spark)
+    late = windows.read_late(spark)
+    assert 0 < late.count() < 100
+    whole = windowed_word_count(spark.createDataFrame(lines, TEXT_LINES), "received_at", "5 seconds", mode="space_trim_end")
+    parts = windows.read(spark).unionByName(windowed_word_count(late, "arrival_ts", "5 seconds", mode="space_trim_end"))
+    summed = parts.groupBy("window_start", "window_end", "word").agg({"count": "sum"})
+    assert sorted(map(tuple, summed.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_empty_log(spark, tmp_path):
     visits = closed_visits(str(tmp_path))
     visits.finish(spark)

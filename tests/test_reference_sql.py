@@ -82,6 +82,7 @@ CASES = [
     (text.running_word_count, text.RUNNING_WORD_COUNT_SQL),
     (text.sliding_word_count, text.SLIDING_WORD_COUNT_SQL),
     (text.tumbling_word_count, text.TUMBLING_WORD_COUNT_SQL),
+    (text.tumbling_word_count_final, text.TUMBLING_WORD_COUNT_FINAL_SQL),
     (text.tumbling_word_count_10s, text.TUMBLING_WORD_COUNT_10S_SQL),
 ]
 

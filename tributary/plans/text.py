@@ -16,6 +16,7 @@ from tributary.sources import files
 from tributary.sources.parquet import read_table, read_table_stream
 from tributary.streaming import text as S
 from tributary.streaming import sinks
+from tributary.streaming.final import final_windows
 
 log = logging.getLogger(__name__)
 
@@ -111,6 +112,17 @@ def tumbling_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
                              "5 seconds", mode="space_trim_end")
 
 
+def tumbling_word_count_final(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts in 5-second windows, each published once; ``late`` counts the words of lines that came when it had been."""
+    use_utc(spark)
+    windows = final_windows(scratch_path(spark, "final-word-count"))
+    sinks.run_available(sinks.start(read_table_stream(spark, data_dir, "text_lines"), windows, f"{windows.home}/checkpoint"))
+    windows.finish(spark)
+    zero, late = F.lit(0).cast("long"), X.windowed_word_count(windows.read_late(spark), "arrival_ts", "5 seconds", mode="space_trim_end")
+    both = windows.read(spark).withColumn("late", zero).unionByName(late.select("*", F.col("count").alias("late")).withColumn("count", zero))
+    return both.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"), F.sum("late").alias("late"))
+
+
 # The ten-second count as a SQL statement over the stream registered as a view.
 TUMBLING_10S_STATEMENT = """
 SELECT window.start AS window_start, window.end AS window_end, word, count(*) AS count
@@ -197,6 +209,9 @@ SELECT to_timestamp((us - us % 5000000) // 1000000) AS window_start,
        to_timestamp((us - us % 5000000 + 5000000) // 1000000) AS window_end, word, count(*) AS count
 FROM t GROUP BY 1, 2, word"""
 
+# Holds where the lines are delivered at once, so that none is late.
+TUMBLING_WORD_COUNT_FINAL_SQL = "SELECT *, 0 AS late FROM (" + TUMBLING_WORD_COUNT_SQL + ")"
+
 TUMBLING_WORD_COUNT_10S_SQL = _TRIM_END_TOKENS + """
 SELECT to_timestamp((us - us % 10000000) // 1000000) AS window_start,
        to_timestamp((us - us % 10000000 + 10000000) // 1000000) AS window_end, word, count(*) AS count

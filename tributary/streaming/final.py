@@ -1,6 +1,7 @@
 """Results that are given out once: held back while anything can still change them, then published for good.
 
-The clock of such a job is the arrival time of the log records, which a topic delivers in that order. Partial
+The clock of such a job is the latest time in its records: that of arrival for log records, which a topic delivers in
+that order, that of receipt for lines of text. Partial
 results wait in a table of their own until the clock says that no further record can belong to them. Each
 micro-batch reads what the one before it held back and writes its own, so a batch that is run again after a failure
 does the same work on the same input and replaces what it had written: nothing is published twice or lost.
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions import ticks
 from tributary.operators import weblog as W
+from tributary.operators.text import windowed_word_count
 from tributary.sources import paths
 from tributary.streaming.sinks import overwrite_partitions
 
@@ -25,18 +27,20 @@ AT_THE_END = 2**31 - 1
 
 
 class FinalResults:
-    """``foreachBatch`` target for a stream of distinct log records.
+    """``foreachBatch`` target for a stream of distinct records.
 
-    Results have the columns of ``schema``. ``partial`` turns valid events into partial results and ``combine`` merges partial results into fewer; it may be
+    ``parse`` gives the columns of ``events``, among them ``arrival_ts``, the record's place in time, and a ``reason``
+    where a record is invalid. Results have the columns of ``schema``. ``partial`` turns valid events into partial results and ``combine`` merges partial results into fewer; it may be
     applied in any grouping. Events have a column ``taken_in``: their arrival in epoch milliseconds, or the clock
     before the batch if that is later, so that an event out of order never changes what has been published.
     ``settled`` says of a partial result, given the clock, that it is final.
     """
 
     def __init__(self, home: str, schema: str, partial: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame],
-                 settled: Callable[[Column], Column], late: Callable[[], Column] | None = None):
+                 settled: Callable[[Column], Column], late: Callable[[], Column] | None = None,
+                 parse: Callable[[DataFrame], DataFrame] = W.classify_records, events: str = EVENT_SCHEMA):
         self.home, self.schema, self.partial, self.combine, self.settled = home, schema, partial, combine, settled
-        self.late = late or (lambda: F.lit(False))
+        self.late, self.parse, self.events = late or (lambda: F.lit(False)), parse, events
         self.published_path, self.late_path = f"{home}/published", f"{home}/late"
 
     def _clock(self, spark: SparkSession, before: int) -> tuple[int, int | None]:
@@ -53,12 +57,13 @@ class FinalResults:
         spark = batch.sparkSession
         last, clock = self._clock(spark, batch_id)
         arrival = ticks.epoch_millis(F.col("arrival_ts"))
-        records = W.classify_records(batch).withColumn("taken_in", F.greatest(arrival, F.lit(clock).cast("long"))).persist()
+        columns = [c.split()[0] for c in self.events.split(",")]
+        records = self.parse(batch).withColumn("taken_in", F.greatest(arrival, F.lit(clock).cast("long"))).persist()
         try:
             newest = records.agg(F.max("taken_in")).first()[0]
             clock = clock if newest is None else newest
-            events = records.filter("reason IS NULL").select(*W.EVENT_COLUMNS, "taken_in", self.late().alias("is_late"))
-            overwrite_partitions(events.filter("is_late").select(*W.EVENT_COLUMNS, F.lit(batch_id).alias("batch_id")), self.late_path, "batch_id")
+            events = records.filter("reason IS NULL").select(*columns, "taken_in", self.late().alias("is_late"))
+            overwrite_partitions(events.filter("is_late").select(*columns, F.lit(batch_id).alias("batch_id")), self.late_path, "batch_id")
             rows, held = self.partial(events.filter("NOT is_late")), self._held(spark, last)
             results = self.combine(rows if held is None else rows.unionByName(held)).persist()
             try:
@@ -86,8 +91,8 @@ class FinalResults:
         return self._table(spark, self.published_path, self.schema)
 
     def read_late(self, spark: SparkSession) -> DataFrame:
-        """Events that came too late for any result, each once."""
-        return self._table(spark, self.late_path, EVENT_SCHEMA)
+        """Valid records that came too late for any result, each once."""
+        return self._table(spark, self.late_path, self.events)
 
     @staticmethod
     def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -151,3 +156,25 @@ def hourly_statement(home: str, grace: str | int = "30 seconds", period: str | i
 
     return FinalResults(home, "hour timestamp, url string, on_time long, carried_over long", partial, combine,
                         settled=lambda clock: clock >= ticks.epoch_millis(F.col("hour")) + period_ms + grace_ms)
+
+
+def final_windows(home: str, size: str = "5 seconds", lateness: str | int = "10 minutes", mode: str = "space_trim_end") -> FinalResults:
+    """Word counts (window_start, window_end, word, count) of lines, each window published once, ``lateness`` after its end.
+
+    Lines have the columns received_at and line. One that comes when its window has been published is late.
+    """
+    lateness_ms = ticks.parse_duration_ms(lateness)
+
+    def closes(end: Column) -> Column:
+        return ticks.epoch_millis(end) + lateness_ms
+
+    def combine(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
+
+    return FinalResults(
+        home, "window_start timestamp, window_end timestamp, word string, count long",
+        lambda lines: windowed_word_count(lines, "arrival_ts", size, mode=mode), combine,
+        settled=lambda clock: clock >= closes(F.col("window_end")),
+        late=lambda: F.col("taken_in") >= closes(F.window("arrival_ts", size)["end"]),
+        parse=lambda lines: lines.select(F.col("received_at").alias("arrival_ts"), "line", F.lit(None).cast("string").alias("reason")),
+        events="arrival_ts timestamp, line string")
