@@ -170,7 +170,8 @@ def test_topic_is_consumed_once_over_a_stop(spark):
         write_part(spark, folder, "weblog_raw", part + parts[0][:3], WEBLOG_RAW)
     consumed = topic_consume_resume(spark, folder).collect()
     assert sorted((r.log_offset, r.log_partition) for r in consumed) == sorted(r[:2] for part in parts for r in part)
-    assert len({r.batch_id for r in consumed}) == len(parts)
+    # a file that was listed but not yet planned when the stream stopped is taken together with the next one
+    assert len(parts) - 1 <= len({r.batch_id for r in consumed}) <= len(parts)
 
 
 def test_consumer_resumes_where_it_stopped(spark):
