@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.operators import recommend
+from tributary.operators.tastes import personal_best
 from tributary.plans.recommendations import KNOWN_UNTIL, movie_recommender, recommend_and_prove
 
 RATINGS = "user_id long, movie_id long, rating double, rated_at long"
@@ -67,3 +68,16 @@ def test_predictions_beat_the_mean(spark, sf001):
     ours, plain = got.agg(F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("rating"), 2))),
                           F.sqrt(F.avg(F.pow(F.col("rating") - mean, 2)))).first()
     assert ours <= 0.95 * plain
+
+
+def test_users_of_two_tastes_get_their_own_movies(spark):
+    # made-up ratings: even users like even movies, odd ones odd movies; movie 99 isn't in the catalogue
+    rng = random.Random(3)
+    rows = [(u * 10**10, m, (4.5 if u % 2 == m % 2 else 1.0) + rng.choice([0, 0.5]), 1) for u in range(30) for m in range(40) if rng.random() < 0.5]
+    rows += [(0, 99, 5.0, 1), *rows[:5]]
+    ratings = spark.createDataFrame(rows, RATINGS)
+    found = personal_best(ratings, spark.createDataFrame([(m,) for m in range(41)], "movie_id long"), k=5).collect()
+    assert {r.user_id for r in found} == {r[0] for r in rows} and {r.position for r in found} == set(range(1, 6))
+    assert not {(r.user_id, r.movie_id) for r in found} & {r[:2] for r in rows}
+    assert sum(r.user_id // 10**10 % 2 == r.movie_id % 2 for r in found) >= 0.95 * len(found)
+    assert personal_best(ratings.limit(0), ratings.select("movie_id")).count() == 0

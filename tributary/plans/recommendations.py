@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators import recommend
 from tributary.operators.similar import similar_movies
+from tributary.operators.tastes import personal_best
 from tributary.session import scratch_path
 from tributary.sources.parquet import read_table
 
@@ -34,6 +35,11 @@ def movie_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
                                scratch_path(spark, "recommendations"))
 
 
+def movie_personal_best(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten movies for every user, chosen by what users of a like taste have rated well."""
+    return personal_best(read_table(spark, data_dir, "movie_ratings"), read_table(spark, data_dir, "movie_titles"))
+
+
 def movie_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten movies liked most by the users who like a movie, for every movie."""
     return similar_movies(read_table(spark, data_dir, "movie_ratings"), read_table(spark, data_dir, "movie_titles"))
