@@ -74,20 +74,23 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Tables that never end inside a group, from batches sorted by ``keys`` (columns of integers)."""
-    rest: pa.Table | None = None
+    """Tables that never end inside a group, from batches sorted by ``keys`` (columns of integers).
+
+    A group's parts are held until the next group begins and joined once, so the time is linear however large it is.
+    """
+    parts: list[pa.RecordBatch] = []
+    group: list[int] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        table = pa.Table.from_batches([batch])
-        table = table if rest is None else pa.concat_tables([rest, table])
-        last = np.ones(table.num_rows, bool)
-        for key in keys:
-            values = table[key].to_numpy()
-            last &= values == values[-1]
-        cut = int(np.flatnonzero(~last)[-1]) + 1 if not last.all() else 0
-        if cut:
-            yield table.slice(0, cut)
-        rest = table.slice(cut)
-    if rest is not None and rest.num_rows:
-        yield rest
+        values = [batch[key].to_numpy() for key in keys]
+        last = [int(v[-1]) for v in values]
+        before = np.flatnonzero(np.any([v != v[-1] for v in values], axis=0))
+        begin = int(before[-1]) + 1 if len(before) else 0  # of the batch's last group
+        if begin or (parts and last != group):
+            yield pa.Table.from_batches([*parts, batch.slice(0, begin)])
+            parts = []
+        parts.append(batch.slice(begin))
+        group = last
+    if parts:
+        yield pa.Table.from_batches(parts)
