@@ -60,20 +60,23 @@ def components(links: DataFrame) -> DataFrame:
                     .union(small.filter("lo > m").select("lo", "m")).distinct(), "links")
 
 
-def in_blocks(df: DataFrame, key: str, row: str, most: int) -> DataFrame:
-    """Deals the rows of groups of more than ``most`` rows to pairs of blocks.
+def in_blocks(df: DataFrame, key: str, row: str | list[str], most: int, weight: str | None = None) -> DataFrame:
+    """Deals the rows of groups of more than ``most`` rows to pairs of blocks, by a hash of what tells the rows apart.
 
     Adds the columns left, right, blocks and block, a row's own. Every two rows of a group meet in at least one
     (key, left, right), and none of these holds more than about 2 * ``most`` rows, however
     large the group. Two rows of one block meet in each of its pairs. A group within the bound stays whole, as (key, 0, 0).
+    With a column ``weight`` a row counts as so many. There are never more blocks than rows.
     """
-    large = df.groupBy(key).count().filter(F.col("count") > most)
-    large = kept(large.select(F.col(key).alias("large"), F.ceil(F.col("count") / most).cast("int").alias("blocks")), "large")
+    row = [row] if isinstance(row, str) else row
+    rows = F.count("*")
+    blocks = F.least(F.ceil((F.sum(weight) if weight else rows) / most), rows).cast("int")
+    large = kept(df.groupBy(F.col(key).alias("large")).agg(blocks.alias("blocks")).filter("blocks > 1"), "large")
     n = large.count()
     if not n:
         return df.withColumns({c: F.lit(int(c == "blocks")) for c in ("left", "right", "blocks", "block")})
     dealt = df.join(F.broadcast(large) if n <= BROADCAST_ROWS else large, F.col(key) == F.col("large"), "left")
-    own = F.pmod(F.xxhash64(row), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64(*row), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != own)
     pairs = F.when(F.col("blocks").isNull(), F.array(F.struct(F.lit(0).alias("left"), F.lit(0).alias("right")))).otherwise(
         F.transform(others, lambda other: F.struct(F.least(own, other).alias("left"), F.greatest(own, other).alias("right"))))

@@ -2,7 +2,7 @@
 
 Two small collections of half keys are computed for each text. Every pair of a half key from the first and one from
 the second is a table key, so 2 * 10 * 3 minhashes serve 100 tables instead of 600. Rows are dealt by the first half;
-the second is compared inside the bucket, and the tables are never written out.
+inside the bucket the second half completes the table keys, and the tables are never written out.
 
 Texts that share a key are gathered in families. Within a family the full sets are
 intersected, and texts are linked if they are alike enough. Only links that join components leave a task,
@@ -27,6 +27,10 @@ from tributary.llm.links import components, forest, in_blocks, roots
 HALVES, HASHES = 10, 3
 #: Rows of a bucket and texts of a family that are compared in one task; larger ones are dealt in blocks.
 BUCKET_ROWS, FAMILY_TEXTS = 4_096, 1_024
+#: A text counts once more in its family for every so many bytes, so that long texts can't fill a task either.
+TEXT_BYTES = 8_192
+#: Pairs of rows that are compared at once.
+PAIRS = 100_000
 
 _SEEDS = mix(np.arange(1, 2 * HALVES * HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -79,32 +83,57 @@ def least_matches(share: float) -> int:
     return int(n * share - 5 * (n * share * (1 - share)) ** 0.5)
 
 
+def table_links(bucket: np.ndarray, sketches: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between rows that share a table key and ``least`` minhashes, as many as join the same rows.
+
+    A table key is the row's bucket with one of its second half keys. Neighbours under a key are compared first. Then only rows outside
+    the key's largest component are compared with the others: any link that could still join two components has an end there.
+    """
+    second = sketches[:, HALVES * HASHES:].reshape(len(sketches), HALVES, HASHES)
+    keys = bucket[:, None] * HALVES + np.arange(HALVES)
+    for k in range(HASHES):
+        keys = keys << 8 | second[:, :, k]
+    order = np.argsort(keys, axis=None, kind="stable")
+    new = np.concatenate([[True], np.diff(keys.ravel()[order]) != 0])
+    row, table = order // HALVES, np.cumsum(new) - 1
+
+    def linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hit = (sketches[a] == sketches[b]).sum(axis=1) >= least
+        return a[hit], b[hit]
+
+    later = np.flatnonzero(~new)
+    found = [linked(row[some - 1], row[some]) for some in np.array_split(later, len(later) // PAIRS + 1)]
+    root = roots(len(bucket), *(np.concatenate(x) for x in zip(*found, strict=True)))[row]
+
+    order = np.lexsort((root, table))
+    row, root = row[order], root[order]
+    starts = np.flatnonzero(np.concatenate([[True], (np.diff(root) != 0) | (np.diff(table) != 0)]))
+    sizes = np.diff(np.append(starts, len(row)))
+    by_size = np.lexsort((sizes, table[starts]))
+    largest = by_size[np.append(np.diff(table[starts]) != 0, True)]  # the last of each table's
+    outside = np.ones(len(starts), bool)
+    outside[largest] = False
+    ends = np.cumsum(np.bincount(table))
+    one = np.flatnonzero(np.repeat(outside, sizes))
+    widths = np.diff(ends, prepend=0)[table[one]]
+    for start, stop in row_slices(widths, PAIRS):
+        some, width = one[start:stop], widths[start:stop]
+        a, b = np.repeat(some, width), ragged(ends[table[some]] - width, width)
+        apart = root[a] != root[b]
+        found.append(linked(row[a[apart]], row[b[apart]]))
+    return forest(*(np.concatenate(x) for x in zip(*found, strict=True)))
+
+
 def _bucket_links(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Links rows of a bucket that share a second half key and enough minhashes."""
+    """Links rows that share a table key and enough minhashes."""
     for table in whole_groups(batches, ["bucket", "left", "right"]):
         keys = [table[c].to_numpy() for c in ("bucket", "left", "right")]
-        new = np.concatenate([[True], np.any([k[1:] != k[:-1] for k in keys], axis=0)])
-        starts = np.flatnonzero(new)
-        end = np.repeat(np.append(starts[1:], len(new)), np.diff(np.append(starts, len(new))))
-        sketches = utf8(table["sketch"])[0].reshape(len(new), -1)
-        rows, found = np.arange(len(new)), []
-        step = 1
-        while True:
-            rows = rows[rows + step < end[rows]]
-            if not len(rows):
-                break
-            for some in np.array_split(rows, -(-len(rows) // 100_000)):
-                same = sketches[some] == sketches[some + step]
-                second = same[:, HALVES * HASHES:].reshape(len(some), HALVES, HASHES).all(axis=2).any(axis=1)
-                hit = some[second & (same.sum(axis=1) >= least)]
-                if len(hit):
-                    found.append((hit, hit + step))
-            step += 1
-        if found:
-            docs = table["doc_id"].to_numpy()
-            a, b = (docs[np.concatenate(x)] for x in zip(*found, strict=True))
-            a, b = forest(a, b)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        bucket = np.cumsum(np.concatenate([[True], np.any([k[1:] != k[:-1] for k in keys], axis=0)])) - 1
+        several = np.flatnonzero(np.bincount(bucket)[bucket] > 1)
+        if len(several):
+            a, b = table_links(bucket[several], utf8(table["sketch"])[0].reshape(len(bucket), -1)[several], least)
+            docs = table["doc_id"].to_numpy()[several]
+            yield pa.RecordBatch.from_arrays([pa.array(docs[a]), pa.array(docs[b])], ["a", "b"])
 
 
 def alike(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,7 +201,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, key: str
                              lambda batches: _bucket_links(batches, least), "a long, b long")
     families = kept(components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "families")
 
-    members = in_blocks(texts.join(families, "doc_id"), "family", "doc_id", FAMILY_TEXTS).repartition("family", "left", "right")
+    weighed = texts.withColumn("weight", 1 + F.floor(F.octet_length("text") / TEXT_BYTES)).join(families, "doc_id")
+    members = in_blocks(weighed, "family", "doc_id", FAMILY_TEXTS, "weight").repartition("family", "left", "right")
     confirmed = map_batches(members.sortWithinPartitions("family", "left", "right"),
                             lambda batches: _family_links(batches, size, percent), "a long, b long")
     joined = components(confirmed).select(F.col("node").alias("head"), "component")
