@@ -26,7 +26,9 @@ from tributary.llm.links import in_blocks
 WINDOW, GRAM = 100, 32
 #: Bits that hold a gram's place among the bytes that are worked on at once.
 PLACE = np.uint64((1 << 24) - 1)
-#: Documents from which the splitters are taken. They only balance the buckets.
+#: Text bytes whose runs make a bucket, unless the session asks for more partitions.
+BUCKET_BYTES = 256_000_000
+#: Documents from which the splitters are taken, or one for every two buckets if that is more. They only balance the buckets.
 SPLITTER_DOCUMENTS = 1_000
 #: Runs with the same gram that are compared in one task; more are dealt in blocks.
 GRAM_RUNS = 20_000
@@ -68,9 +70,9 @@ def _parts(offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
                 yield first, at - start, np.array([at, min(end, at + SLICE_BYTES + WINDOW - 1)])
 
 
-def _splitters(texts: DataFrame, buckets: int) -> np.ndarray:
-    """Rows (gram, content, doc_id, start) that part the runs into about equal buckets, from a bounded sample."""
-    share = SPLITTER_DOCUMENTS / max(1, texts.count())
+def _splitters(texts: DataFrame, documents: int, buckets: int) -> np.ndarray:
+    """Rows (gram, content, doc_id, start) that part the runs into about equal buckets, from a small sample."""
+    share = max(SPLITTER_DOCUMENTS, buckets // 2) / max(1, documents)
     sample = texts.filter(F.pmod(F.xxhash64("doc_id", F.lit("splitter")), F.lit(1_000_000)) < share * 1_000_000)
     found = map_batches(sample, _run_rows(np.zeros((0, 4), np.int64)), RUN_SCHEMA).select("gram", "content", "doc_id", "start").toPandas().to_numpy(np.int64)
     found = found[np.lexsort(found.T[::-1])]
@@ -107,19 +109,25 @@ def _run_rows(splitters: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
 
 def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs that stand earlier as a whole (gram null) and those whose windows must be compared one by one."""
-    for table in whole_groups(batches, ["bucket"]):
-        bucket, gram, content = (table[c].to_numpy() for c in ("bucket", "gram", "content"))
-        other_bucket = np.concatenate([[True], bucket[1:] != bucket[:-1]])
-        other_gram = other_bucket | np.concatenate([[True], gram[1:] != gram[:-1]])
+    """Runs of a bucket that stand earlier as a whole (gram null) and those whose windows must be compared one by one.
+
+    Only the runs with one gram are held together, not the bucket.
+    """
+    tables = whole_groups(batches, ["gram"])
+    table, begins = next(tables, None), True
+    while table is not None:
+        after = next(tables, None)
+        gram, content = (table[c].to_numpy() for c in ("gram", "content"))
+        other_gram = np.concatenate([[True], gram[1:] != gram[:-1]])
         other = other_gram | np.concatenate([[True], content[1:] != content[:-1]])
         group = np.cumsum(other_gram) - 1
         several = np.bincount(group, other) > 1
-        edges = np.append(group[other_bucket], group[-1])
-        several[np.concatenate([edges, np.maximum(edges - 1, 0)])] = True
+        several[0] |= begins  # equal runs may lie in the bucket before
+        several[-1] |= after is None
         open_ = other & several[group]
         chosen = table.select(["doc_id", "start", "windows"]).append_column("gram", pa.array(gram, mask=~open_)).filter(pa.array(~other | open_))
         yield from chosen.combine_chunks().to_batches()
+        table, begins = after, False
 
 
 def sorted_windows(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,15 +193,16 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     ``texts`` has doc_id and text. Earlier means in a document with a smaller id, or before in the same one.
     """
-    buckets = max(2, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    rows = map_batches(texts, _run_rows(_splitters(texts, buckets)), RUN_SCHEMA)
-    ordered = rows.repartition(buckets, "bucket").sortWithinPartitions("bucket", "gram", "content", "doc_id", "start")
+    documents, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    buckets = max(2, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-(size or 0) // BUCKET_BYTES))
+    rows = map_batches(texts, _run_rows(_splitters(texts, documents, buckets)), RUN_SCHEMA)
+    ordered = rows.repartitionById(buckets, "bucket").sortWithinPartitions("gram", "content", "doc_id", "start")
     compared = kept(map_batches(ordered, _compare_runs, "doc_id long, start int, windows int, gram long"), "runs")
 
     open_ = compared.dropna(subset=["gram"]).groupBy("doc_id").agg(F.collect_list(F.struct("gram", "start", "windows")).alias("runs"))
     held = map_batches(texts.select("doc_id", F.col("text").cast("binary").alias("data")).join(open_, "doc_id"),
                        _run_bytes, "gram long, doc_id long, start int, data binary")
-    dealt = in_blocks(kept(held, "run-bytes"), "gram", "doc_id", GRAM_RUNS).repartition("gram", "left", "right")
+    dealt = in_blocks(kept(held, "run-bytes"), "gram", ["doc_id", "start"], GRAM_RUNS).repartition("gram", "left", "right")
     parts = map_batches(dealt.sortWithinPartitions("gram", "left", "right"), _compare_windows, "doc_id long, start int, stop int")
     return parts.union(compared.filter("gram IS NULL").select("doc_id", "start", (F.col("start") + F.col("windows") - 1 + WINDOW).cast("int")))
 
