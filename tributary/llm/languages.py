@@ -7,6 +7,7 @@ and so few phrases; the language that needs the fewest per letter wins.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,14 +19,18 @@ from tributary.llm.batches import map_batches, row_slices, texts_of
 
 UNDETERMINED = "und"
 #: The classifier is fitted on about so many excerpts of labelled documents for each language, chosen by a hash of
-#: their ids, of so many characters each.
+#: their ids, of so many characters each. With fewer documents they are longer, so that every language has as much text.
 EXCERPTS, EXCERPT_CHARS = 250, 200
 #: Texts are parsed in blocks of so many letters, all blocks of a slice in step.
 BLOCK = 512
 
 
 class SuffixAutomaton:
-    """All substrings of a string of small integers, as a table of transitions; state 0 is the root."""
+    """All substrings of a string of small integers, as transitions between states; state 0 is the root.
+
+    The transitions of all states share one row of slots. A state's own lie at its base plus the symbol, in slots that name it as
+    their owner, so memory follows the number of transitions and not the alphabet.
+    """
 
     def __init__(self, symbols: np.ndarray, alphabet: int):
         follow: list[dict[int, int]] = [{}]
@@ -53,9 +58,31 @@ class SuffixAutomaton:
                         at = link[at]
                     link[target] = link[state] = twin
             last = state
-        self.next = np.zeros((len(follow), alphabet), np.int32)  # 0: no transition, as none leads to the root
-        for state, out in enumerate(follow):
-            self.next[state, list(out)] = list(out.values())
+        self._place(follow, alphabet)
+
+    def _place(self, follow: list[dict[int, int]], alphabet: int) -> None:
+        """Gives every transition a slot: states with many first, those with one wherever a slot is left."""
+        slots: dict[int, int] = {}
+        base, at = np.full(len(follow), alphabet, np.int32), alphabet
+        for state in sorted((s for s, out in enumerate(follow) if len(out) > 1), key=lambda s: -len(follow[s])):
+            while any(at + symbol in slots for symbol in follow[state]):
+                at += 1
+            slots.update((at + symbol, state) for symbol in follow[state])
+            base[state] = at
+        free = (slot for slot in itertools.count(alphabet) if slot not in slots)
+        for state, slot in zip([s for s, out in enumerate(follow) if len(out) == 1], free, strict=False):
+            base[state] = slot - next(iter(follow[state]))
+        self.base = base
+        ends = [(int(base[s]) + symbol, s, target) for s, out in enumerate(follow) for symbol, target in out.items()]
+        self.owner = np.full(max((e[0] for e in ends), default=alphabet) + alphabet + 1, -1, np.int32)
+        self.target = np.zeros(len(self.owner), np.int32)
+        for slot, state, target in ends:
+            self.owner[slot], self.target[slot] = state, target
+
+    def follow(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Where each state goes with its symbol; 0 if nowhere, as no transition leads to the root."""
+        slots = self.base[states] + symbols
+        return self.target[slots] * (self.owner[slots] == states)
 
     def phrases(self, blocks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The phrases of each column of ``blocks``, of which the first ``lengths`` rows count; lengths must not increase."""
@@ -66,9 +93,9 @@ class SuffixAutomaton:
             if not n:
                 break
             symbols = symbols[:n]
-            after = self.next[state[:n], symbols]
+            after = self.follow(state[:n], symbols)
             broken = after == 0
-            after[broken] = self.next[0, symbols[broken]]
+            after[broken] = self.follow(state[:n][broken] * 0, symbols[broken])
             count[:n] += broken
             state[:n] = after
         return count + (lengths > 0)
@@ -134,9 +161,10 @@ def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
         return Languages({})
     share = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, excerpts / n))])
     chosen = rows.filter(F.pmod(F.xxhash64("doc_id", F.lit("excerpt")), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-    middle = F.greatest(F.lit(1), ((F.length("text") - EXCERPT_CHARS) / 2).cast("int"))
+    chars = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, EXCERPT_CHARS * excerpts // min(n, excerpts))])[F.col("lang")]
+    middle = F.greatest(F.lit(1), ((F.length("text") - chars) / 2).cast("int"))
     samples: dict[str, list[str]] = {name: [] for name in counts}
-    for row in chosen.select("doc_id", "lang", F.substring("text", middle, F.lit(EXCERPT_CHARS)).alias("part")).sort("doc_id").collect():
+    for row in chosen.select("doc_id", "lang", F.substring("text", middle, chars).alias("part")).sort("doc_id").collect():
         samples[row["lang"]].append(row["part"])
     return Languages(samples)
 
