@@ -14,19 +14,21 @@ from pyspark.sql import functions as F
 from tributary.llm.batches import texts_of
 
 FINGERPRINT_SIZE = 64
+#: Letters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 #: Documents are put in order in ranges of about so many, or in the largest number of ranges.
 RANGE_DOCUMENTS, MOST_RANGES = 4_000, 4_096
 
 
 def _words(text: Column) -> Column:
     """Hashes of the words of a text."""
-    return F.transform(F.split(text, "[ \t-\r]+"), lambda word: F.xxhash64(word))
+    return F.transform(F.split(F.regexp_replace(text, UNSPACED, " $1 "), "[ \t-\r]+"), lambda word: F.xxhash64(word))
 
 
 def syncmers(text: Column) -> Column:
     """The anchors of a text, its closed syncmers, as array<struct<position, hash>>, by the number of their first word.
 
-    Words are counted from 0, white space at the start of a text as one. A text of fewer than four words is one anchor.
+    Words are counted from 0, white space at the start or the end of a text as one. In scripts without spaces each letter is a word. A text of fewer than four words is one anchor.
     """
     def made(position: Column, value: Column) -> Column:
         return F.struct(position.alias("position"), value.alias("hash"))
