@@ -7,11 +7,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, frame
 from tributary.llm import gated, links, near_text, near_vectors, repeats, scores, warc
+from tributary.llm.batches import whole_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -40,15 +42,53 @@ def test_near_texts_equal_brute_force(spark, monkeypatch):
         sets[doc] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
     expected = reach(sets, lambda a, b: sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]))
     assert len(set(expected.values())) < len(rows) - 20
-    for block in (4_096, 5):  # 5: groups are compared in blocks
+    for block in (4_096, 5):  # 5: groups are compared in blocks, and long texts count several times
         monkeypatch.setattr(near_text, "BUCKET_ROWS", block)
         monkeypatch.setattr(near_text, "FAMILY_TEXTS", block)
+        monkeypatch.setattr(near_text, "TEXT_BYTES", 100 * block)
         found = near_text.near_duplicates(frame(spark, rows)).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {
             d: (len(s), expected[d], expected[d] == d) for d, s in sets.items()}
     assert near_text.near_duplicates(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_groups_stay_whole_however_batches_are_cut():
+    rng = np.random.default_rng(5)
+    keys = np.sort(rng.integers(0, 12, (200, 2)).view("i8,i8"), axis=0).view(np.int64).reshape(-1, 2)
+    keys[40:130] = keys[40]  # a group over many batches
+    for size in (1, 3, 7, 200):
+        batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in keys[k:k + size].T], ["a", "b"]) for k in range(0, 200, size)]
+        tables = [np.stack([t["a"].to_numpy(), t["b"].to_numpy()], axis=1) for t in whole_groups([batches[0].slice(0, 0), *batches], ["a", "b"])]
+        assert np.array_equal(np.concatenate(tables), keys)
+        assert all(len(t) and (t[-1] != after[0]).any() for t, after in zip(tables, tables[1:], strict=False))
+    assert not list(whole_groups([], ["a"]))
+
+
+def test_table_links_join_what_all_pairs_join():
+    rng = np.random.default_rng(6)
+    hashes = 2 * near_text.HALVES * near_text.HASHES
+    for changed in (0.05, 0.3, 0.5):
+        centres = rng.integers(0, 256, (6, hashes), np.uint8)
+        sketches = centres[rng.integers(0, 6, 150)]
+        sketches = np.where(rng.random(sketches.shape) < changed * rng.random((150, 1)), rng.integers(0, 256, sketches.shape, np.uint8), sketches)
+        bucket = np.sort(rng.integers(0, 3, 150))
+        second = sketches[:, hashes // 2:].reshape(150, near_text.HALVES, near_text.HASHES)
+
+        def linked(a, b, bucket=bucket, second=second, sketches=sketches):
+            return bucket[a] == bucket[b] and (second[a] == second[b]).all(axis=1).any() and (sketches[a] == sketches[b]).sum() >= 37
+
+        expected = reach(range(150), linked)
+        found = links.roots(150, *near_text.table_links(bucket, sketches, 37))
+        assert found.tolist() == [expected[k] for k in range(150)]
+
+
+def test_repeats_in_many_buckets(spark, monkeypatch):
+    rows = documents()
+    whole = {tuple(r) for r in repeats.remove_repeats(frame(spark, rows)).collect()}
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 4_000)
+    assert {tuple(r) for r in repeats.remove_repeats(frame(spark, rows)).collect()} == whole
+
+
 @pytest.mark.parametrize("most", [20_000, 5])  # 5: runs with the same gram are compared in blocks
 def test_repeats_equal_brute_force(spark, monkeypatch, most):
     monkeypatch.setattr(repeats, "GRAM_RUNS", most)

@@ -203,11 +203,39 @@ def test_languages_are_told_apart_on_unseen_text(spark):
     assert np.mean([found[k].lang_pred == lang for k, _, lang in rows if k % 3 == 1]) > 0.98
     assert all((found[k].lang_pred, found[k].score) == ("und", 0.0) for k in (900, 901, 902))
     assert all(0 <= r.score <= 1 for r in found.values())
+    few = languages.learn(docs.filter("lang != 'one' OR doc_id < 30"))  # a language with few documents has as much text
+    found = {r.doc_id: r for r in languages.identify(docs, few).collect()}
+    assert np.mean([found[k].lang_pred == lang for k, _, lang in rows]) > 0.98
     automaton = languages.SuffixAutomaton(np.array([1, 2, 1, 1, 2]), 3)
     # phrases of 1 1 2 1 2 2: 1 1 2, then 1 2, then 2
     assert automaton.phrases(np.array([[1], [1], [2], [1], [2], [2]]), np.array([6])).tolist() == [3]
 
 
+def test_phrases_are_the_longest_matches_in_any_alphabet():
+    rng = np.random.default_rng(8)
+    for alphabet, size in ((3, 300), (40, 2_000), (3_000, 20_000)):
+        sample = rng.zipf(1.3, size) % alphabet
+        automaton = languages.SuffixAutomaton(sample, alphabet)
+        assert automaton.owner.nbytes + automaton.target.nbytes + automaton.base.nbytes < 40 * size + 20 * alphabet
+        held = "".join(map(chr, sample + 1_000))
+        text = np.concatenate([sample[50:90], rng.choice(sample, 200)])
+        letters, at, phrases = "".join(map(chr, text + 1_000)), 0, 0
+        while at < len(letters):
+            size = 1
+            while at + size < len(letters) and letters[at:at + size + 1] in held:
+                size += 1
+            at, phrases = at + size, phrases + 1
+        assert automaton.phrases(text[:, None], np.array([len(text)])).tolist() == [phrases]
+
+
+def test_texts_without_spaces_are_compared_by_letters(spark):
+    rng = random.Random(9)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(300))
+    a, b = (fingerprints.steps(fingerprints.syncmers(F.col(c))) for c in ("a", "b"))
+    near = spark.createDataFrame([(text, text[:150] + "語" + text[151:])], "a string, b string").select(fingerprints.likeness(a, b)).first()[0]
+    assert 0.9 < near < 1
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = frame(spark, documents()[:1]).filter("doc_id IS NULL")
     assert packing.pack_documents(empty, packing.tokenizer_path()).count() == 0
