@@ -22,6 +22,9 @@ PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath
 #: Text bytes that a task works on at once.
 SLICE_BYTES = 3_000_000
 
+#: Spark's setting that removes a query's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``mapInArrow`` with workers that find this package where the calling process has it."""
@@ -31,9 +34,17 @@ def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
 
 
 def kept(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back: its work is done once and survives lost executors."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    """``df`` written to the shared folder and read back: its work is done once and survives lost executors.
+
+    The shuffle files of that work go as soon as the table is written, and don't wait until memory is cleaned.
+    """
+    path, conf = scratch_path(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
