@@ -152,6 +152,12 @@ def test_plain_secrets_equal_the_plain_patterns(spark):
         assert found[doc].base_sha256 == sha(listed.encode()), (text, listed, found[doc].spans)
 
 
+def test_ranges_are_found_among_thousands(spark):
+    firsts = [3 * k for k in range(fingerprints.MOST_RANGES)]
+    found = spark.range(-1, 3 * len(firsts) + 5).select("id", fingerprints._range_of(F.col("id"), firsts).alias("range")).collect()
+    assert all(r.range == min(max(r.id // 3, 0), len(firsts) - 1) for r in found)
+
+
 def test_fingerprints_follow_the_text(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "RANGE_DOCUMENTS", 20)
     rows = documents()

@@ -67,6 +67,16 @@ def hexadecimal(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
 
 
+def _range_of(key: Column, firsts: list[int]) -> Column:
+    """The number of the range that holds a key, given the ascending first keys of all ranges; 0 below the first.
+
+    A binary search whose expression has the same size for any number of ranges.
+    """
+    bounds = F.array(*map(F.lit, firsts))
+    steps_down = F.array(*(F.lit(1 << k) for k in reversed(range(len(firsts).bit_length()))))
+    return F.aggregate(steps_down, F.lit(0), lambda found, step: F.when(F.get(bounds, found + step) <= key, found + step).otherwise(found))
+
+
 def _with_next(docs: DataFrame) -> DataFrame:
     """Every document with its successor by doc_id as column next; the last one's is the first.
 
@@ -78,14 +88,11 @@ def _with_next(docs: DataFrame) -> DataFrame:
                     .agg(F.min("doc_id").alias("first")).collect())
     if not firsts:
         return docs.withColumn("next", F.struct(*docs.columns))
-    n, found = len(firsts), F.lit(0)
-    bounds = F.array(*map(F.lit, firsts))
-    for step in (1 << k for k in reversed(range(n.bit_length()))):  # binary search
-        found = F.when(F.get(bounds, found + step) <= F.col("doc_id"), found + step).otherwise(found)
-    ranged = docs.withColumn("range", found)
+    n = len(firsts)
+    ranged = docs.withColumn("range", _range_of(F.col("doc_id"), firsts))
     places = F.array(F.struct(F.col("range"), F.lit(False).alias("guest")),
                      F.struct(F.pmod(F.col("range") - 1, F.lit(n)).alias("range"), F.lit(True).alias("guest")))
-    first = F.get(bounds, F.col("range")) == F.col("doc_id")
+    first = F.col("doc_id").isin(firsts)
     dealt = ranged.withColumn("place", F.explode(F.when(first, places).otherwise(F.slice(places, 1, 1))))
     order = Window.partitionBy("place.range").orderBy("place.guest", "doc_id")
     return dealt.withColumn("next", F.lead(F.struct(*docs.columns)).over(order)).filter("NOT place.guest").select(*docs.columns, "next")
