@@ -133,6 +133,16 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     assert near_vectors.near_vectors(df.limit(0)).count() == 0
 
 
+def test_cells_only_where_they_save_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL_VECTORS", 20)
+    rng = np.random.default_rng(5)
+    scattered = rng.normal(size=(600, 64))
+    gathered = np.repeat(rng.normal(size=(6, 64)), 100, axis=0) + rng.normal(scale=0.01, size=(600, 64))
+    rows = [(k, space, p.tolist()) for space, points in enumerate((scattered, gathered)) for k, p in enumerate(points)]
+    heads = spark.createDataFrame(rows, "head long, space long, vector array<double>")
+    assert set(near_vectors._pivots(heads, 0.375)) == {1}
+
+
 def test_components_of_long_paths_and_stars(spark):
     pairs = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(7, 7), (None, 3), (139, 200)]
     found = {r.node: r.component for r in links.components(spark.createDataFrame(pairs, "a long, b long")).collect()}

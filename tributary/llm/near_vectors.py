@@ -3,6 +3,8 @@
 On unit vectors a cosine bound is a distance bound. Pivots part the vectors of a label into cells, each vector at home
 in that of its nearest pivot. By the triangle inequality a vector can only be near members of another cell if that
 pivot is at most twice the bound farther away than its own, and only there is it a guest. Each cell is then joined on its own.
+Where vectors lie about equally far from all pivots, nearly all would be guests everywhere: such a label stays one cell,
+and its vectors are compared block by block, each two of them once.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.batches import kept, map_batches, whole_groups
+from tributary.llm.batches import kept, map_batches, plain, whole_groups
 from tributary.llm.links import components, forest, in_blocks
 
 #: Vectors that a cell should hold, and the pivots of all labels together.
@@ -25,19 +27,33 @@ BLOCK_VECTORS = 8_000
 
 def unit(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Vectors of one length as rows of length 1, in double precision."""
-    flat = np.array(vectors.to_pylist(), np.float64)
+    flat = plain(vectors).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def _pivots(heads: DataFrame) -> dict[int, np.ndarray]:
-    """Some vectors of each space that has more than one cell holds; at most twice MOST_PIVOTS in all."""
+def worthwhile(pivots: np.ndarray, reach: float) -> bool:
+    """Whether cells around these pivots save comparisons, judged by the cells that each pivot would visit among the others.
+
+    Vectors that go to g of k cells each cost g * g / k times the comparisons of a single cell.
+    """
+    if len(pivots) < 3:
+        return False
+    apart = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
+    np.fill_diagonal(apart, np.inf)
+    visited = (apart <= apart.min(axis=1, keepdims=True) + 2 * reach).sum(axis=1).mean()
+    return bool(visited ** 2 < len(pivots))
+
+
+def _pivots(heads: DataFrame, reach: float) -> dict[int, np.ndarray]:
+    """Some vectors of each space that has more than one cell holds and gains by cells; at most twice MOST_PIVOTS in all."""
     total = heads.count()
     cell = max(CELL_VECTORS, total // MOST_PIVOTS)
     large = heads.groupBy("space").count().filter(F.col("count") > cell)
     chance = F.pmod(F.xxhash64("head", F.lit("pivot")), F.lit(1_000_000)) < F.lit(1_000_000 / cell)
     rows = heads.filter(chance).join(large, "space", "left_semi").select("space", "head", "vector").limit(2 * MOST_PIVOTS).toArrow()
     space = rows["space"].to_numpy()
-    return {int(s): unit(rows.filter(pa.array(space == s))["vector"]) for s in np.unique(space)}
+    found = {int(s): unit(rows.filter(pa.array(space == s))["vector"]) for s in np.unique(space)}
+    return {s: pivots for s, pivots in found.items() if worthwhile(pivots, reach)}
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.93, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
@@ -57,8 +73,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, key: str = "vec_id", v
                    .agg(F.min("vec_id").alias("head"), F.count("*").alias("copies")), "vector-classes")
     heads = kept(rows.join(classes.withColumnRenamed("head", "vec_id").select("vec_id", "copies"), "vec_id")
                  .select(F.col("vec_id").alias("head"), "copies", "space", "vector"), "vectors")
-    pivots = vectors.sparkSession.sparkContext.broadcast(_pivots(heads))
     reach = (2 - 2 * least) ** 0.5 + 1e-9
+    pivots = vectors.sparkSession.sparkContext.broadcast(_pivots(heads, reach))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,19 +118,24 @@ def _linked(rows: pa.Table, least: float) -> pa.RecordBatch:
     points, copies, head = unit(rows["vector"]), rows["copies"].to_numpy(), rows["head"].to_numpy()
     home, block = rows["home"].to_numpy(), rows["block"].to_numpy()
     blocks, left, right = (rows[c][0].as_py() for c in ("blocks", "left", "right"))
-    n, a, b = np.zeros(len(head), np.int64), [], []
-    # rows of one block meet in several pairs of blocks and count in that with the next block
-    own = np.array([blocks == 1 or {left, right} == {x, (x + 1) % blocks} for x in range(blocks)])[block]
-    for start in range(0, len(head), 512):
-        some = np.arange(start, min(start + 512, len(head)))
-        near = points[some] @ points.T >= least
-        near[np.arange(len(some)), some] = False
-        counted = near & (own[some][:, None] | (block[some][:, None] != block[None, :]))
-        n[some] = np.where(home[some], counted @ copies, 0)
-        first, second = np.nonzero(near)
-        first, second = forest(some[first], second)
-        a.append(first)
-        b.append(second)
+    n, a, b = np.zeros(len(head), np.int64), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    # rows of one block meet in several pairs of blocks and are compared in that with the next block
+    inside = [x for x in {left, right} if blocks == 1 or {left, right} == {x, (x + 1) % blocks}]
+    rows_of = {x: np.flatnonzero(block == x) for x in (left, right)}
+    for one, other in [(x, x) for x in inside] + [(left, right)] * (left != right):
+        others = rows_of[other]
+        for start in range(0, len(rows_of[one]), 512):
+            some = rows_of[one][start:start + 512]
+            first, second = np.nonzero(points[some] @ points[others].T >= least)
+            first, second = some[first], others[second]
+            first, second = first[first != second], second[first != second]
+            n += np.bincount(first, copies[second], len(n)).astype(np.int64)
+            if one != other:
+                n += np.bincount(second, copies[first], len(n)).astype(np.int64)
+            first, second = forest(first, second)
+            a.append(first)
+            b.append(second)
+    n[~home] = 0
     node, root = forest(np.concatenate(a), np.concatenate(b))
     to = np.arange(len(head))
     to[node] = root
