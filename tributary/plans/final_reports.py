@@ -12,25 +12,25 @@ from tributary.streaming.sinks import run_available, start
 from tributary.streaming.weblog import distinct_records
 
 
-def publish_all(spark: SparkSession, data_dir: str, results: FinalResults) -> None:
+def publish_all(spark: SparkSession, data_dir: str, results: FinalResults, files_per_batch: int = 1) -> None:
     """Streams the log, whose files were written in order of arrival, and publishes the rest when it has ended."""
     use_utc(spark)
-    records = distinct_records(read_table_stream(spark, data_dir, "weblog_raw", max_files_per_trigger=1))
+    records = distinct_records(read_table_stream(spark, data_dir, "weblog_raw", max_files_per_trigger=files_per_batch))
     run_available(start(records, results, f"{results.home}/checkpoint"))
     results.finish(spark)
 
 
-def clickstream_closed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def clickstream_closed_visits(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Every visit once, published as soon as no request can join it; requests that come later are kept apart."""
     visits = closed_visits(scratch_path(spark, "closed-visits"))
-    publish_all(spark, data_dir, visits)
+    publish_all(spark, data_dir, visits, files_per_batch)
     return visits.read(spark)
 
 
-def ad_hourly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_hourly_statement(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Ad requests per hour and url, published once, with requests too late for their hour in a later one."""
     statement = hourly_statement(scratch_path(spark, "ad-statement"))
-    publish_all(spark, data_dir, statement)
+    publish_all(spark, data_dir, statement, files_per_batch)
     return statement.read(spark)
 
 
