@@ -88,7 +88,7 @@ def weblog_typed_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
-def topic_consume_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_consume_resume(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Consumes the topic from its earliest record, stops after a micro-batch, and resumes from the checkpoint.
 
     Returns each consumed record once with the micro-batch that took it in.
@@ -96,7 +96,7 @@ def topic_consume_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     home = scratch_path(spark, "topic-consume")
     sink = BatchPartitionSink(f"{home}/consumed")
-    records = S.distinct_records(_stream(spark, data_dir, max_files_per_trigger=1))
+    records = S.distinct_records(_stream(spark, data_dir, max_files_per_trigger=files_per_batch))
     stop_after_batch(start(records, sink, f"{home}/checkpoint", {"processingTime": "0 seconds"}))
     run_available(start(records, sink, f"{home}/checkpoint"))
     return sink.read(spark, "log_offset long, log_partition int, arrival_ts timestamp, line string")
