@@ -29,6 +29,13 @@ def test_files_roll_and_keep_order(spark, tmp_path):
                      ("260303", 0): "next day\n"}
 
 
+def test_records_are_placed_once_however_often_delivered(spark):
+    start = dt.datetime(2026, 3, 2, 12, 0, tzinfo=dt.timezone.utc)
+    rows = [(k, 0, start + dt.timedelta(seconds=k // 3), f"line {k}") for k in range(12)]
+    placed = weblog_archive.in_files(spark.createDataFrame(rows + rows[:5] + rows[2:4], WEBLOG_RAW), most=4).collect()
+    assert sorted((r.log_offset, r.file_no) for r in placed) == [(k, k // 4) for k in range(12)]
+
+
 def test_empty_log(spark, tmp_path):
     assert archive(spark, spark.createDataFrame([], WEBLOG_RAW), str(tmp_path)).count() == 0
 

@@ -22,14 +22,16 @@ ORDER = ["arrival_ts", *W.RECORD_KEY]
 
 
 def in_files(records: DataFrame, interval: str | int = ROLL_INTERVAL, most: int = ROLL_RECORDS) -> DataFrame:
-    """Adds the file of each record: its day, its slot in epoch seconds, and the file's number in the slot.
+    """Each record once with its file: its day, its slot in epoch seconds, and the file's number in the slot.
 
     Records are numbered within their second and the seconds' counts added up, so no task sorts a whole slot.
+    Copies of a record arrive in the same second, so they are found where records are numbered, and lines move once for both.
     """
     seconds = ticks.parse_duration_ms(interval) // 1000
-    rows = records.withColumn("second", F.unix_seconds("arrival_ts"))
+    rows = W.dedup_records(records.withColumn("second", F.unix_seconds("arrival_ts")).repartition("second"))
     slot = F.col("second") - F.pmod("second", F.lit(seconds))
-    counts = rows.groupBy("second").count()
+    keys = records.select(F.unix_seconds("arrival_ts").alias("second"), *W.RECORD_KEY).distinct()  # without the lines
+    counts = keys.groupBy("second").count()
     earlier = Window.partitionBy(slot).orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select("second", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     number = F.row_number().over(Window.partitionBy("second").orderBy(*ORDER)) - 1
@@ -43,7 +45,7 @@ def archive(spark: SparkSession, raw: DataFrame, home: str, interval: str | int
 
     Files lie at ``home/archive/day=<yyMMdd>/slot=<epoch seconds>/file_no=<n>``. Fails if they don't hold what the list says.
     """
-    placed = in_files(W.dedup_records(raw), interval, most).persist(StorageLevel.DISK_ONLY)  # for the files and for the list
+    placed = in_files(raw, interval, most).persist(StorageLevel.DISK_ONLY)  # for the files and for the list
     (placed.repartition("slot", "file_no").sortWithinPartitions(*FILE, *ORDER).select("line", *FILE)
      .write.partitionBy(*FILE).text(f"{home}/archive"))
     breaks = F.length("line") - F.length(F.replace("line", F.lit("\n"), F.lit("")))
