@@ -5,9 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tributary.operators import recommend
+from tests.oracle import assert_same_bag
+from tributary.operators import recommend, similar
 from tributary.operators.tastes import personal_best
-from tributary.plans.recommendations import KNOWN_UNTIL, movie_recommender, recommend_and_prove
+from tributary.plans.recommendations import KNOWN_UNTIL, MOVIE_SIMILAR_SQL, movie_recommender, movie_similar, recommend_and_prove
 
 RATINGS = "user_id long, movie_id long, rating double, rated_at long"
 
@@ -81,3 +82,29 @@ def test_users_of_two_tastes_get_their_own_movies(spark):
     assert not {(r.user_id, r.movie_id) for r in found} & {r[:2] for r in rows}
     assert sum(r.user_id // 10**10 % 2 == r.movie_id % 2 for r in found) >= 0.95 * len(found)
     assert personal_best(ratings.limit(0), ratings.select("movie_id")).count() == 0
+
+
+def shuffled_rows(plan):
+    """Rows that the exchanges of a finished plan have written."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan())
+    written = plan.metrics().get("shuffleRecordsWritten")
+    children = plan.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(shuffled_rows(children.apply(k)) for k in range(children.size()))
+
+
+def test_likes_are_shuffled_and_not_pairs_of_movies(spark):
+    # made-up ratings: each movie is liked by five of twelve users, so nearly all 180,000 pairs have common users, few of them five
+    rng = random.Random(8)
+    rows = [(u, m, 4.0, 1) for m in range(600) for u in rng.sample(range(12), 5)]
+    fans = {m: {u for u, n, *_ in rows if n == m} for m in range(600)}
+    found = similar.similar_movies(spark.createDataFrame(rows, RATINGS), spark.createDataFrame([(m, str(m)) for m in fans], "movie_id long, title string"))
+    expected = {(m, rank, other) for m in fans for rank, other in enumerate([n for n in fans if n != m and fans[n] == fans[m]][:10], 1)}
+    assert {(r.movie_id, r["rank"], r.similar_id) for r in found.collect()} == expected
+    assert len(rows) <= shuffled_rows(found._jdf.queryExecution().executedPlan()) < 5 * len(rows)
+
+
+def test_movies_in_different_blocks_meet(spark, sf001, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_LIKES", 100)
+    assert assert_same_bag(movie_similar(spark, sf001), sf001, MOVIE_SIMILAR_SQL) > 0
