@@ -137,6 +137,22 @@ def test_arrival_time_rules_match_brute_force(spark):
     assert got == brute_force_arrival(rows)
 
 
+def test_more_arrivals_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(C, "TASK_EVENTS", 10, raising=False)
+    rng = random.Random(6)
+    rows = [(ms, rng.choice("abc"), "/ads", 200, ms + rng.choice([0, 300, 40_000])) for ms in (rng.randrange(200_000) for _ in range(300))]
+    frame, context = events_frame(spark, rows), spark.sparkContext
+    context.setJobGroup("arrivals", "statistics by arrival")
+    try:
+        stats = C.arrival_time_stats(frame.unionByName(frame.limit(40)), bucket="20 seconds", dedup_keys=["log_partition", "log_offset"])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("arrivals") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) > 20
+    assert as_seconds(stats) == brute_force_arrival(rows)
+
+
 def test_union_and_merge(spark):
     a = spark.createDataFrame([(EPOCH, 2), (EPOCH, 5)], "ts timestamp, request_per_second long")
     b = spark.createDataFrame([(EPOCH, 1)], "ts timestamp, active_session long")

@@ -42,6 +42,8 @@ from tributary.operators.weblog import is_ad_request, is_error
 STATS_COLUMNS = ["ts", "active_session", "ads_per_second", "request_per_second", "error_per_second"]
 #: Ticks that one task adds up in order.
 GROUP_TICKS = 3600
+#: Events that one task sorts, about.
+TASK_EVENTS = 200_000
 METRICS = ["active_session", "ads_per_second", "request_per_second", "error_per_second"]
 
 
@@ -227,12 +229,11 @@ def arrival_time_stats(events: DataFrame, interval: str | int = "1 second", time
     Each event is active from just after its arrival until the next arrival
     of its session or its timeout, whichever is first; these spans do not
     overlap within a session, so counting spans per tick counts sessions.
-    Events are partitioned once by (session, arrival bucket): replayed
-    copies (``dedup_keys``) are dropped and the next arrival found by a
-    window inside that stage, which bounds the work of a hot session per
-    task; a small window over each session's bucket starts handles the step
-    into the next bucket. The arrival bounds are found first: no event counts
-    beyond the last tick, however far ahead its own time is.
+    Events are sorted once within (session, arrival bucket), where replayed
+    copies (``dedup_keys``) lie side by side and each event's successor comes
+    next. They are dealt to as many tasks as their number asks for, so a
+    task's memory does not grow with the log. The last event of a bucket is
+    followed by a row for the first arrival in the session's next one.
     """
     interval_ms, timeout_ms = ticks.parse_duration_ms(interval), ticks.parse_duration_ms(timeout)
     bucket_ms = ticks.parse_duration_ms(bucket)
@@ -240,46 +241,40 @@ def arrival_time_stats(events: DataFrame, interval: str | int = "1 second", time
     interval_us, timeout_us = interval_ms * 1000, timeout_ms * 1000
     keys = dedup_keys or ["log_partition", "log_offset"]
     spark = events.sparkSession
-    lo, hi = events.agg(F.min(F.unix_micros("arrival_ts")), F.max(F.unix_micros("arrival_ts"))).first()
+    ev = events.select(
+        "session_id", *keys, is_ad_request(F.col("url"), prefix).alias("ads"), is_error(F.col("response_code"), min_code).alias("errors"),
+        F.unix_micros("arrival_ts").alias("a_us"), F.unix_micros("ts").alias("t_us")
+    ).withColumn("_bucket", ticks.floor_div(F.col("a_us"), bucket_ms * 1000))
+
+    buckets = (ev.groupBy("session_id", "_bucket")
+               .agg(F.count("*").alias("events"), F.min("a_us").alias("first_a"), F.max("a_us").alias("last_a")).checkpoint())
+    lo, hi, total = buckets.agg(F.min("first_a"), F.max("last_a"), F.sum("events")).first()
     if lo is None:
         return spark.createDataFrame([], "ts timestamp, active_session bigint, ads_per_second bigint, "
                                          "request_per_second bigint, error_per_second bigint")
     first_tick = lo // interval_us + 1
     last_tick = hi // interval_us + 1 + timeout_ms // interval_ms
-    ev = (events.select(
-        "session_id", *keys,
-        is_ad_request(F.col("url"), prefix).cast("long").alias("ads"),
-        is_error(F.col("response_code"), min_code).cast("long").alias("errors"),
-        F.unix_micros("arrival_ts").alias("a_us"), F.unix_micros("ts").alias("t_us"))
-        .withColumn("_bucket", ticks.floor_div(F.col("a_us"), bucket_ms * 1000))
-        .repartition("session_id", "_bucket"))
-    if dedup_keys:
-        ev = (ev.groupBy("session_id", "_bucket", *dedup_keys)
-              .agg(*(F.first(c).alias(c) for c in ["ads", "errors", "a_us", "t_us"])))
 
-    firsts = (ev.groupBy("session_id", "_bucket").agg(F.min("a_us").alias("_first_a"))
-              .withColumn("_next_bucket_a", F.lead("_first_a").over(
-                  Window.partitionBy("session_id").orderBy("_bucket")))
-              .select("session_id", "_bucket", "_next_bucket_a"))
+    following = buckets.select("session_id", "_bucket", F.lead("first_a").over(Window.partitionBy("session_id").orderBy("_bucket")).alias("a_us"))
     in_bucket = Window.partitionBy("session_id", "_bucket").orderBy("a_us", "t_us", *keys)
-    spans = (ev.withColumn("_next_a", F.lead("a_us").over(in_bucket))
-             .join(firsts, ["session_id", "_bucket"], "left")
-             .select(
-                 (ticks.floor_div(F.col("a_us"), interval_us) + 1).alias("_lo"),
-                 ticks.floor_div(F.least(F.coalesce(F.col("_next_a"), F.col("_next_bucket_a"),
-                                                    F.col("t_us") + timeout_us),
-                                         F.col("t_us") + timeout_us, F.lit((last_tick + 1) * interval_us - 1)),
-                                 interval_us).alias("_hi")))
-    zero = F.lit(0).cast("long")
+    followed = (ev.unionByName(following.filter("a_us IS NOT NULL"), allowMissingColumns=True)
+                .repartition(-(-total // TASK_EVENTS), "session_id", "_bucket")
+                .withColumn("_next", F.lead(F.struct("a_us", *keys)).over(in_bucket)).filter("t_us IS NOT NULL"))
+    if dedup_keys:  # of copies, the last one counts
+        followed = followed.filter(F.col("_next").isNull() | ~F.struct(*keys).eqNullSafe(F.struct(*(F.col(f"_next.{k}").alias(k) for k in keys))))
+
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def change(tick, active, requests=zero, ads=zero, errors=zero):
+        return F.struct(tick.alias("_t"), active.alias("active"), requests.alias("requests"), ads.alias("ads"), errors.alias("errors"))
+
+    none = F.array().cast("array<struct<_t:bigint,active:bigint,requests:bigint,ads:bigint,errors:bigint>>")
+    arrived, own = ticks.floor_div(F.col("a_us"), interval_us), ticks.floor_div(F.col("t_us"), interval_us)
+    until = ticks.floor_div(F.least("_next.a_us", F.col("t_us") + timeout_us, F.lit((last_tick + 1) * interval_us - 1)), interval_us)
     # a span adds one active session at its first tick and takes it away after its last
-    changes = F.array(F.struct(F.col("_lo").alias("_t"), F.lit(1).cast("long").alias("active")),
-                      F.struct((F.col("_hi") + 1).alias("_t"), F.lit(-1).cast("long").alias("active")))
-    active = (spans.filter(F.col("_lo") <= F.col("_hi")).select(F.inline(changes))
-              .select("_t", "active", zero.alias("requests"), zero.alias("ads"), zero.alias("errors")))
-    punctual = (ev.filter(ticks.floor_div(F.col("a_us"), interval_us) == ticks.floor_div(F.col("t_us"), interval_us))
-                .select((ticks.floor_div(F.col("t_us"), interval_us) + 1).alias("_t"), zero.alias("active"),
-                        F.lit(1).cast("long").alias("requests"), "ads", "errors"))
-    per_tick = (active.unionByName(punctual).groupBy("_t").agg(
+    span = F.when(arrived < until, F.array(change(arrived + 1, one), change(until + 1, -one))).otherwise(none)
+    rates = F.when(arrived == own, F.array(change(own + 1, zero, one, F.col("ads").cast("long"), F.col("errors").cast("long")))).otherwise(none)
+    per_tick = (followed.select(F.inline(F.concat(span, rates))).groupBy("_t").agg(
         F.sum("active").alias("active_session"), F.sum("ads").alias("ads_per_second"),
         F.sum("requests").alias("request_per_second"), F.sum("errors").alias("error_per_second"))
         .checkpoint())
