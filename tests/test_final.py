@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 from tributary.operators.text import windowed_word_count
 from tributary.sources.parquet import TEXT_LINES, WEBLOG_RAW
@@ -146,3 +147,32 @@ def test_empty_log(spark, tmp_path):
     visits(spark.createDataFrame([], WEBLOG_RAW), 0)
     visits.finish(spark)
     assert visits.read(spark).count() == 0
+
+
+def test_batches_without_events_move_the_clock(spark, tmp_path):
+    for results in closed_visits(str(tmp_path / "visits")), hourly_statement(str(tmp_path / "statement")):
+        # made-up batches: nothing, an invalid record, one ad request, and an invalid record hours later
+        for number, rows in enumerate([[], [(0, 0, START, "not a record")], [record(1, 5, 0, "a")], [(2, 0, START + dt.timedelta(hours=3), "")]]):
+            results(spark.createDataFrame(rows, WEBLOG_RAW), number)
+            assert results.read(spark).count() == (number == 3)
+
+
+def kept_of_a_batch(spark, results):
+    """The columns that are cached of a batch."""
+    combine, seen = results.combine, []
+
+    def watched(rows):
+        seen.append(rows._jdf.queryExecution().withCachedData().toString())
+        return combine(rows)
+
+    results.combine = watched
+    results(spark.createDataFrame(log(n=20), WEBLOG_RAW), 0)
+    return set(re.findall(r"(\w+)#\d+", re.search(r"InMemoryRelation \[(.*?)\]", seen[0])[1]))
+
+
+def test_log_lines_are_not_kept_once_they_are_read(spark, tmp_path):
+    assert "session_id" in (kept := kept_of_a_batch(spark, closed_visits(str(tmp_path)))) and "line" not in kept
+
+
+def test_only_partial_results_are_kept_where_nothing_is_late(spark, tmp_path):
+    assert kept_of_a_batch(spark, hourly_statement(str(tmp_path))) == {"hour", "url", "on_time", "carried_over"}

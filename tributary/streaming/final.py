ad_hourly_statement: cache counts of a micro-batch, not its log records

Symptom: each micro-batch of ad_hourly_statement cached every log record with all of its fields, though only the ad requests' counts are used afterwards.
Evidence: over 2.4 million records the stages that read and cached a micro-batch took most of the time, 17 to 20 s of task time each; the job took 1292 CPU seconds a GB, 37 of GC.
Fix: the clock is observed while the batch is read, so only the partial counts are cached. Jobs with late events, such as clickstream_closed_visits, still cache events, but without the log lines.
Effect: at 1 GB of input CPU 1371 -> 1023 s, shuffle 3.27 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 2.41 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5264 -> 3598 s, shuffle 19.66 -> 19.66 GB, spill 0.00 -> 0.00 GB, read 43.12 -> 14.40 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1484 -> 993 s, shuffle 3.27 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 2.41 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions import ticks
@@ -40,7 +40,7 @@ class FinalResults:
                  settled: Callable[[Column], Column], late: Callable[[], Column] | None = None,
                  parse: Callable[[DataFrame], DataFrame] = W.classify_records, events: str = EVENT_SCHEMA):
         self.home, self.schema, self.partial, self.combine, self.settled = home, schema, partial, combine, settled
-        self.late, self.parse, self.events = late or (lambda: F.lit(False)), parse, events
+        self.late, self.parse, self.events = late, parse, events
         self.published_path, self.late_path = f"{home}/published", f"{home}/late"
 
     def _clock(self, spark: SparkSession, before: int) -> tuple[int, int | None]:
@@ -58,13 +58,20 @@ class FinalResults:
         last, clock = self._clock(spark, batch_id)
         arrival = ticks.epoch_millis(F.col("arrival_ts"))
         columns = [c.split()[0] for c in self.events.split(",")]
-        records = self.parse(batch).withColumn("taken_in", F.greatest(arrival, F.lit(clock).cast("long"))).persist()
+        newest = Observation()  # of all records, also of invalid ones
+        records = self.parse(batch).withColumn("taken_in", F.greatest(arrival, F.lit(clock).cast("long"))).observe(newest, F.max("taken_in").alias("clock"))
+        events = records.filter("reason IS NULL").select(*columns, "taken_in")
+        if self.late:
+            kept = events.withColumn("is_late", self.late()).persist()
+            rows = self.partial(kept.filter("NOT is_late"))
+        else:  # nothing else is needed of the batch
+            kept = rows = self.partial(events).persist()
         try:
-            newest = records.agg(F.max("taken_in")).first()[0]
-            clock = clock if newest is None else newest
-            events = records.filter("reason IS NULL").select(*columns, "taken_in", self.late().alias("is_late"))
-            overwrite_partitions(events.filter("is_late").select(*columns, F.lit(batch_id).alias("batch_id")), self.late_path, "batch_id")
-            rows, held = self.partial(events.filter("NOT is_late")), self._held(spark, last)
+            kept.count()  # the one time that the batch is worked out
+            clock = clock if newest.get["clock"] is None else newest.get["clock"]
+            if self.late:
+                overwrite_partitions(kept.filter("is_late").select(*columns, F.lit(batch_id).alias("batch_id")), self.late_path, "batch_id")
+            held = self._held(spark, last)
             results = self.combine(rows if held is None else rows.unionByName(held)).persist()
             try:
                 final = F.coalesce(self.settled(F.lit(clock).cast("long")), F.lit(False))
@@ -73,7 +80,7 @@ class FinalResults:
             finally:
                 results.unpersist()
         finally:
-            records.unpersist()
+            kept.unpersist()
         row = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(clock).cast("long").alias("clock"))
         row.write.mode("overwrite").parquet(f"{self.home}/clock/{batch_id % 2}")
 
