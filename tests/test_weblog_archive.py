@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import shutil
 
 import pytest
 
@@ -61,6 +62,19 @@ def test_merging_keeps_every_line_in_order(spark, tmp_path, monkeypatch):
     assert files[-1].read_text() == "".join(f"{line}\n" for _, _, at, line in rows if at.day == 2)
 
 
+def test_files_lost_since_they_were_listed_stop_a_merge(spark, tmp_path):
+    start = dt.datetime(2026, 3, 2, 22, 0, tzinfo=dt.timezone.utc)
+    home, earlier = str(tmp_path / "home"), str(tmp_path / "earlier")
+    # made-up lines, a line missing among them
+    archive(spark, spark.createDataFrame([(k, 0, start, f"line {k % 5}" if k else None) for k in range(20)], WEBLOG_RAW), home, most=4)
+    shutil.copytree(f"{home}/archive", f"{earlier}/archive")
+    spark.read.parquet(f"{home}/manifest").drop("lines", "content", "files").write.parquet(f"{earlier}/manifest")
+    min((tmp_path / "home").glob("archive/*/*/*/*.txt")).unlink()
+    with pytest.raises(RuntimeError, match="1 days"):
+        compact(spark, home)
+    assert [tuple(r) for r in compact(spark, earlier).collect()] == [("260302", 20, 5, 1)]  # a list without contents
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_merged_days_match_reference_sql(spark, data_root, tables):
     folder = f"{data_root}/{tables}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions import ticks
@@ -40,28 +40,34 @@ def in_files(records: DataFrame, interval: str | int = ROLL_INTERVAL, most: int
         *records.columns, day.alias("day"), slot.alias("slot"), F.floor((F.col("before") + F.col("number")) / most).alias("file_no"))
 
 
+def _content() -> list[Column]:
+    """The number of lines, and a sum over them that changes if any of them does."""
+    return [F.count("*").alias("lines"), F.sum(F.xxhash64("value").cast("decimal(38,0)")).alias("content")]
+
+
 def archive(spark: SparkSession, raw: DataFrame, home: str, interval: str | int = ROLL_INTERVAL, most: int = ROLL_RECORDS) -> DataFrame:
     """Writes each record once as a line of text and returns the list of files.
 
     Files lie at ``home/archive/day=<yyMMdd>/slot=<epoch seconds>/file_no=<n>``. Fails if they don't hold what the list says.
+    The list at ``home/manifest`` also has the content of each file, for those who copy its lines (:func:`compact`).
     """
     placed = in_files(raw, interval, most).persist(StorageLevel.DISK_ONLY)  # for the files and for the list
     (placed.repartition("slot", "file_no").sortWithinPartitions(*FILE, *ORDER).select("line", *FILE)
      .write.partitionBy(*FILE).text(f"{home}/archive"))
     breaks = F.length("line") - F.length(F.replace("line", F.lit("\n"), F.lit("")))
+    lines = spark.read.schema("value string").option("lineSep", "\n").text(f"{home}/archive").withColumn("file", F.input_file_name())
+    files = lines.groupBy("file").agg(*_content()).groupBy(
+        F.regexp_extract("file", r"/slot=(-?\d+)/", 1).cast("long").alias("slot"),
+        F.regexp_extract("file", r"/file_no=(\d+)/", 1).cast("long").alias("file_no")).agg(
+        F.sum("lines").alias("lines"), F.sum("content").alias("content"), F.count("*").alias("files"))
     placed.groupBy(*FILE).agg(
         F.count("*").alias("records"), F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"),
-        F.sum(breaks).alias("breaks")).write.parquet(f"{home}/manifest")
+        F.sum(breaks).alias("breaks")).join(files, ["slot", "file_no"], "full").write.parquet(f"{home}/manifest")
     placed.unpersist()
 
     manifest = spark.read.parquet(f"{home}/manifest")
-    lines = spark.read.schema("value string").option("lineSep", "\n").text(f"{home}/archive").select(F.input_file_name().alias("file"))
-    files = lines.groupBy("file").agg(F.count("*").alias("lines")).groupBy(
-        F.regexp_extract("file", r"/slot=(-?\d+)/", 1).cast("long").alias("slot"),
-        F.regexp_extract("file", r"/file_no=(\d+)/", 1).cast("long").alias("file_no")).agg(
-        F.sum("lines").alias("lines"), F.count("*").alias("files"))
     sound = F.col("lines").eqNullSafe(F.col("records") + F.col("breaks")) & F.col("files").eqNullSafe(1)
-    wrong = manifest.join(files, ["slot", "file_no"], "full").filter(~sound).count()
+    wrong = manifest.filter(~sound).count()
     if wrong:
         raise RuntimeError(f"{wrong} files of {home}/archive differ from the list")
     return manifest.select("day", F.timestamp_seconds("slot").alias("slot"), "file_no", "records", "first_arrival", "last_arrival")
@@ -76,10 +82,11 @@ def _lines(spark: SparkSession, folder: str, *folders: str) -> DataFrame:
 def compact(spark: SparkSession, home: str, most: int = LARGE_FILE) -> DataFrame:
     """Merges the files of each archived day into few of about ``most`` lines; returns (day, records, files_before, files_after).
 
-    The lines keep their order. New files lie beside the old ones, and are checked against them before a new list of folders
-    turns all readers (:func:`read_archive`) to them at once. Days that were merged before stay as they are.
+    The lines keep their order. New files lie beside the old ones, and are checked against what these held when they were
+    listed, before a new list of folders turns all readers (:func:`read_archive`) to them at once. Days that were merged before stay as they are.
     """
-    days = spark.read.parquet(f"{home}/manifest").groupBy("day").agg(F.sum("records").alias("records"), F.count("*").alias("files_before"))
+    manifest = spark.read.parquet(f"{home}/manifest")
+    days = manifest.groupBy("day").agg(F.sum("records").alias("records"), F.count("*").alias("files_before"))
     listed = versions.newest(spark, f"{home}/merged/list")
     done = spark.read.parquet(listed) if listed else None
     open_ = days if done is None else days.join(done, "day", "left_anti")
@@ -95,11 +102,13 @@ def compact(spark: SparkSession, home: str, most: int = LARGE_FILE) -> DataFrame
     (dealt.repartition("day", "file").sortWithinPartitions("day", "file", "slot", "file_no", "place").select("value", "day")
      .write.partitionBy("day").option("lineSep", "\n").text(folder))
 
-    def content(lines: DataFrame, *more) -> DataFrame:
-        return lines.groupBy("day").agg(F.count("*").alias("lines"), F.sum(F.xxhash64("value").cast("decimal(38,0)")).alias("content"), *more)
-
-    new = content(_lines(spark, folder).withColumn("file", F.input_file_name()), F.count_distinct("file").alias("files_after")).checkpoint()
-    wrong = content(old.join(open_, "day", "left_semi")).join(new, ["day", "lines", "content"], "left_anti").count()
+    new = _lines(spark, folder).withColumn("file", F.input_file_name()).groupBy("day").agg(
+        *_content(), F.count_distinct("file").alias("files_after")).checkpoint()
+    if "content" in manifest.columns:
+        held = manifest.groupBy("day").agg(F.sum("lines").alias("lines"), F.sum("content").alias("content"))
+    else:  # lists written by earlier versions
+        held = old.groupBy("day").agg(*_content())
+    wrong = held.join(open_, "day", "left_semi").join(new, ["day", "lines", "content"], "left_anti").count()
     if wrong:
         raise RuntimeError(f"{wrong} days of {folder} differ from the archive")
     merged = open_.join(new, "day").select("day", "records", "files_before", "files_after", F.lit(folder).alias("folder"))
